@@ -5,8 +5,8 @@ one task. Both operators here number rows in parallel instead:
 
 * ``consecutive_ids``: any order. Count rows per input partition, turn the
   (few) counts into offsets, add the row's index within its partition.
-* ``ranked_keys``: ordered by a column. Cut the value range into buckets at
-  approximate quantiles, count rows per bucket, and number rows within each
+* ``ranked_keys``: ordered by columns. Cut the key range into buckets at
+  sampled boundaries, count rows per bucket, and number rows within each
   bucket with a window partitioned by bucket, plus the bucket's offset.
 
 Only per-partition or per-bucket counts reach the driver, never rows.
@@ -53,31 +53,33 @@ def consecutive_ids(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     ).drop("_mid")
 
 
-def ranked_keys(df: DataFrame, order_col: str, name: str, base: Column | int = 0) -> DataFrame:
-    """Add ``name`` = base + rank of ``order_col`` (1, 2, ...), ties numbered arbitrarily.
+def ranked_keys(df: DataFrame, order_cols: str | list[str], name: str,
+                base: Column | int = 0) -> DataFrame:
+    """Add ``name`` = base + rank by ``order_cols`` (1, 2, ...); ties numbered arbitrarily.
 
-    Bucket boundaries are fixed literals computed once, so the counting pass
-    and the numbering pass agree on every row's bucket.
+    Bucket boundaries are rows of a small sample, sorted and fixed as
+    literals, so the counting pass and the numbering pass agree on every
+    row's bucket. Buckets compare whole sort keys as structs, so any number
+    of order columns of any orderable type works.
     """
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-    ).collect()[0]
-    n = int(stats["n"])
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    key = F.struct(*[F.col(c) for c in cols])
+    n = df.count()
     buckets = max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET + 1))
     bucket = F.lit(0)
     if buckets > 1:
-        qs = [i / buckets for i in range(1, buckets)]
-        bounds = df.agg(F.percentile_approx(order_col, qs, 10000).alias("b")).collect()[0]["b"]
-        bounds = sorted(set(b for b in bounds if b is not None))
-        # bucket = number of boundaries <= value; monotone in the value
-        expr = F.lit(0)
+        fraction = min(1.0, 100.0 * buckets / n)
+        sample = [tuple(r) for r in df.select(*cols).sample(fraction=fraction, seed=7)
+                  .dropna().orderBy(*cols).collect()]
+        step = max(1, len(sample) // buckets)
+        bounds = sorted(set(sample[i] for i in range(step, len(sample), step)))
         for i, b in enumerate(bounds):
-            expr = F.when(F.col(order_col) >= F.lit(b), F.lit(i + 1)).otherwise(expr)
-        bucket = expr
+            lit_key = F.struct(*[F.lit(v).alias(c) for v, c in zip(b, cols)])
+            bucket = F.when(key >= lit_key, F.lit(i + 1)).otherwise(bucket)
     tagged = df.withColumn("_bucket", bucket.cast("bigint"))
     counts = tagged.groupBy("_bucket").count().collect()
     offsets, _ = _offset_map([(int(r["_bucket"]), int(r["count"])) for r in counts])
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols))
     base_col = base if isinstance(base, Column) else F.lit(base)
     return tagged.withColumn(
         name, (base_col + offsets[F.col("_bucket")] + rank).cast("bigint")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import clean, dimensions, profile, reports, star
+from strata.operators import clean, dimensions, profile, quality, reports, star
 from strata.sources.tables import trips, zones
 
 
@@ -129,3 +129,36 @@ def taxi_star_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_location(zones(spark, data_dir))
+
+
+# --- gates and checks -----------------------------------------------------
+
+def silver_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver gate's report (``quality.enforce`` turns failures into an error)."""
+    return quality.silver_gate(silver(spark, data_dir))
+
+
+def gold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver(spark, data_dir)
+    return quality.gold_gate(s, star.enrich_trips(s, zones(spark, data_dir)))
+
+
+def check_min_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.min_rows({"bronze": trips(spark, data_dir), "silver": silver(spark, data_dir)})
+
+
+def check_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rule_violations(trips(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.not_null(trips(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.accepted_values(trips(spark, data_dir))
+
+
+def check_row_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = silver(spark, data_dir)
+    return quality.row_parity(s, star.enrich_trips(s, zones(spark, data_dir)))
