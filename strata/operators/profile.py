@@ -6,7 +6,7 @@ from a single aggregate row with ``stack`` instead of scanning once per column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import year_month
@@ -118,3 +118,16 @@ def duplicate_report(raw: DataFrame, key: str = "trip_id", origin: str = "source
         key, "copies", F.col("files").cast("bigint"), "first_file",
         F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
     )
+
+
+def first_delivery(raw: DataFrame, key: str = "trip_id", origin: str = "source_file") -> DataFrame:
+    """One row per key: from its first file (smallest name); among those, the latest
+    dropoff, then greatest total, then greatest fare (NULL lowest, NaN highest).
+
+    ``row_number`` over a window partitioned by key; Spark limits each group
+    to its first row before the final sort (WindowGroupLimit).
+    """
+    order = [F.asc(origin), F.desc_nulls_last("tpep_dropoff_datetime"),
+             F.desc_nulls_last("total_amount"), F.desc_nulls_last("fare_amount")]
+    w = Window.partitionBy(key).orderBy(*order)
+    return raw.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

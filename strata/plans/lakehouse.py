@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators import dimensions, layout, quality, star
+from strata.operators import delivery, dimensions, layout, quality, star
 from strata.plans.versioning import build_versions
-from strata.sources import lake
+from strata.plans.taxi import silver as silver_rows
+from strata.sources import lake, warehouse
 from strata.sources.files import table_detail as describe_tables
 from strata.sources.tables import read_table, trips, zones
 from strata.session import path_exists, run_dir
@@ -45,6 +46,18 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None = None
                              quarantine=f"{root}/silver/quarantine")
 
 
+QUARANTINE_COLUMNS = ["trip_id", "source_file", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                      "passenger_count", "trip_distance", "fare_amount", "total_amount", "reasons"]
+
+
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """Rows cleaning rejected, as written beside silver in the same run."""
+    root = _root(spark, root, "lakehouse")
+    bronze_to_silver(spark, data_dir, root)
+    return spark.read.parquet(f"{root}/silver/quarantine").select(*QUARANTINE_COLUMNS)
+
+
 def publish_gold(spark: SparkSession, silver: DataFrame, zone_lookup: DataFrame,
                  gold: str) -> dict[str, DataFrame]:
     """Write the enriched fact (partitioned by pickup month) and the six dimensions."""
@@ -119,7 +132,9 @@ def save_as_table(spark: SparkSession, data_dir: str, database: str = "lake",
     silver = bronze_to_silver(spark, data_dir, f"{root}/lake")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/{database}.db'")
     spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-    silver.write.format("parquet").saveAsTable(f"{database}.{table}")
+    # an external table: dropping an earlier definition leaves its files alone
+    silver.write.format("parquet").option("path", f"{root}/{database}.db/{table}").saveAsTable(
+        f"{database}.{table}")
     return spark.table(f"{database}.{table}")
 
 
@@ -212,3 +227,32 @@ def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_detail(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return describe_tables(spark, tables)
+
+
+def create_star_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Create both star schemas' typed tables, load the two facts, report every table.
+
+    The facts are loaded with ``insertInto`` so the declared types (and
+    VARCHAR lengths) apply; dimensions stay empty here and are reported by
+    ``conform_schema`` where their text would not fit.
+    """
+    root = _root(spark, root, "warehouse")
+    columns = warehouse.create_star_tables(spark, root)
+    loads = {
+        "taxi_dw.fact_taxi_trips": star.keyed_trips(silver_rows(spark, data_dir)),
+        "food_dw.fact_deliveries": delivery.delivery_fact(delivery.current_orders(
+            read_table(spark, data_dir, "delivery_orders"))),
+    }
+    for table, df in loads.items():
+        target = spark.table(table)
+        df.select(*[F.col(f.name).cast(f.dataType) for f in target.schema]).write.insertInto(
+            table, overwrite=True)
+    counts = quality.union_all([
+        spark.table(f"{db}.{t}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(db).alias("database"), F.lit(t).alias("table_name"), "rows")
+        for db, tables in warehouse.SCHEMAS.items() for t in tables])
+    shape = columns.groupBy("database", "table_name").agg(
+        F.count(F.lit(1)).alias("columns"),
+        F.max(F.when(F.col("key") == "primary", F.col("column_name"))).alias("primary_key"),
+        F.count_if(F.col("key").startswith("foreign")).alias("foreign_keys"))
+    return shape.join(counts, ["database", "table_name"])

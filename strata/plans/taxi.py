@@ -162,3 +162,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_row_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     s = silver(spark, data_dir)
     return quality.row_parity(s, star.enrich_trips(s, zones(spark, data_dir)))
+
+
+def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.first_delivery(trips(spark, data_dir))

@@ -286,3 +286,146 @@ LOCATION_DIMENSION = """
 SELECT LocationID AS location_id, Borough AS borough, Zone AS zone_name, service_zone
 FROM taxi_zones
 """
+
+LANDED_TRIPS = """
+SELECT *, CAST(regexp_extract(source_file, '(\\d{4})-(\\d{2})', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(source_file, '(\\d{4})-(\\d{2})', 2) AS INTEGER) AS month
+FROM taxi_trips
+"""
+
+SILVER_GATE = f"""{_SILVER_CTE}, g AS (
+SELECT printf('%04d-%02d', pickup_year, pickup_month) AS period,
+       count(*) AS min_rows,
+       count(*) FILTER (WHERE fare_amount <= 0) AS fare_positive,
+       count(*) FILTER (WHERE trip_distance <= 0) AS distance_positive,
+       count(*) FILTER (WHERE passenger_count <= 0) AS passengers_positive,
+       count(*) FILTER (WHERE passenger_count IS NULL) AS passengers_not_null,
+       count(*) FILTER (WHERE year(pickup_datetime) <> pickup_year) AS "year",
+       count(*) FILTER (WHERE month(pickup_datetime) <> pickup_month) AS "month",
+       count(*) FILTER (WHERE pickup_datetime >= dropoff_datetime) AS pickup_before_dropoff,
+       count(*) FILTER (WHERE trip_duration_mins <= 0) AS duration_positive
+FROM silver GROUP BY 1)
+SELECT period, "check", observed,
+       CASE WHEN "check" = 'min_rows' THEN observed > 2000000 ELSE observed = 0 END AS passed
+FROM g UNPIVOT (observed FOR "check" IN (min_rows, fare_positive, distance_positive,
+       passengers_positive, passengers_not_null, "year", "month", pickup_before_dropoff,
+       duration_positive))
+"""
+
+GOLD_GATE = f"""{_FACT_CTE}, s AS (
+SELECT count(*) AS s_rows, count(*) FILTER (WHERE fare_amount <= 0) AS s_fare,
+       count(*) FILTER (WHERE trip_distance <= 0) AS s_dist
+FROM ({CLEAN_TRIPS})), g AS (
+SELECT count(*) AS g_rows, count(*) FILTER (WHERE vendor_id IS NULL) AS g_vendor_null,
+       count(*) FILTER (WHERE fare_amount IS NULL) AS g_fare_null,
+       count(*) FILTER (WHERE vendor_id IS NOT NULL AND vendor_id NOT IN (1, 2)) AS g_vendor_bad,
+       count(*) FILTER (WHERE pickup_borough IS NULL) AS g_borough_null
+FROM fact)
+SELECT 'silver_min_rows' AS "check", s_rows AS observed, s_rows > 2000000 AS passed FROM s
+UNION ALL SELECT 'silver_fare_positive', s_fare, s_fare = 0 FROM s
+UNION ALL SELECT 'silver_distance_positive', s_dist, s_dist = 0 FROM s
+UNION ALL SELECT 'row_parity', g_rows - s_rows, g_rows = s_rows FROM s, g
+UNION ALL SELECT 'vendor_not_null', g_vendor_null, g_vendor_null = 0 FROM g
+UNION ALL SELECT 'fare_not_null', g_fare_null, g_fare_null = 0 FROM g
+UNION ALL SELECT 'vendor_accepted', g_vendor_bad, g_vendor_bad = 0 FROM g
+UNION ALL SELECT 'pickup_borough_null', g_borough_null, true FROM g
+"""
+
+DEDUP_BY_KEY = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY source_file,
+         tpep_dropoff_datetime DESC NULLS LAST, total_amount DESC NULLS LAST,
+         fare_amount DESC NULLS LAST) AS rn
+  FROM taxi_trips) WHERE rn = 1
+"""
+
+_UPLIFT = ("CAST(round(CAST({c} AS DECIMAL(18,2)) * CAST(1.10 AS DECIMAL(3,2)), 2) AS DOUBLE)")
+
+UPDATE_WHERE = f"""
+SELECT trip_id, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
+       rate_code_id, store_and_fwd_flag, pickup_location_id, dropoff_location_id, payment_type,
+       CASE WHEN vendor_id = 1 THEN {_UPLIFT.format(c='fare_amount')} ELSE fare_amount END
+         AS fare_amount,
+       extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+       CASE WHEN vendor_id = 1 THEN {_UPLIFT.format(c='total_amount')} ELSE total_amount END
+         AS total_amount,
+       congestion_surcharge, airport_fee, pickup_date, pickup_year, pickup_month,
+       trip_duration_mins
+FROM ({CLEAN_TRIPS}) WHERE trip_id % 2 = 0
+"""
+
+JOIN_SNAPSHOT_DIFF = f"""
+WITH v0 AS (SELECT DISTINCT trip_id, fare_amount FROM ({CLEAN_TRIPS}) WHERE trip_id % 2 = 0),
+v1 AS (SELECT DISTINCT trip_id, vendor_id, fare_amount FROM ({UPDATE_WHERE}))
+SELECT v1.trip_id, v1.vendor_id, CAST(v0.fare_amount AS DECIMAL(18,2)) AS old_fare,
+       CAST(v1.fare_amount AS DECIMAL(18,2)) AS new_fare,
+       CAST(v1.fare_amount AS DECIMAL(18,2)) - CAST(v0.fare_amount AS DECIMAL(18,2))
+         AS fare_difference
+FROM v1 JOIN v0 USING (trip_id)
+"""
+
+_PAYMENT_LABEL = """CASE payment_type WHEN 1 THEN 'Credit Card' WHEN 2 THEN 'Cash'
+  WHEN 3 THEN 'No Charge' WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided Trip'
+  END"""
+
+APPEND_MERGE_SCHEMA = f"""
+SELECT *, CAST(NULL AS VARCHAR) AS payment_method FROM ({UPDATE_WHERE})
+UNION ALL
+SELECT {SILVER_COLUMNS_SQL}, {_PAYMENT_LABEL} AS payment_method
+FROM ({CLEAN_TRIPS}) WHERE trip_id % 2 = 1
+"""
+
+ALTER_COLUMNS = f"""
+SELECT * RENAME (payment_method AS payment_name), CAST(NULL AS DOUBLE) AS tip_rate
+FROM ({APPEND_MERGE_SCHEMA})
+"""
+
+CHECK_MIN_ROWS = f"""
+SELECT 'bronze' AS table_name, count(*) AS observed, count(*) > 2000000 AS passed FROM taxi_trips
+UNION ALL
+SELECT 'silver', count(*), count(*) > 2000000 FROM ({CLEAN_TRIPS})
+"""
+
+CHECK_RULE_VIOLATIONS = """
+WITH c AS (SELECT
+  count(*) FILTER (WHERE fare_amount <= 0 AND NOT isnan(fare_amount)) AS fare_not_positive,
+  count(*) FILTER (WHERE total_amount <= 0 AND NOT isnan(total_amount)) AS total_not_positive,
+  count(*) FILTER (WHERE trip_distance <= 0 AND NOT isnan(trip_distance)) AS distance_not_positive,
+  count(*) FILTER (WHERE passenger_count <= 0) AS passengers_not_positive,
+  count(*) FILTER (WHERE passenger_count > 6) AS passengers_over_six,
+  count(*) FILTER (WHERE tpep_pickup_datetime >= tpep_dropoff_datetime)
+    AS pickup_not_before_dropoff
+FROM taxi_trips)
+SELECT rule, observed, observed = 0 AS passed
+FROM c UNPIVOT (observed FOR rule IN (fare_not_positive, total_not_positive,
+  distance_not_positive, passengers_not_positive, passengers_over_six,
+  pickup_not_before_dropoff))
+"""
+
+_TRIP_COLUMNS = ["trip_id", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                 "passenger_count", "trip_distance", "RatecodeID", "store_and_fwd_flag",
+                 "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra", "mta_tax",
+                 "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+                 "congestion_surcharge", "Airport_fee", "source_file"]
+
+CHECK_NOT_NULL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) = 0 AS passed FROM taxi_trips"
+    for c in _TRIP_COLUMNS)
+
+CHECK_ACCEPTED_VALUES = """
+SELECT 'VendorID' AS column_name,
+       count(*) FILTER (WHERE VendorID IS NOT NULL AND VendorID NOT IN (1, 2)) AS violations
+FROM taxi_trips
+UNION ALL SELECT 'RatecodeID', count(*) FILTER (WHERE RatecodeID NOT BETWEEN 1 AND 6) FROM taxi_trips
+UNION ALL SELECT 'payment_type', count(*) FILTER (WHERE payment_type NOT BETWEEN 1 AND 6)
+  FROM taxi_trips
+UNION ALL SELECT 'store_and_fwd_flag', count(*) FILTER (WHERE store_and_fwd_flag NOT IN ('N', 'Y'))
+  FROM taxi_trips
+"""
+CHECK_ACCEPTED_VALUES = f"SELECT *, violations = 0 AS passed FROM ({CHECK_ACCEPTED_VALUES})"
+
+CHECK_ROW_PARITY = f"""
+SELECT s.n AS silver_rows, g.n AS gold_rows, s.n = g.n AS passed
+FROM (SELECT count(*) AS n FROM ({CLEAN_TRIPS})) s, (SELECT count(*) AS n FROM ({ENRICHED_FACT})) g
+"""
