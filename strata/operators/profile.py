@@ -122,12 +122,16 @@ def duplicate_report(raw: DataFrame, key: str = "trip_id", origin: str = "source
 
 def first_delivery(raw: DataFrame, key: str = "trip_id", origin: str = "source_file") -> DataFrame:
     """One row per key: from its first file (smallest name); among those, the latest
-    dropoff, then greatest total, then greatest fare (NULL lowest, NaN highest).
+    dropoff, then greatest total, then greatest fare (NULL lowest, NaN highest),
+    then the smallest remaining columns in table order.
 
     ``row_number`` over a window partitioned by key; Spark limits each group
     to its first row before the final sort (WindowGroupLimit).
     """
+    ranked = [origin, "tpep_dropoff_datetime", "total_amount", "fare_amount"]
     order = [F.asc(origin), F.desc_nulls_last("tpep_dropoff_datetime"),
              F.desc_nulls_last("total_amount"), F.desc_nulls_last("fare_amount")]
+    # remaining columns break any tie left, so the survivor never depends on row order
+    order += [F.asc_nulls_last(c) for c in raw.columns if c not in ranked and c != key]
     w = Window.partitionBy(key).orderBy(*order)
     return raw.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

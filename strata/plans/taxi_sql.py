@@ -335,7 +335,10 @@ DEDUP_BY_KEY = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY source_file,
          tpep_dropoff_datetime DESC NULLS LAST, total_amount DESC NULLS LAST,
-         fare_amount DESC NULLS LAST) AS rn
+         fare_amount DESC NULLS LAST, VendorID, tpep_pickup_datetime, passenger_count,
+         trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID,
+         payment_type, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+         congestion_surcharge, Airport_fee) AS rn
   FROM taxi_trips) WHERE rn = 1
 """
 
