@@ -158,8 +158,15 @@ def overflows(dims: dict[str, DataFrame], lengths: dict[str, dict[str, int]] = D
     return out
 
 
-def distinct_diners(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct orders and approximate distinct diners per restaurant (HyperLogLog++)."""
-    return feed.groupBy("restaurant_id").agg(
+def distinct_diners(feed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact distinct orders and approximate distinct diners per restaurant.
+
+    Diners come from a DataSketches HLL sketch (exact coupons while small,
+    about 0.8 % relative error at lg_k = 14 beyond); NULL customers are left out.
+    """
+    g = feed.groupBy("restaurant_id").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("diners"))
+        F.hll_sketch_agg("customer_id", lg_k).alias("_s"))
+    return g.select("restaurant_id", "orders",
+                    F.coalesce(F.hll_sketch_estimate("_s"), F.lit(0)).cast("double").alias(
+                        "diners"))

@@ -33,12 +33,19 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
                     F.col("_q")[1].alias("fare_p90"))
 
 
-def approx_distinct_routes(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct (pickup, dropoff) zone pairs per day, HyperLogLog++ estimate."""
-    return silver(spark, data_dir).groupBy("pickup_date").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct(F.struct("pickup_location_id", "dropoff_location_id"), rsd)
-        .cast("double").alias("routes"))
+def approx_distinct_routes(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Distinct (pickup, dropoff) zone pairs per day, from a mergeable HLL sketch.
+
+    The DataSketches HLL sketch keeps exact hash coupons while a group is
+    small, so a quiet day is counted (almost surely) exactly; past that its
+    relative error is about 1.04 / sqrt(2^lg_k) (0.8 % at lg_k = 14).
+    """
+    pair = F.col("pickup_location_id").cast("long") * (1 << 32) + F.col(
+        "dropoff_location_id").cast("long")
+    g = silver(spark, data_dir).groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"), F.hll_sketch_agg(pair, lg_k).alias("_s"))
+    return g.select("pickup_date", "trips",
+                    F.hll_sketch_estimate("_s").cast("double").alias("routes"))
 
 
 def _trip_features(df: DataFrame) -> DataFrame:
