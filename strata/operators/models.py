@@ -4,11 +4,12 @@
 sufficient statistics: a single ``groupBy`` computes, per group, the row
 count and every sum of products of the features and the label (the X'X and
 X'y of the normal equations). These combine map-side, so a group holding a
-large share of the rows costs no more than any other. Only one small matrix
-per group reaches the driver, where a (ridge-stabilised) solve gives the
-coefficients; prediction is a join to that small coefficient table plus a
-dot product, all in JVM expressions. Groups too small to fit fall back to
-the model fitted on all rows.
+large share of the rows costs no more than any other. Each group's small
+system is then solved where its statistics row lives (``mapInPandas``, one
+batched numpy solve per Arrow batch); prediction is a join to the
+coefficient table (broadcast after a size check) plus a dot product in JVM
+expressions. Groups too small to fit fall back to the model fitted on all
+rows, the one system solved on the driver.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import checked_broadcast
+from strata.session import checked_broadcast, shared_dir
 
 
 @dataclass(frozen=True)
@@ -45,16 +46,39 @@ def _stats(df: DataFrame, group_cols: list[str], features: list[str], label: str
 
 
 def _solve(row, p: int, ridge: float) -> list[float]:
-    xtx = np.zeros((p, p))
-    xty = np.zeros(p)
-    for i in range(p):
-        for j in range(i, p):
-            xtx[i, j] = xtx[j, i] = row[f"_xx_{i}_{j}"]
-        xty[i] = row[f"_xy_{i}"]
-    scale = max(1.0, float(np.trace(xtx)) / p)
-    reg = ridge * scale * np.eye(p)
+    """Coefficients of one group from its statistics (the all-rows fallback)."""
+    xtx = np.array([[row[f"_xx_{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)])
+    xty = np.array([row[f"_xy_{i}"] for i in range(p)])
+    return [float(v) for v in _solve_many(xtx[None], xty[None], ridge)[0]]
+
+
+def _solve_many(xtx: np.ndarray, xty: np.ndarray, ridge: float) -> np.ndarray:
+    """Batched ridge-stabilised solves: (n, p, p) and (n, p) -> (n, p)."""
+    p = xtx.shape[-1]
+    scale = np.maximum(1.0, np.trace(xtx, axis1=1, axis2=2) / p)
+    reg = np.eye(p)
     reg[0, 0] = 0.0  # the intercept is not shrunk
-    return [float(v) for v in np.linalg.lstsq(xtx + reg, xty, rcond=None)[0]]
+    a = xtx + ridge * scale[:, None, None] * reg[None]
+    out = np.empty_like(xty)
+    for i in range(len(a)):  # lstsq per group: singular groups still get an answer
+        out[i] = np.linalg.lstsq(a[i], xty[i], rcond=None)[0]
+    return out
+
+
+def _solver(group_cols: list[str], p: int, ridge: float):
+    def solve(batches):
+        for pdf in batches:
+            xtx = np.empty((len(pdf), p, p))
+            for i in range(p):
+                for j in range(i, p):
+                    xtx[:, i, j] = xtx[:, j, i] = pdf[f"_xx_{i}_{j}"].to_numpy(float)
+            xty = np.stack([pdf[f"_xy_{i}"].to_numpy(float) for i in range(p)], axis=1)
+            beta = _solve_many(xtx, xty, ridge) if len(pdf) else np.empty((0, p))
+            out = pdf[group_cols].copy()
+            for i in range(p):
+                out[f"_b{i}"] = beta[:, i]
+            yield out
+    return solve
 
 
 def fit_grouped_ols(df: DataFrame, group_cols: list[str], features: list[str], label: str,
@@ -62,27 +86,32 @@ def fit_grouped_ols(df: DataFrame, group_cols: list[str], features: list[str], l
                     median_offset: bool = False) -> LinearModel:
     """One linear model per group (fallback: the model over all rows).
 
+    Group statistics stay distributed: each partition of the statistics
+    table solves its groups' small systems with numpy (``mapInPandas``), so
+    the number of groups is not limited by the driver. The coefficient table
+    is checkpointed, which fixes it and cuts its lineage to the training data.
+
     With ``median_offset`` each group's intercept is moved by the median of
     its training residuals, which lowers the absolute error when residuals
     are skewed (least squares fits the mean, absolute error favours the median).
     """
-    spark: SparkSession = df.sparkSession
     p = len(features) + 1
     overall = _stats(df, [], features, label).collect()[0]
     fallback = _solve(overall, p, ridge) if overall["_n"] else [0.0] * p
-    rows = []
-    if group_cols:
-        for r in _stats(df, group_cols, features, label).collect():
-            if r["_n"] >= min_rows:
-                rows.append(tuple(r[g] for g in group_cols) + tuple(_solve(r, p, ridge)))
     schema = T.StructType(
         [df.schema[g] for g in group_cols]
         + [T.StructField(f"_b{i}", T.DoubleType(), False) for i in range(p)])
-    coefficients = spark.createDataFrame(rows, schema)
+    if group_cols:
+        stats = _stats(df, group_cols, features, label).filter(F.col("_n") >= min_rows)
+        coefficients = stats.mapInPandas(_solver(group_cols, p, ridge), schema)
+    else:
+        coefficients = df.sparkSession.createDataFrame([], schema)
     model = LinearModel(list(group_cols), list(features), coefficients, fallback)
     if median_offset:
         model = _shift_by_median_residual(model, df, label)
-    return model
+    shared_dir(df.sparkSession)
+    return LinearModel(model.group_cols, model.features, model.coefficients.checkpoint(),
+                       model.fallback)
 
 
 def _shift_by_median_residual(model: LinearModel, df: DataFrame, label: str) -> LinearModel:
@@ -96,9 +125,7 @@ def _shift_by_median_residual(model: LinearModel, df: DataFrame, label: str) ->
         F.percentile_approx("_res", 0.5, 10_000).alias("_m"))
     coef = model.coefficients.join(med, model.group_cols, "left").withColumn(
         "_b0", F.col("_b0") + F.coalesce(F.col("_m"), F.lit(0.0))).drop("_m")
-    rows = coef.collect()
-    coefficients = df.sparkSession.createDataFrame(rows, model.coefficients.schema)
-    return LinearModel(model.group_cols, model.features, coefficients, fallback)
+    return LinearModel(model.group_cols, model.features, coef, fallback)
 
 
 def predict(model: LinearModel, df: DataFrame, name: str) -> DataFrame:
