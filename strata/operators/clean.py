@@ -49,11 +49,8 @@ _PERIOD_MONTH = "_period_month"
 
 def file_period(source_file: Column) -> tuple[Column, Column]:
     """Year and month named in a monthly file name such as trips_2024-01.parquet."""
-    pattern = r"(\d{4})-(\d{2})"
-    return (
-        F.regexp_extract(source_file, pattern, 1).try_cast("int"),
-        F.regexp_extract(source_file, pattern, 2).try_cast("int"),
-    )
+    ym = F.regexp_extract(source_file, r"(\d{4}-\d{2})", 1)
+    return F.substring(ym, 1, 4).try_cast("int"), F.substring(ym, 6, 2).try_cast("int")
 
 
 def standardize(raw: DataFrame, period_year: Column | None = None,
@@ -85,7 +82,7 @@ def standardize(raw: DataFrame, period_year: Column | None = None,
         F.to_date(pickup).alias("pickup_date"),
         F.year(pickup).alias("pickup_year"),
         F.month(pickup).alias("pickup_month"),
-        F.round(seconds / 60.0, 2).alias("trip_duration_mins"),
+        round2(seconds / 60.0).alias("trip_duration_mins"),
         period_year.alias(_PERIOD_YEAR),
         period_month.alias(_PERIOD_MONTH),
     ]

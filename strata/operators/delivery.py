@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import date_key, year_month
-from strata.functions.money import exact_sum
+from strata.functions.money import cents_sum, exact_sum
 
 ORDER_COLUMNS = ["order_id", "customer_id", "restaurant_id", "rider_id", "order_ts",
                  "delivered_ts", "items_ordered", "total_amount", "delivery_fee", "order_status",
@@ -134,12 +134,11 @@ def cuisine_city_revenue(orders: DataFrame, restaurants_dim: DataFrame) -> DataF
                                F.lower(F.trim("cuisine_type")).alias("cuisine"), "restaurant_city")
     # pre-aggregate per restaurant before the join: a chain outlet is one row, not 8 % of orders
     per_restaurant = delivered(orders).groupBy("restaurant_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col("total_amount").try_cast("decimal(38,2)")).alias(
-            "_rev"))
+        F.count(F.lit(1)).alias("_n"), cents_sum("total_amount").alias("_cents"))
     j = per_restaurant.join(r, "restaurant_id", "inner")
     return j.groupBy("cuisine", "restaurant_city").agg(
         F.sum("_n").cast("bigint").alias("orders"),
-        F.sum("_rev").cast("decimal(18,2)").alias("revenue"))
+        (F.sum("_cents").cast("decimal(38,0)") / 100).cast("decimal(18,2)").alias("revenue"))
 
 
 def overflows(dims: dict[str, DataFrame], lengths: dict[str, dict[str, int]] = DECLARED_LENGTHS

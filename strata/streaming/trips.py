@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.money import as_money
+from strata.functions.money import exact_sum
 from strata.operators import clean
 from strata.operators.delivery import latest_per_key
 from strata.sources.tables import TRIPS_SCHEMA
@@ -99,9 +99,9 @@ def zone_hourly_revenue_stream(spark: SparkSession, source: str, pattern: str, s
         cleaned = cleaned.withWatermark("pickup_datetime", watermark)
     agg = cleaned.groupBy("pickup_location_id", F.window("pickup_datetime", "1 hour")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(as_money("fare_amount", 38, 2)).alias("revenue"),
+        exact_sum("fare_amount").alias("revenue"),
     ).select("pickup_location_id", F.col("window.start").alias("window_start"), "trips",
-             F.col("revenue").cast("decimal(18,2)").alias("revenue"))
+             "revenue")
     q = (agg.writeStream.outputMode("update").foreachBatch(batch_folder_writer(sink))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(q)
