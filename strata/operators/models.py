@@ -46,7 +46,7 @@ def _stats(df: DataFrame, group_cols: list[str], features: list[str], label: str
 
 
 def _solve(row, p: int, ridge: float) -> list[float]:
-    """Coefficients of one group from its statistics (the all-rows fallback)."""
+    """Coefficients from one row of statistics (the all-rows fallback)."""
     xtx = np.array([[row[f"_xx_{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)])
     xty = np.array([row[f"_xy_{i}"] for i in range(p)])
     return [float(v) for v in _solve_many(xtx[None], xty[None], ridge)[0]]
@@ -86,30 +86,33 @@ def fit_grouped_ols(df: DataFrame, group_cols: list[str], features: list[str], l
                     median_offset: bool = False) -> LinearModel:
     """One linear model per group (fallback: the model over all rows).
 
-    Group statistics stay distributed: each partition of the statistics
-    table solves its groups' small systems with numpy (``mapInPandas``), so
-    the number of groups is not limited by the driver. The coefficient table
-    is checkpointed, which fixes it and cuts its lineage to the training data.
+    One pass over ``df`` computes every group's statistics, which are
+    checkpointed (one row per group); the all-rows model is their sum, so it
+    costs no second pass. Group systems are solved where their rows live
+    (``mapInPandas``), so the number of groups is not limited by the driver.
 
     With ``median_offset`` each group's intercept is moved by the median of
-    its training residuals, which lowers the absolute error when residuals
-    are skewed (least squares fits the mean, absolute error favours the median).
+    its training residuals (one more pass, per group and overall together),
+    which lowers the absolute error when residuals are skewed: least squares
+    fits the mean, absolute error favours the median.
     """
+    shared_dir(df.sparkSession)
     p = len(features) + 1
-    overall = _stats(df, [], features, label).collect()[0]
+    stats = _stats(df, group_cols, features, label).checkpoint()
+    sums = [c for c in stats.columns if c.startswith("_")]
+    overall = stats.agg(*[F.sum(c).alias(c) for c in sums]).collect()[0]
     fallback = _solve(overall, p, ridge) if overall["_n"] else [0.0] * p
     schema = T.StructType(
         [df.schema[g] for g in group_cols]
         + [T.StructField(f"_b{i}", T.DoubleType(), False) for i in range(p)])
     if group_cols:
-        stats = _stats(df, group_cols, features, label).filter(F.col("_n") >= min_rows)
-        coefficients = stats.mapInPandas(_solver(group_cols, p, ridge), schema)
+        coefficients = stats.filter(F.col("_n") >= min_rows).mapInPandas(
+            _solver(group_cols, p, ridge), schema)
     else:
         coefficients = df.sparkSession.createDataFrame([], schema)
     model = LinearModel(list(group_cols), list(features), coefficients, fallback)
     if median_offset:
         model = _shift_by_median_residual(model, df, label)
-    shared_dir(df.sparkSession)
     return LinearModel(model.group_cols, model.features, model.coefficients.checkpoint(),
                        model.fallback)
 
@@ -117,15 +120,20 @@ def fit_grouped_ols(df: DataFrame, group_cols: list[str], features: list[str], l
 def _shift_by_median_residual(model: LinearModel, df: DataFrame, label: str) -> LinearModel:
     res = predict(model, df.dropna(subset=[*model.features, label]), "_pred").withColumn(
         "_res", F.col(label).cast("double") - F.col("_pred"))
-    overall = res.agg(F.percentile_approx("_res", 0.5, 10_000)).collect()[0][0] or 0.0
-    fallback = [model.fallback[0] + overall] + model.fallback[1:]
+    med = F.percentile_approx("_res", 0.5, 10_000).alias("_m")
     if not model.group_cols:
-        return LinearModel(model.group_cols, model.features, model.coefficients, fallback)
-    med = res.groupBy(*model.group_cols).agg(
-        F.percentile_approx("_res", 0.5, 10_000).alias("_m"))
-    coef = model.coefficients.join(med, model.group_cols, "left").withColumn(
+        overall = res.agg(med).collect()[0][0] or 0.0
+        return LinearModel([], model.features, model.coefficients,
+                           [model.fallback[0] + overall] + model.fallback[1:])
+    # per group and overall in one aggregation (grouping id 0 = a group, all bits set = total)
+    both = res.rollup(*model.group_cols).agg(med, F.grouping_id().alias("_gid")).checkpoint()
+    full = (1 << len(model.group_cols)) - 1
+    overall = both.filter(F.col("_gid") == full).collect()[0]["_m"] or 0.0
+    per_group = both.filter(F.col("_gid") == 0).drop("_gid")
+    coef = model.coefficients.join(per_group, model.group_cols, "left").withColumn(
         "_b0", F.col("_b0") + F.coalesce(F.col("_m"), F.lit(0.0))).drop("_m")
-    return LinearModel(model.group_cols, model.features, coef, fallback)
+    return LinearModel(model.group_cols, model.features, coef,
+                       [model.fallback[0] + overall] + model.fallback[1:])
 
 
 def predict(model: LinearModel, df: DataFrame, name: str) -> DataFrame:
