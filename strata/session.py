@@ -73,3 +73,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+# Target bytes per shuffle partition and per input split at scale.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``cores`` cores.
+
+    Shuffle partitions start at about one per 256 MiB of input (at least two
+    per core) and adaptive execution coalesces small ones, splits skewed
+    ones (a hot key such as the busiest pickup zone) and turns joins whose
+    built side proves small at run time into broadcast joins.
+    """
+    partitions = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def configure(spark: SparkSession, input_bytes: int, cores: int | None = None) -> dict[str, str]:
+    """Apply ``scale_settings`` to the session; returns what was set."""
+    cores = cores or spark.sparkContext.defaultParallelism
+    settings = scale_settings(input_bytes, cores)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
