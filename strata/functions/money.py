@@ -1,8 +1,9 @@
 """Exact money arithmetic on top of doubles.
 
 Sums of doubles depend on the order rows arrive in, and engines round ties
-differently. Two-place measures are therefore summed as decimals, and means
-are formed from whole cents with integer half-up rounding.
+differently. Two-place measures are therefore summed as whole cents (longs)
+and returned as decimals, and means are formed from whole cents with integer
+half-up rounding.
 """
 
 from __future__ import annotations

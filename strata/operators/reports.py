@@ -189,3 +189,26 @@ def cleaning_summary(std_with_keep: DataFrame) -> DataFrame:
         "source_month", "rows_in", F.col("kept").cast("bigint"), removed.alias("removed"),
         (tenths / 10.0).cast("double").alias("pct_removed"),
     )
+
+
+def quarantine_reason_counts(quarantined: DataFrame) -> DataFrame:
+    """Rejected rows per landed month and broken rule (a row counts once per rule it breaks)."""
+    return quarantined.select(
+        F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1).alias("source_month"),
+        F.explode("reasons").alias("rule"),
+    ).groupBy("source_month", "rule").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def zone_pair_routes_by_month(fact: DataFrame, k: int = 20) -> DataFrame:
+    """The k busiest zone pairs of every pickup month, ranked within the month.
+
+    ``row_number`` per month over the aggregated pairs; Spark keeps only the
+    first k rows of each month before the final sort (WindowGroupLimit).
+    """
+    g = fact.groupBy("pickup_year", "pickup_month", "pickup_location_id",
+                     "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum("fare_amount", 15).alias("revenue"))
+    w = Window.partitionBy("pickup_year", "pickup_month").orderBy(
+        F.desc("trips"), F.desc("revenue"), F.asc("pickup_location_id"),
+        F.asc("dropoff_location_id"))
+    return g.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)

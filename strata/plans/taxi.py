@@ -166,3 +166,11 @@ def check_row_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.first_delivery(trips(spark, data_dir))
+
+
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.quarantine_reason_counts(clean.quarantined_trips(trips(spark, data_dir)))
+
+
+def zone_pair_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_pair_routes_by_month(gold_fact(spark, data_dir))

@@ -432,3 +432,20 @@ CHECK_ROW_PARITY = f"""
 SELECT s.n AS silver_rows, g.n AS gold_rows, s.n = g.n AS passed
 FROM (SELECT count(*) AS n FROM ({CLEAN_TRIPS})) s, (SELECT count(*) AS n FROM ({ENRICHED_FACT})) g
 """
+
+QUARANTINE_REASON_COUNTS = f"""
+SELECT regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) AS source_month, rule, count(*) AS rows
+FROM (SELECT source_file, unnest(reasons) AS rule FROM ({QUARANTINE_REJECTED_TRIPS}))
+GROUP BY 1, 2
+"""
+
+ZONE_PAIR_ROUTES_BY_MONTH = f"""{_FACT_CTE}, g AS (
+SELECT pickup_year, pickup_month, pickup_location_id, dropoff_location_id, count(*) AS trips,
+       {_sum_money('fare_amount', 15)} AS revenue
+FROM fact GROUP BY 1, 2, 3, 4)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY pickup_year, pickup_month
+         ORDER BY trips DESC, revenue DESC, pickup_location_id, dropoff_location_id) AS INTEGER)
+         AS rank
+  FROM g) WHERE rank <= 20
+"""

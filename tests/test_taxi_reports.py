@@ -31,6 +31,10 @@ CASES = [
     ("payment_mix_by_vendor", taxi.payment_mix_by_vendor, taxi_sql.PAYMENT_MIX_BY_VENDOR, False),
     ("airport_trips_summary", taxi.airport_trips_summary, taxi_sql.AIRPORT_TRIPS_SUMMARY, False),
     ("load_location_dimension", taxi.load_location_dimension, taxi_sql.LOCATION_DIMENSION, False),
+    ("quarantine_reason_counts", taxi.quarantine_reason_counts, taxi_sql.QUARANTINE_REASON_COUNTS,
+     False),
+    ("zone_pair_routes_by_month", taxi.zone_pair_routes_by_month,
+     taxi_sql.ZONE_PAIR_ROUTES_BY_MONTH, False),
 ]
 
 
