@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.calendar import date_key, time_key
 from strata.functions.labels import PAYMENT_NAMES, RATE_NAMES, VENDOR_NAMES, label_of
 from strata.operators.keys import consecutive_ids
+from strata.operators.quality import foreign_key, union_all
 from strata.session import checked_broadcast
 
 FACT_COLUMNS = [
@@ -83,3 +84,17 @@ def keyed_trips(silver: DataFrame) -> DataFrame:
         "store_and_fwd_flag",
     )
     return consecutive_ids(keyed, "trip_id").select("trip_id", *keyed.columns)
+
+
+def keyed_fact_missing_keys(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]],
+                            references: dict[str, str]) -> DataFrame:
+    """Per foreign key of the keyed fact: rows and distinct values with no dimension row.
+
+    ``dims`` maps a dimension name to (rows, key column); ``references`` maps
+    a fact column to the dimension it points to.
+    """
+    return union_all([
+        foreign_key(fact, "fact_taxi_trips", col, dims[dim][0], dim, dims[dim][1],
+                    small_parent=True)
+        for col, dim in references.items()
+    ])

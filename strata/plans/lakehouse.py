@@ -18,8 +18,9 @@ from strata.operators import delivery, dimensions, layout, quality, star
 from strata.plans.versioning import build_versions
 from strata.plans.taxi import silver as silver_rows
 from strata.sources import lake, warehouse
+from strata.sources import files
 from strata.sources.files import table_detail as describe_tables
-from strata.sources.tables import read_table, trips, zones
+from strata.sources.tables import TRIPS_SCHEMA, read_table, trips, zones
 from strata.session import path_exists, run_dir
 
 log = logging.getLogger("strata.lakehouse")
@@ -32,6 +33,20 @@ def _root(spark: SparkSession, root: str | None, job: str) -> str:
     return root.rstrip("/") if root else run_dir(spark, job)
 
 
+def land_checked_files(spark: SparkSession, folder: str, expected: list[str], bronze: str,
+                       floor: int = files.MIN_SOURCE_BYTES) -> DataFrame:
+    """Check the expected monthly files, land only those that pass; return the check report.
+
+    A missing, empty or undersized file is reported and not landed; the
+    months already in bronze are left as they were.
+    """
+    report = files.check_source_files(spark, folder, expected, floor)
+    passed = [r["source_file"] for r in report.filter("passed").collect()]
+    for name in passed:
+        lake.land(spark.read.schema(TRIPS_SCHEMA).parquet(f"{folder.rstrip('/')}/{name}"), bronze)
+    return report
+
+
 def ingest_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = _root(spark, root, "lakehouse")
     return lake.land(trips(spark, data_dir), f"{root}/bronze/taxi_trips")

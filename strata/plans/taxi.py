@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import clean, dimensions, profile, quality, reports, star
+from strata.session import run_dir
 from strata.sources.tables import trips, zones
 
 
@@ -123,8 +124,35 @@ def airport_trips_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.airport_trips_summary(gold_fact(spark, data_dir))
 
 
-def taxi_star_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.keyed_trips(silver(spark, data_dir))
+# Keyed fact column -> the dimension it references.
+KEYED_FACT_REFERENCES = {
+    "PULocation_Key": "dim_location", "DOLocation_Key": "dim_location",
+    "pickup_date_Key": "dim_date", "dropoff_date_Key": "dim_date",
+    "pickup_time_Key": "dim_time", "dropoff_time_Key": "dim_time",
+    "payment_Key": "dim_payment", "vendor_Key": "dim_vendor", "ratecode_Key": "dim_rate",
+}
+
+
+def taxi_star_keyed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the keyed trip fact with its declared types and a report of missing keys.
+
+    Returns the fact as read back; ``{root}/missing_keys`` lists, per foreign
+    key, the rows and values that no dimension row matches.
+    """
+    root = root or run_dir(spark, "taxi_star_keyed")
+    star.keyed_trips(silver(spark, data_dir)).write.parquet(f"{root}/fact_taxi_trips")
+    fact = spark.read.parquet(f"{root}/fact_taxi_trips")
+    dims = {
+        "dim_location": (dimensions.dim_location(zones(spark, data_dir)), "location_id"),
+        "dim_date": (dimensions.dim_date(spark), "date_key"),
+        "dim_time": (dimensions.dim_time(spark), "time_key"),
+        "dim_payment": (dimensions.dim_payment(spark), "payment_type"),
+        "dim_vendor": (dimensions.dim_vendor(spark), "vendor_id"),
+        "dim_rate": (dimensions.dim_rate(spark), "rate_code_id"),
+    }
+    star.keyed_fact_missing_keys(fact, dims, KEYED_FACT_REFERENCES).write.parquet(
+        f"{root}/missing_keys")
+    return fact
 
 
 def load_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,9 @@ def test_zorder_narrows_files(spark, sf01, tmp_path):
     dim.orderBy(F.rand(3)).repartition(8).write.parquet(str(tmp_path / "r"))
     clustered = layout.per_file_ranges(spark, str(tmp_path / "z"), cols)
     random_ = layout.per_file_ranges(spark, str(tmp_path / "r"), cols)
-    total = lambda df: df.agg(F.sum("distinct_combinations")).collect()[0][0]
+    def total(df):
+        return df.agg(F.sum("distinct_combinations")).collect()[0][0]
+
     assert total(clustered) < total(random_)
     assert rows_of_spark(spark.read.parquet(str(tmp_path / "z"))) == rows_of_spark(dim)
 

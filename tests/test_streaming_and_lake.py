@@ -118,3 +118,32 @@ def test_save_as_table_round_trip(spark, sf001, tmp_path):
     again = lakehouse.save_as_table(spark, sf001, root=str(tmp_path / "c2"))
     assert rows_of_spark(out) == rows_of_spark(taxi.silver(spark, sf001))
     assert rows_of_spark(again) == rows_of_spark(out)
+
+
+def test_only_checked_files_are_landed(spark, sf001, tmp_path):
+    from strata.sources import files
+    folder = tmp_path / "incoming"
+    raw = trips(spark, sf001)
+    for m in ["trips_2024-01.parquet", "trips_2024-02.parquet"]:
+        raw.filter(F.col("source_file") == m).coalesce(1).write.parquet(str(tmp_path / "w" / m))
+        part = next((tmp_path / "w" / m).glob("part-*.parquet"))
+        folder.mkdir(exist_ok=True)
+        part.rename(folder / m)
+    expected = files.expected_monthly_files("2024-01", "2024-03")
+    small = (folder / "trips_2024-01.parquet").stat().st_size
+    report = lakehouse.land_checked_files(spark, str(folder), expected, str(tmp_path / "bronze"),
+                                          floor=small)
+    passed = {r["source_file"]: r["passed"] for r in report.collect()}
+    landed = {r[0] for r in lake.read_bronze(spark, str(tmp_path / "bronze")).select(
+        "source_file").distinct().collect()}
+    assert landed == {m for m, ok in passed.items() if ok}
+    assert passed["trips_2024-03.parquet"] is False
+
+
+def test_keyed_fact_numbers_rows_and_reports_missing_keys(spark, sf001, tmp_path):
+    fact = taxi.taxi_star_keyed(spark, sf001, root=str(tmp_path / "k"))
+    ids = sorted(r[0] for r in fact.select("trip_id").collect())
+    assert ids == list(range(1, taxi.silver(spark, sf001).count() + 1))
+    missing = {r["child"]: r for r in spark.read.parquet(str(tmp_path / "k" / "missing_keys")).collect()}
+    assert missing["fact_taxi_trips.vendor_Key"]["orphan_keys"] >= 1  # vendor 6 has no name
+    assert missing["fact_taxi_trips.pickup_time_Key"]["orphan_rows"] == 0
