@@ -89,22 +89,38 @@ def standardize(raw: DataFrame, period_year: Column | None = None,
     return raw.select(*cols, *(carry or []))
 
 
-def _positive_money(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (c > 0)
+def _positive(c: Column) -> Column:
+    """c > 0, false for NULL and NaN (signum(NaN) is NaN), with a single reference to c."""
+    return F.signum(c) == 1
+
+
+def _below(c: Column, limit: float) -> Column:
+    """c < limit, false for NaN (NaN sorts above every number in Spark)."""
+    return c < limit
+
+
+def _rule(cond: Column) -> Column:
+    """NULL counts as a broken rule; ``coalesce`` also keeps the optimizer from
+    adding not-null filters that would evaluate the rounded values again."""
+    return F.coalesce(cond, F.lit(False))
 
 
 def rule_checks() -> dict[str, Column]:
-    """Rule name -> predicate that is true exactly when a standardized row passes it."""
+    """Rule name -> predicate that is true exactly when a standardized row passes it.
+
+    The filter above the cleaning projection is pushed into it with each
+    column replaced by its expression, so every reference to a rounded value
+    repeats its rounding; the predicates reference each value once or twice.
+    """
     dist = F.col("trip_distance")
-    pax = F.col("passenger_count")
     dur = F.col("trip_duration_mins")
     return {
-        "fare": _positive_money(F.col("fare_amount")),
-        "total": _positive_money(F.col("total_amount")),
-        "distance": dist.isNotNull() & ~F.isnan(dist) & (dist > 0) & (dist < MAX_DISTANCE_MILES),
-        "passengers": pax.isNotNull() & (pax >= 1) & (pax <= MAX_PASSENGERS),
-        "order": F.coalesce(F.col("pickup_datetime") < F.col("dropoff_datetime"), F.lit(False)),
-        "duration": dur.isNotNull() & ~F.isnan(dur) & (dur > 0) & (dur < MAX_DURATION_MINS),
+        "fare": _rule(_positive(F.col("fare_amount"))),
+        "total": _rule(_positive(F.col("total_amount"))),
+        "distance": _rule(_positive(dist) & _below(dist, MAX_DISTANCE_MILES)),
+        "passengers": _rule(F.col("passenger_count").between(1, MAX_PASSENGERS)),
+        "order": _rule(F.col("pickup_datetime") < F.col("dropoff_datetime")),
+        "duration": _rule(_positive(dur) & _below(dur, MAX_DURATION_MINS)),
         "period": F.coalesce(
             (F.col("pickup_year") == F.col(_PERIOD_YEAR))
             & (F.col("pickup_month") == F.col(_PERIOD_MONTH)),
