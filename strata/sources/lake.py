@@ -1,15 +1,17 @@
 """Layered lake storage: landing bronze, month-by-month silver, published gold.
 
-Monthly tables are written with dynamic partition overwrite, so landing or
-cleaning a month replaces that month only and reruns are idempotent. Writes
-need no shuffle: Spark's writer sorts each task's rows by the partition
-columns and writes one file per partition the task holds.
+Bronze is written with dynamic partition overwrite and each silver month
+replaces only its own folder, so landing or cleaning a month replaces that
+month only and reruns are idempotent. Writes need no shuffle: Spark's writer
+sorts each task's rows by the partition columns and writes one file per
+partition the task holds.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,53 +59,71 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("written_at", T.TimestampNTZType(), False),
 ])
 
+# Months cleaned at the same time; each writes only its own folders.
+PARALLEL_MONTHS = 4
+
 
 def progress(spark: SparkSession, silver: str) -> DataFrame:
+    """The progress log: one row per cleaned month (rows in, kept, removed, time)."""
     path = f"{silver}/_progress"
     if not path_exists(spark, path):
         return spark.createDataFrame([], PROGRESS_SCHEMA)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+    return spark.read.option("basePath", path).parquet(path).select(*PROGRESS_SCHEMA.fieldNames())
+
+
+def clean_month(spark: SparkSession, bronze: str, silver: str, quarantine: str | None,
+                year: int, month: int) -> tuple:
+    """Clean one landed month into its own silver (and quarantine) folder; log it."""
+    month_rows = read_bronze(spark, bronze).filter(
+        (F.col("year") == year) & (F.col("month") == month))
+    std = clean.standardize(month_rows, F.col("year"), F.col("month"))
+    obs = Observation(f"silver_{year}_{month}")
+    kept = std.observe(obs, F.count(F.lit(1)).alias("rows_in"),
+                       F.count_if(clean.is_valid()).alias("kept")).filter(
+        clean.is_valid()).select(*clean.SILVER_COLUMNS).drop("pickup_year", "pickup_month")
+    # the period rule keeps only pickups of the landed month, so the month is one folder
+    kept.write.mode("overwrite").parquet(
+        f"{silver}/pickup_year={year}/pickup_month={month}")
+    stats = obs.get
+    if quarantine:
+        rejects = clean.quarantined_trips(month_rows.drop("year", "month"))
+        rejects.write.mode("overwrite").parquet(f"{quarantine}/year={year}/month={month}")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    row = (year, month, int(stats["rows_in"]), int(stats["kept"]),
+           int(stats["rows_in"]) - int(stats["kept"]), now)
+    spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{silver}/_progress/period={year:04d}-{month:02d}")
+    log.info("silver %04d-%02d: %d in, %d kept, %d removed", *row[:5])
+    return row
 
 
 def clean_months(spark: SparkSession, bronze: str, silver: str, quarantine: str | None = None,
-                 months: list[tuple[int, int]] | None = None, redo: bool = False) -> DataFrame:
+                 months: list[tuple[int, int]] | None = None, redo: bool = False,
+                 parallel: int = PARALLEL_MONTHS) -> DataFrame:
     """Clean bronze into silver one landed month at a time.
 
     Each month is read with a partition filter, cleaned against its own
-    period, written over its silver partition (and its rejects into the
-    quarantine, partitioned by landed month), and then logged with rows in,
-    kept and removed. Months already logged are skipped unless ``redo``, so a
-    restart after a stop only does the months not yet written.
+    period, written over its own silver folder (and its rejects into the
+    quarantine, by landed month), and then logged with rows in, kept and
+    removed. Months already logged are skipped unless ``redo``, so a restart
+    after a stop only does the months not yet written. Because a month
+    writes only its own folders, up to ``parallel`` months run at once.
     """
     todo = months if months is not None else landed_months(spark, bronze)
     done = {(r["year"], r["month"]) for r in progress(spark, silver).collect()}
-    for y, m in todo:
-        if (y, m) in done and not redo:
-            continue
-        month = read_bronze(spark, bronze).filter((F.col("year") == y) & (F.col("month") == m))
-        std = clean.standardize(month, F.col("year"), F.col("month"))
-        obs = Observation(f"silver_{y}_{m}")
-        kept = std.observe(obs, F.count(F.lit(1)).alias("rows_in"),
-                           F.count_if(clean.is_valid()).alias("kept")).filter(
-            clean.is_valid()).select(*clean.SILVER_COLUMNS)
-        write_months(kept, silver, ["pickup_year", "pickup_month"])
-        stats = obs.get
-        if quarantine:
-            rejects = clean.quarantined_trips(month.drop("year", "month")).withColumn(
-                "year", F.lit(y)).withColumn("month", F.lit(m))
-            write_months(rejects, quarantine, ["year", "month"])
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = (y, m, int(stats["rows_in"]), int(stats["kept"]),
-               int(stats["rows_in"]) - int(stats["kept"]), now)
-        spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{silver}/_progress")
-        log.info("silver %04d-%02d: %d in, %d kept, %d removed", *row[:5])
+    pending = [(y, m) for y, m in todo if redo or (y, m) not in done]
+    if pending:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(pending)))) as pool:
+            for f in [pool.submit(clean_month, spark, bronze, silver, quarantine, y, m)
+                      for y, m in pending]:
+                f.result()
     return read_silver(spark, silver)
 
 
 def read_silver(spark: SparkSession, silver: str) -> DataFrame:
-    """Silver as read back, in silver column order."""
-    return spark.read.parquet(silver).select(*clean.SILVER_COLUMNS)
+    """Silver as read back (month folders), in silver column order."""
+    return spark.read.option("basePath", silver).parquet(
+        f"{silver}/pickup_year=*/pickup_month=*").select(*clean.SILVER_COLUMNS)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
