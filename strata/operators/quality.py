@@ -232,6 +232,40 @@ def foreign_key(child: DataFrame, child_name: str, child_col: str, parent: DataF
     )
 
 
+def foreign_keys(child: DataFrame, child_name: str,
+                 references: dict[str, tuple[DataFrame, str, str]],
+                 small_parents: bool = True) -> DataFrame:
+    """All foreign keys of one table checked in one scan of it.
+
+    ``references`` maps a child column to (parent rows, parent name, parent
+    column). Every reference becomes a (column, value) row with ``stack``,
+    reduced map-side to (column, value, rows), then anti-joined once against
+    the union of the parents' keys; values are compared as text so keys of
+    any type share one join.
+    """
+    cols = list(references)
+    stack = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cols)
+    refs = child.selectExpr(f"stack({len(cols)}, {stack}) AS (_c, _v)").filter(
+        F.col("_v").isNotNull()).groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    keys = union_all([
+        parent.select(F.lit(c).alias("_c"), F.col(pcol).cast("string").alias("_v"))
+        for c, (parent, _, pcol) in references.items()
+    ]).distinct()
+    if small_parents:
+        keys = checked_broadcast(keys)
+    orphans = refs.join(keys, ["_c", "_v"], "left_anti").groupBy("_c").agg(
+        F.sum("_n").cast("bigint").alias("orphan_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("orphan_keys"))
+    names = child.sparkSession.createDataFrame(
+        [(c, f"{child_name}.{c}", f"{pname}.{pcol}") for c, (_, pname, pcol) in references.items()],
+        "_c string, child string, parent string")
+    return names.join(orphans, "_c", "left").select(
+        "child", "parent",
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys"),
+        F.coalesce(F.col("orphan_rows") == 0, F.lit(True)).alias("passed"))
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

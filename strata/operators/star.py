@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.calendar import date_key, time_key
 from strata.functions.labels import PAYMENT_NAMES, RATE_NAMES, VENDOR_NAMES, label_of
 from strata.operators.keys import consecutive_ids
-from strata.operators.quality import foreign_key, union_all
+from strata.operators.quality import foreign_keys
 from strata.session import checked_broadcast
 
 FACT_COLUMNS = [
@@ -93,8 +93,5 @@ def keyed_fact_missing_keys(fact: DataFrame, dims: dict[str, tuple[DataFrame, st
     ``dims`` maps a dimension name to (rows, key column); ``references`` maps
     a fact column to the dimension it points to.
     """
-    return union_all([
-        foreign_key(fact, "fact_taxi_trips", col, dims[dim][0], dim, dims[dim][1],
-                    small_parent=True)
-        for col, dim in references.items()
-    ])
+    return foreign_keys(fact, "fact_taxi_trips", {
+        col: (dims[dim][0], dim, dims[dim][1]) for col, dim in references.items()})

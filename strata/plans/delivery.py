@@ -51,12 +51,11 @@ def food_delivery_star(spark: SparkSession, data_dir: str, root: str | None = No
     calendar.write.mode("overwrite").parquet(f"{root}/dim_date")
     delivery.delivery_fact(cur).write.mode("overwrite").parquet(f"{root}/fact_deliveries")
     fact = spark.read.parquet(f"{root}/fact_deliveries")
-    missing = quality.union_all([
-        quality.foreign_key(fact, "fact_deliveries", col, spark.read.parquet(f"{root}/{dim}"),
-                            dim, "id")
+    missing = quality.foreign_keys(fact, "fact_deliveries", {
+        col: (spark.read.parquet(f"{root}/{dim}"), dim, "id")
         for col, dim in [("customer_key", "dim_customer"), ("restaurant_key", "dim_restaurant"),
                          ("rider_key", "dim_rider")]
-    ])
+    })
     missing.write.mode("overwrite").parquet(f"{root}/missing_keys")
     return fact
 

@@ -35,8 +35,13 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reference of each child table checked in one scan of that table."""
+    children: dict[str, dict] = {}
+    small: dict[str, bool] = {}
+    for c, cc, p, pc, is_small in FOREIGN_KEYS:
+        children.setdefault(c, {})[cc] = (read_table(spark, data_dir, p), p, pc)
+        small[c] = small.get(c, True) and is_small
     return quality.union_all([
-        quality.foreign_key(read_table(spark, data_dir, c), c, cc,
-                            read_table(spark, data_dir, p), p, pc, small)
-        for c, cc, p, pc, small in FOREIGN_KEYS
+        quality.foreign_keys(read_table(spark, data_dir, c), c, refs, small[c])
+        for c, refs in children.items()
     ])

@@ -81,3 +81,18 @@ def test_primary_and_foreign_key_failures(spark):
     child = spark.createDataFrame([(1,), (3,), (3,), (4,), (None,)], "c bigint")
     fk = quality.foreign_key(child, "child", "c", parent, "p", "k").collect()[0]
     assert (fk["orphan_rows"], fk["orphan_keys"], fk["passed"]) == (3, 2, False)
+
+
+def test_many_foreign_keys_in_one_scan_match_one_at_a_time(spark, sf001):
+    from strata.sources.tables import read_table
+    orders = read_table(spark, sf001, "delivery_orders")
+    refs = {
+        "customer_id": (read_table(spark, sf001, "diners"), "diners", "diner_id"),
+        "restaurant_id": (read_table(spark, sf001, "restaurants"), "restaurants", "restaurant_id"),
+        "rider_id": (read_table(spark, sf001, "riders"), "riders", "rider_id"),
+    }
+    together = sorted(tuple(r) for r in quality.foreign_keys(orders, "delivery_orders", refs,
+                                                              small_parents=False).collect())
+    alone = sorted(tuple(r) for c, (p, pn, pc) in refs.items()
+                   for r in quality.foreign_key(orders, "delivery_orders", c, p, pn, pc).collect())
+    assert together == alone
