@@ -110,9 +110,16 @@ def new_customer_keys(dim: DataFrame, updates: DataFrame) -> DataFrame:
         "customer_id", "surrogate_key")
 
 
+def _touched_current(dim: DataFrame, staged: DataFrame) -> DataFrame:
+    """Current rows of the staged customers only: a semi join against the staged ids,
+    broadcast when they are few, so untouched customers are never shuffled."""
+    ids = checked_broadcast(staged.select("customer_id").distinct())
+    return dim.filter(F.col("is_current")).join(ids, "customer_id", "left_semi")
+
+
 def validate_batches_against(dim: DataFrame, staged: DataFrame) -> None:
     """Reject conflicting staged rows and batches dated before a current row's start."""
-    cur = dim.filter(F.col("is_current")).select(
+    cur = _touched_current(dim, staged).select(
         "customer_id", F.col("start_date").alias("_cur_start"))
     per_batch = staged.groupBy("customer_id", "batch_date").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("batch_date").alias("_first"))
@@ -141,8 +148,7 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, validate: bool = True) -> Data
     staged = staged.select("customer_id", *ATTRIBUTES, "batch_date").distinct()
     if validate:
         validate_batches_against(dim, staged)
-    ids = checked_broadcast(staged.select("customer_id").distinct())
-    cur = dim.filter(F.col("is_current")).join(ids, "customer_id", "left_semi").select(
+    cur = _touched_current(dim, staged).select(
         "customer_id", *ATTRIBUTES, F.lit(None).cast("date").alias("batch_date"),
         F.col("surrogate_key").alias("_cur_key"), F.lit(0).alias("_o"))
     seq = cur.unionByName(staged.select(

@@ -30,14 +30,17 @@ def write_months(df: DataFrame, path: str, cols: list[str]) -> None:
 
 
 def land(raw: DataFrame, bronze: str) -> DataFrame:
-    """Land raw rows unchanged under year=/month= taken from each row's file name."""
+    """Land raw rows unchanged under year=/month= taken from each row's file name.
+
+    Rows landed per month are logged from the landed input (its file-name
+    column only), not from a scan of everything bronze already holds.
+    """
     fy, fm = clean.file_period(F.col("source_file"))
     landed = raw.withColumn("year", fy).withColumn("month", fm)
     write_months(landed, bronze, ["year", "month"])
-    out = read_bronze(raw.sparkSession, bronze)
-    for r in out.groupBy("year", "month").count().orderBy("year", "month").collect():
+    for r in landed.groupBy("year", "month").count().orderBy("year", "month").collect():
         log.info("bronze %04d-%02d: %d rows", r["year"], r["month"], r["count"])
-    return out
+    return read_bronze(raw.sparkSession, bronze)
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
@@ -45,9 +48,17 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
 
 
 def landed_months(spark: SparkSession, bronze: str) -> list[tuple[int, int]]:
-    """(year, month) partitions present in bronze; partition metadata only."""
-    rows = read_bronze(spark, bronze).select("year", "month").distinct().collect()
-    return sorted((int(r["year"]), int(r["month"])) for r in rows)
+    """(year, month) partitions present in bronze, from the folder names alone."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{bronze.rstrip('/')}/year=*/month=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    months = set()
+    for status in fs.globStatus(pattern) or []:
+        if status.isDirectory():
+            path = status.getPath()
+            months.add((int(path.getParent().getName().split("=", 1)[1]),
+                        int(path.getName().split("=", 1)[1])))
+    return sorted(months)
 
 
 PROGRESS_SCHEMA = T.StructType([
