@@ -10,8 +10,8 @@ from __future__ import annotations
 
 def _round2(c: str) -> str:
     # half away from zero on the shortest decimal form of the double
-    return (f"CASE WHEN isnan({c}) THEN {c} ELSE "
-            f"CAST(round(TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,9)), 2) AS DOUBLE) END")
+    # NaN (and NULL) have no decimal form and pass through coalesce unchanged
+    return f"coalesce(CAST(round(TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,9)), 2) AS DOUBLE), {c})"
 
 
 def _mean_cents(c: str, precision: int = 18) -> str:
