@@ -11,8 +11,9 @@ table is assumed).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,8 +59,9 @@ class VersionedTable:
         path = self.version_path(n)
         if path_exists(self.spark, path):
             raise VersionError(f"version {n} already exists at {path}")
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
+        obs = Observation(f"version_{n}_{uuid.uuid4().hex}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        rows = int(obs.get["rows"])
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(n, operation, rows, now)], AUDIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.audit_path)

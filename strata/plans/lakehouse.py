@@ -25,10 +25,6 @@ from strata.session import path_exists, run_dir
 
 log = logging.getLogger("strata.lakehouse")
 
-GOLD_TABLES = ["fact_taxi_trips_enriched", "dim_vendor", "dim_payment", "dim_rate",
-               "dim_location", "dim_date", "dim_time"]
-
-
 def _root(spark: SparkSession, root: str | None, job: str) -> str:
     return root.rstrip("/") if root else run_dir(spark, job)
 

@@ -12,14 +12,6 @@ from strata.streaming import orders, trips as trip_streams
 from tests.compare import rows_of_spark
 
 
-def _monthly_copy(spark, sf_dir, folder):
-    raw = trips(spark, sf_dir)
-    for r in raw.select("source_file").distinct().collect():
-        raw.filter(F.col("source_file") == r[0]).coalesce(1).write.parquet(
-            f"{folder}/{r[0].replace('.parquet', '')}")
-    return raw
-
-
 def test_stream_cleaning_equals_batch_and_survives_restart(spark, sf001, tmp_path):
     src = tmp_path / "landed"
     raw = trips(spark, sf001)
@@ -27,8 +19,7 @@ def test_stream_cleaning_equals_batch_and_survives_restart(spark, sf001, tmp_pat
     for m in months[:3]:  # three files landed before the first run
         raw.filter(F.col("source_file") == m).coalesce(1).write.parquet(str(src / m))
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
-    # the stream reads the landed folder recursively through a file-name filter
-    spark.conf.set("spark.sql.streaming.fileSource.cleaner.numThreads", "1")
+    # the stream reads the landed month folders through a file-name filter
     first = trip_streams.clean_stream(spark, str(src / "*"), "*.parquet", sink, ckpt)
     assert first.count() > 0
     for m in months[3:]:  # the rest arrive; the restart resumes from the checkpoint
