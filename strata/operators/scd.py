@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keys import ranked_keys
-from strata.session import checked_broadcast
+from strata.session import checked_broadcast, shared_dir
 
 OPEN_END = "9999-12-31"
 TRACKED = ["city", "department"]
@@ -165,6 +165,9 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, validate: bool = True) -> Data
     nxt = F.lead("start_date").over(by_start)
     opens = opens.withColumn("end_date", F.coalesce(nxt, F.lit(OPEN_END))).withColumn(
         "is_current", nxt.isNull()).withColumn("_rank_in_customer", F.row_number().over(by_start))
+    # computed once: key ranking and the broadcast size checks below each run an action on it
+    shared_dir(dim.sparkSession)
+    opens = opens.checkpoint()
     closes = opens.filter((F.col("_rank_in_customer") == 1) & F.col("_cur_key_seen").isNotNull()) \
         .select(F.col("_cur_key_seen").alias("_close_key"), F.col("start_date").alias("_close_at"))
     base = int(max_key(dim).collect()[0]["max_key"])
