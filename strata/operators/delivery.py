@@ -90,14 +90,6 @@ def delivery_fact(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_dates(orders: DataFrame) -> DataFrame:
-    """The span of order and delivery dates: one row with first and last day."""
-    return orders.agg(
-        F.least(F.min(F.to_date("order_ts")), F.min(F.to_date("delivered_ts"))).alias("first"),
-        F.greatest(F.max(F.to_date("order_ts")), F.max(F.to_date("delivered_ts"))).alias("last"),
-    )
-
-
 def delivered(orders: DataFrame) -> DataFrame:
     return orders.filter(F.col("order_status") == "delivered")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +48,15 @@ def food_delivery_star(spark: SparkSession, data_dir: str, root: str | None = No
     }
     for name, df in dims.items():
         df.write.mode("overwrite").parquet(f"{root}/{name}")
-    span = delivery.order_dates(cur).collect()[0]
-    calendar = dimensions.dim_date(spark, span["first"], span["last"]).drop("day_of_week")
-    calendar.write.mode("overwrite").parquet(f"{root}/dim_date")
     delivery.delivery_fact(cur).write.mode("overwrite").parquet(f"{root}/fact_deliveries")
     fact = spark.read.parquet(f"{root}/fact_deliveries")
+    # the calendar spans the written fact's date keys, so the order table is derived once
+    span = fact.select(F.least(F.min("order_date_key"), F.min("delivery_date_key")).alias("a"),
+                       F.greatest(F.max("order_date_key"), F.max("delivery_date_key")).alias("b")
+                       ).collect()[0]
+    first, last = (dt.datetime.strptime(str(k), "%Y%m%d").date() for k in (span["a"], span["b"]))
+    calendar = dimensions.dim_date(spark, first, last).drop("day_of_week")
+    calendar.write.mode("overwrite").parquet(f"{root}/dim_date")
     missing = quality.foreign_keys(fact, "fact_deliveries", {
         col: (spark.read.parquet(f"{root}/{dim}"), dim, "id")
         for col, dim in [("customer_key", "dim_customer"), ("restaurant_key", "dim_restaurant"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import models
 from strata.plans import delivery, estimates, taxi
 
 
@@ -68,8 +69,7 @@ def test_delivery_eta_beats_the_median(spark, sf01):
     scored = estimates.delivery_eta_model(spark, sf01)
     j = test.join(scored, "order_id")
     assert j.count() == test.count()
-    mae = j.agg(F.avg(F.abs(F.col("minutes") - F.col("predicted_minutes")))).collect()[0][0]
-    assert mae <= 0.8 * base
+    assert models.mean_absolute_error(j, "minutes", "predicted_minutes") <= 0.8 * base
 
 
 def _plan(df) -> str:
