@@ -138,3 +138,18 @@ def test_keyed_fact_numbers_rows_and_reports_missing_keys(spark, sf001, tmp_path
     missing = {r["child"]: r for r in spark.read.parquet(str(tmp_path / "k" / "missing_keys")).collect()}
     assert missing["fact_taxi_trips.vendor_Key"]["orphan_keys"] >= 1  # vendor 6 has no name
     assert missing["fact_taxi_trips.pickup_time_Key"]["orphan_rows"] == 0
+
+
+def test_stream_dedup_restart_emits_no_trip_twice(spark, sf001, tmp_path):
+    raw = trips(spark, sf001)
+    src = tmp_path / "landed"
+    months = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    for m in months[:2]:
+        raw.filter(F.col("source_file") == m).coalesce(1).write.parquet(str(src / m))
+    sink, ckpt = str(tmp_path / "s"), str(tmp_path / "c")
+    trip_streams.dedup_stream(spark, str(src / "*"), "*.parquet", sink, ckpt)
+    for m in months[2:]:
+        raw.filter(F.col("source_file") == m).coalesce(1).write.parquet(str(src / m))
+    out = trip_streams.dedup_stream(spark, str(src / "*"), "*.parquet", sink, ckpt)
+    ids = [r[0] for r in out.select("trip_id").collect()]
+    assert len(ids) == len(set(ids)) == raw.select("trip_id").distinct().count()
