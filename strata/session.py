@@ -14,9 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest row count a dimension may have and still be broadcast to every task.
+# Largest side, in rows and in estimated bytes, that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,15 +55,36 @@ def local_path(path: str) -> str | None:
     return path
 
 
-def checked_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def _row_width(df: DataFrame) -> int:
+    """Rough bytes per row from the schema (text and nested values counted generously)."""
+    width = 0
+    for field in df.schema.fields:
+        t = field.dataType
+        if isinstance(t, (T.BooleanType, T.ByteType)):
+            width += 1
+        elif isinstance(t, (T.ShortType, T.IntegerType, T.FloatType, T.DateType)):
+            width += 4
+        elif isinstance(t, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+            width += 8
+        elif isinstance(t, T.DecimalType):
+            width += 16
+        else:
+            width += 64
+    return width + 16
+
+
+def checked_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT,
+                      limit_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking its size; larger sides take a shuffle join.
 
-    Counting is cheap for the lookups this is used on (zones, calendars,
-    dimensions) and keeps an unexpectedly large side from being shipped to
-    every executor.
+    The side is counted (cheap for the lookups this is used on: zones,
+    calendars, staged keys, coefficient tables) and its size estimated from
+    the row count and schema, so an unexpectedly large side is never shipped
+    to every executor.
     """
     n = df.count()
-    return F.broadcast(df) if n <= limit_rows else df
+    fits = n <= limit_rows and n * _row_width(df) <= limit_bytes
+    return F.broadcast(df) if fits else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

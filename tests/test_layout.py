@@ -105,3 +105,12 @@ def test_zone_csv_drops_and_counts_bad_lines(spark, tmp_path):
     assert rows == [(1, "North", "Elm, East", "Yellow"), (2, " South ", "Øst-Park  ", None)]
     assert dropped.collect()[0]["dropped_lines"] == 3
     assert good.count() == len(rows)
+
+
+def test_checked_broadcast_only_broadcasts_small_sides(spark):
+    from strata.session import checked_broadcast
+    small, big = spark.range(100), spark.range(3_000)
+    joined = big.join(checked_broadcast(small), "id")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    refused = big.join(checked_broadcast(small.withColumn("x", F.lit(1)), limit_rows=10), "id")
+    assert "broadcast" not in refused._jdf.queryExecution().optimizedPlan().toString()
