@@ -324,7 +324,8 @@ FROM fact)
 SELECT 'silver_min_rows' AS "check", s_rows AS observed, s_rows > 2000000 AS passed FROM s
 UNION ALL SELECT 'silver_fare_positive', s_fare, s_fare = 0 FROM s
 UNION ALL SELECT 'silver_distance_positive', s_dist, s_dist = 0 FROM s
-UNION ALL SELECT 'row_parity', g_rows - s_rows, g_rows = s_rows FROM s, g
+UNION ALL SELECT 'row_parity', (SELECT g_rows FROM g) - s_rows, (SELECT g_rows FROM g) = s_rows
+  FROM s
 UNION ALL SELECT 'vendor_not_null', g_vendor_null, g_vendor_null = 0 FROM g
 UNION ALL SELECT 'fare_not_null', g_fare_null, g_fare_null = 0 FROM g
 UNION ALL SELECT 'vendor_accepted', g_vendor_bad, g_vendor_bad = 0 FROM g
@@ -429,8 +430,9 @@ UNION ALL SELECT 'store_and_fwd_flag', count(*) FILTER (WHERE store_and_fwd_flag
 CHECK_ACCEPTED_VALUES = f"SELECT *, violations = 0 AS passed FROM ({CHECK_ACCEPTED_VALUES})"
 
 CHECK_ROW_PARITY = f"""
-SELECT s.n AS silver_rows, g.n AS gold_rows, s.n = g.n AS passed
-FROM (SELECT count(*) AS n FROM ({CLEAN_TRIPS})) s, (SELECT count(*) AS n FROM ({ENRICHED_FACT})) g
+WITH s AS (SELECT count(*) AS n FROM ({CLEAN_TRIPS})), g AS (SELECT count(*) AS n FROM ({ENRICHED_FACT}))
+SELECT (SELECT n FROM s) AS silver_rows, (SELECT n FROM g) AS gold_rows,
+       (SELECT n FROM s) = (SELECT n FROM g) AS passed
 """
 
 QUARANTINE_REASON_COUNTS = f"""
