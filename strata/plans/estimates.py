@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.operators import models
 from strata.plans.delivery import delivered_minutes
 from strata.plans.taxi import silver
+from strata.session import checked_broadcast
 
 SPLIT = "2024-06-01"
 SCORED_END = "2024-07-01"
@@ -61,12 +62,35 @@ def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict(m, scored, "predicted_fare").select("trip_id", "predicted_fare")
 
 
+def zone_pace(train: DataFrame, zone_col: str, min_trips: int = 20) -> tuple[DataFrame, float]:
+    """Learned minutes per mile of each zone (zones with enough training trips) and overall."""
+    per_zone = train.groupBy(zone_col).agg(
+        (F.sum("trip_duration_mins") / F.sum("trip_distance")).alias("_pace"),
+        F.count(F.lit(1)).alias("_n"))
+    overall = per_zone.agg((F.sum(F.col("_pace") * F.col("_n")) / F.sum("_n"))).collect()[0][0]
+    return per_zone.filter(F.col("_n") >= min_trips).select(zone_col, "_pace"), float(overall or 0)
+
+
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes from distance, one fit per pickup hour and weekday/weekend (traffic sets the pace)."""
+    """Minutes from distance and the pickup zone's learned pace, one fit per hour and day type.
+
+    Traffic sets the pace by hour and weekday/weekend; the zone's typical
+    minutes per mile (a feature learned from training trips, one row per
+    zone) carries where the trip starts.
+    """
     train, scored = _split(_trip_features(silver(spark, data_dir)), "pickup_datetime")
-    m = models.fit_grouped_ols(train, ["pickup_hour", "weekend"], ["trip_distance"],
-                               "trip_duration_mins", median_offset=True)
-    return models.predict(m, scored, "predicted_minutes").select("trip_id", "predicted_minutes")
+    pace, overall = zone_pace(train, "pickup_location_id")
+    pace = checked_broadcast(pace)
+
+    def with_pace(df: DataFrame) -> DataFrame:
+        return df.join(pace, "pickup_location_id", "left").withColumn(
+            "paced_distance", F.col("trip_distance") * F.coalesce("_pace", F.lit(overall)))
+
+    m = models.fit_grouped_ols(with_pace(train), ["pickup_hour", "weekend"],
+                               ["trip_distance", "paced_distance"], "trip_duration_mins",
+                               median_offset=True)
+    return models.predict(m, with_pace(scored), "predicted_minutes").select(
+        "trip_id", "predicted_minutes")
 
 
 def tip_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
