@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.operators import models
 from strata.plans.delivery import delivered_minutes
 from strata.plans.taxi import silver
-from strata.session import checked_broadcast
+from strata.session import checked_broadcast, shared_dir
 
 SPLIT = "2024-06-01"
 SCORED_END = "2024-07-01"
@@ -64,9 +64,11 @@ def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_pace(train: DataFrame, zone_col: str, min_trips: int = 20) -> tuple[DataFrame, float]:
     """Learned minutes per mile of each zone (zones with enough training trips) and overall."""
+    shared_dir(train.sparkSession)
+    # one row per zone, computed once: the overall pace and the broadcast check both read it
     per_zone = train.groupBy(zone_col).agg(
         (F.sum("trip_duration_mins") / F.sum("trip_distance")).alias("_pace"),
-        F.count(F.lit(1)).alias("_n"))
+        F.count(F.lit(1)).alias("_n")).checkpoint()
     overall = per_zone.agg((F.sum(F.col("_pace") * F.col("_n")) / F.sum("_n"))).collect()[0][0]
     return per_zone.filter(F.col("_n") >= min_trips).select(zone_col, "_pace"), float(overall or 0)
 
