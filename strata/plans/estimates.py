@@ -7,6 +7,9 @@ and calendar parts; every model is a per-group linear fit
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,18 @@ def _split(df: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
         (t >= F.lit(SPLIT).cast("timestamp_ntz")) & (t < F.lit(SCORED_END).cast("timestamp_ntz")))
 
 
+@contextmanager
+def _clean_trips_kept(spark: SparkSession, data_dir: str):
+    """Clean trips persisted while a model makes its passes over them (statistics,
+    residuals, scoring); the predictions are checkpointed before the cache is released."""
+    shared_dir(spark)
+    trips_df = silver(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield trips_df
+    finally:
+        trips_df.unpersist()
+
+
 def approx_fare_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th-percentile fare per pickup zone (rank error about 1/accuracy)."""
     g = silver(spark, data_dir).groupBy("pickup_location_id").agg(
@@ -56,10 +71,12 @@ def _trip_features(df: DataFrame) -> DataFrame:
 
 def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare from distance and duration, one fit per rate code."""
-    train, scored = _split(_trip_features(silver(spark, data_dir)), "pickup_datetime")
-    m = models.fit_grouped_ols(train, ["rate_code_id"], ["trip_distance", "trip_duration_mins"],
-                               "fare_amount", median_offset=True)
-    return models.predict(m, scored, "predicted_fare").select("trip_id", "predicted_fare")
+    with _clean_trips_kept(spark, data_dir) as trips_df:
+        train, scored = _split(_trip_features(trips_df), "pickup_datetime")
+        m = models.fit_grouped_ols(train, ["rate_code_id"], ["trip_distance", "trip_duration_mins"],
+                                   "fare_amount", median_offset=True)
+        return models.predict(m, scored, "predicted_fare").select(
+            "trip_id", "predicted_fare").checkpoint()
 
 
 def zone_pace(train: DataFrame, zone_col: str, min_trips: int = 20) -> tuple[DataFrame, float]:
@@ -80,28 +97,30 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes per mile (a feature learned from training trips, one row per
     zone) carries where the trip starts.
     """
-    train, scored = _split(_trip_features(silver(spark, data_dir)), "pickup_datetime")
-    pace, overall = zone_pace(train, "pickup_location_id")
-    pace = checked_broadcast(pace)
+    with _clean_trips_kept(spark, data_dir) as trips_df:
+        train, scored = _split(_trip_features(trips_df), "pickup_datetime")
+        pace, overall = zone_pace(train, "pickup_location_id")
+        pace = checked_broadcast(pace)
 
-    def with_pace(df: DataFrame) -> DataFrame:
-        return df.join(pace, "pickup_location_id", "left").withColumn(
-            "paced_distance", F.col("trip_distance") * F.coalesce("_pace", F.lit(overall)))
+        def with_pace(df: DataFrame) -> DataFrame:
+            return df.join(pace, "pickup_location_id", "left").withColumn(
+                "paced_distance", F.col("trip_distance") * F.coalesce("_pace", F.lit(overall)))
 
-    m = models.fit_grouped_ols(with_pace(train), ["pickup_hour", "weekend"],
-                               ["trip_distance", "paced_distance"], "trip_duration_mins",
-                               median_offset=True)
-    return models.predict(m, with_pace(scored), "predicted_minutes").select(
-        "trip_id", "predicted_minutes")
+        m = models.fit_grouped_ols(with_pace(train), ["pickup_hour", "weekend"],
+                                   ["trip_distance", "paced_distance"], "trip_duration_mins",
+                                   median_offset=True)
+        return models.predict(m, with_pace(scored), "predicted_minutes").select(
+            "trip_id", "predicted_minutes").checkpoint()
 
 
 def tip_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip on card-paid trips from the fare and tolls, one fit per vendor."""
-    card = silver(spark, data_dir).filter(F.col("payment_type") == 1)
-    train, scored = _split(card, "pickup_datetime")
-    m = models.fit_grouped_ols(train, ["vendor_id"], ["fare_amount", "tolls_amount"], "tip_amount",
-                               median_offset=True)
-    return models.predict(m, scored, "predicted_tip").select("trip_id", "predicted_tip")
+    with _clean_trips_kept(spark, data_dir) as trips_df:
+        train, scored = _split(trips_df.filter(F.col("payment_type") == 1), "pickup_datetime")
+        m = models.fit_grouped_ols(train, ["vendor_id"], ["fare_amount", "tolls_amount"],
+                                   "tip_amount", median_offset=True)
+        return models.predict(m, scored, "predicted_tip").select(
+            "trip_id", "predicted_tip").checkpoint()
 
 
 def delivery_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
