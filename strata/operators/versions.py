@@ -5,7 +5,8 @@ A write never touches an existing version: version n lives in
 Parquet table with one row per version (operation, rows, time). This gives
 time travel, schema evolution per version and a queryable history; it does
 not give concurrent writers or atomic multi-table commits (one writer per
-table is assumed).
+table is assumed, which also lets a table object read its audit once and
+keep track of the versions it writes).
 """
 
 from __future__ import annotations
@@ -35,6 +36,12 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: set[int] | None = None  # loaded from the audit once, then kept current
+
+    def _known(self) -> set[int]:
+        if self._versions is None:
+            self._versions = {int(r["version"]) for r in self.audit().select("version").collect()}
+        return self._versions
 
     @property
     def audit_path(self) -> str:
@@ -49,8 +56,8 @@ class VersionedTable:
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
 
     def latest(self) -> int | None:
-        v = self.audit().agg(F.max("version")).collect()[0][0]
-        return None if v is None else int(v)
+        known = self._known()
+        return max(known) if known else None
 
     def write(self, df: DataFrame, operation: str) -> int:
         """Write ``df`` as the next version and record it; returns the version number."""
@@ -65,11 +72,12 @@ class VersionedTable:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(n, operation, rows, now)], AUDIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.audit_path)
+        self._known().add(n)
         return n
 
     def read(self, n: int) -> DataFrame:
         """The table as written at version ``n``."""
-        if not self.audit().filter(F.col("version") == n).limit(1).collect():
+        if n not in self._known():
             raise VersionError(f"version {n} of {self.root} was never written")
         return self.spark.read.parquet(self.version_path(n))
 
