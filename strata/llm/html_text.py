@@ -79,17 +79,17 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     """
     lines: list[tuple[str, int, bool]] = []
     words: list[str] = []
-    linked = 0
+    plain = 0  # characters outside links
     stack: list[tuple[str, bool]] = []
     furniture = articles = links = 0
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal plain
         text = " ".join(unescape("".join(words)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), articles > 0))
+            lines.append((text, plain, articles > 0))
         words.clear()
-        linked = 0
+        plain = 0
 
     def pop_to(depth: int) -> None:
         nonlocal furniture, articles, links
@@ -105,8 +105,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         text = html[at:match.start() if match else len(html)]
         if text and not furniture:
             words.append(text)
-            if links:
-                linked += len(text)
+            if not links:
+                plain += len(text.strip())
         if not match:
             break
         at = match.end()
