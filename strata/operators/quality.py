@@ -65,6 +65,12 @@ def enforce(report: DataFrame, what: str = "gate") -> DataFrame:
     return report
 
 
+def report_and_enforce(report: DataFrame, path: str, what: str = "gate") -> DataFrame:
+    """Write the whole report to ``path``, then fail the job if any check did not pass."""
+    report.write.mode("overwrite").parquet(path)
+    return enforce(report.sparkSession.read.parquet(path), what)
+
+
 def one_row(*aggregates: DataFrame) -> DataFrame:
     """Columns of several one-row aggregates side by side, as one row."""
     merged = aggregates[0]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,9 @@ def land_checked_files(spark: SparkSession, folder: str, expected: list[str], br
     months already in bronze are left as they were.
     """
     report = files.check_source_files(spark, folder, expected, floor)
-    passed = [r["source_file"] for r in report.filter("passed").collect()]
-    for name in passed:
-        lake.land(spark.read.schema(TRIPS_SCHEMA).parquet(f"{folder.rstrip('/')}/{name}"), bronze)
+    passed = [f"{folder.rstrip('/')}/{r['source_file']}" for r in report.filter("passed").collect()]
+    if passed:
+        lake.land(spark.read.schema(TRIPS_SCHEMA).parquet(*passed), bronze)
     return report
 
 
@@ -49,10 +50,10 @@ def ingest_bronze(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land the months that bronze lacks, then clean every month that silver lacks or has an older landing of."""
     root = _root(spark, root, "lakehouse")
     bronze = f"{root}/bronze/taxi_trips"
-    if not path_exists(spark, bronze):
-        lake.land(trips(spark, data_dir), bronze)
+    lake.land_missing(trips(spark, data_dir), bronze)
     return lake.clean_months(spark, bronze, f"{root}/silver/taxi_trips",
                              quarantine=f"{root}/silver/quarantine")
 
@@ -138,13 +139,17 @@ def register_views(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def save_as_table(spark: SparkSession, data_dir: str, database: str = "lake",
                   table: str = "silver_trips", root: str | None = None) -> DataFrame:
-    """Publish clean trips as ``database.table`` (dropped and recreated) and read it back."""
+    """Publish clean trips as ``database.table`` (dropped and recreated) and read it back.
+
+    Each publication writes a folder of its own, so it can be repeated under one
+    ``root``; files of earlier ones stay until they are cleaned up.
+    """
     root = _root(spark, root, "catalog")
     silver = bronze_to_silver(spark, data_dir, f"{root}/lake")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/{database}.db'")
     spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
     # an external table: dropping an earlier definition leaves its files alone
-    silver.write.format("parquet").option("path", f"{root}/{database}.db/{table}").saveAsTable(
+    silver.write.format("parquet").option("path", f"{root}/{database}.db/{table}/{uuid.uuid4().hex}").saveAsTable(
         f"{database}.{table}")
     return spark.table(f"{database}.{table}")
 
@@ -152,6 +157,7 @@ def save_as_table(spark: SparkSession, data_dir: str, database: str = "lake",
 STAGES = ["ingest_bronze", "bronze_to_silver", "silver_gate", "silver_to_gold", "gold_gate"]
 
 STAGE_LOG_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType(), True),
     T.StructField("stage", T.StringType(), False),
     T.StructField("status", T.StringType(), False),
     T.StructField("rows_out", T.LongType(), True),
@@ -160,22 +166,33 @@ STAGE_LOG_SCHEMA = T.StructType([
 
 
 def refresh(spark: SparkSession, data_dir: str, root: str,
-            silver_floor: int = quality.SILVER_ROW_FLOOR) -> DataFrame:
+            silver_floor: int = quality.SILVER_ROW_FLOOR, run_id: str | None = None) -> DataFrame:
     """Run the stages in order, stopping at the first failed gate.
 
-    Each finished stage is appended to ``root/_stages``; a rerun skips stages
-    logged as done and resumes at the first one that is not (a failed gate
-    is evaluated again). Returns one row per stage: done, failed or skipped.
+    Each finished stage is appended to ``root/_stages`` under ``run_id``. Given
+    the id of an earlier run, its stages logged as done are skipped and it
+    resumes at the first one that is not (a failed gate is evaluated again); a
+    new id, the default, takes in the data as it is now. Gates write their
+    reports to ``root/_gates``. Returns one row per stage: done, failed or skipped.
     """
+    run_id = run_id or uuid.uuid4().hex
     stage_log = f"{root}/_stages"
     done = {}
     if path_exists(spark, stage_log):
         for r in spark.read.schema(STAGE_LOG_SCHEMA).parquet(stage_log).collect():
-            if r["status"] == "done":
+            if r["status"] == "done" and r["run_id"] == run_id:
                 done[r["stage"]] = r["rows_out"]
     bronze, silver_path, gold_path = (f"{root}/bronze/taxi_trips", f"{root}/silver/taxi_trips",
                                       f"{root}/gold")
 
+    def gate(stage: str, report: DataFrame) -> bool:
+        try:
+            quality.report_and_enforce(report, f"{root}/_gates/{run_id}/{stage}", stage)
+        except quality.GateFailed as failure:
+            log.error("%s", failure)
+            return False
+        return True
+
     def run(stage: str):
         if stage == "ingest_bronze":
             return lake.land(trips(spark, data_dir), bronze).count(), True
@@ -183,15 +200,13 @@ def refresh(spark: SparkSession, data_dir: str, root: str,
             return lake.clean_months(spark, bronze, silver_path,
                                      quarantine=f"{root}/silver/quarantine").count(), True
         if stage == "silver_gate":
-            report = quality.silver_gate(lake.read_silver(spark, silver_path), silver_floor)
-            return None, not report.filter(~F.col("passed")).limit(1).collect()
+            return None, gate(stage, quality.silver_gate(lake.read_silver(spark, silver_path), silver_floor))
         if stage == "silver_to_gold":
             gold = publish_gold(spark, lake.read_silver(spark, silver_path),
                                 zones(spark, data_dir), gold_path)
             return gold["fact_taxi_trips_enriched"].count(), True
         fact = spark.read.parquet(f"{gold_path}/fact_taxi_trips_enriched")
-        report = quality.gold_gate(lake.read_silver(spark, silver_path), fact, silver_floor)
-        return None, not report.filter(~F.col("passed")).limit(1).collect()
+        return None, gate(stage, quality.gold_gate(lake.read_silver(spark, silver_path), fact, silver_floor))
 
     results, stopped = [], False
     for stage in STAGES:
@@ -206,7 +221,7 @@ def refresh(spark: SparkSession, data_dir: str, root: str,
         status = "done" if ok else "failed"
         seconds = time.time() - t0
         log.info("stage %s %s in %.1fs, rows %s", stage, status, seconds, rows)
-        spark.createDataFrame([(stage, status, rows, seconds)], STAGE_LOG_SCHEMA).coalesce(1) \
+        spark.createDataFrame([(run_id, stage, status, rows, seconds)], STAGE_LOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(stage_log)
         results.append((stage, status, rows))
         stopped = not ok
@@ -214,8 +229,9 @@ def refresh(spark: SparkSession, data_dir: str, root: str,
     return spark.createDataFrame(results, schema)
 
 
-def lakehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    return refresh(spark, data_dir, _root(spark, root, "lakehouse_refresh"))
+def lakehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                      run_id: str | None = None) -> DataFrame:
+    return refresh(spark, data_dir, _root(spark, root, "lakehouse_refresh"), run_id=run_id)
 
 
 def zorder_cluster(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,17 +33,40 @@ def write_months(df: DataFrame, path: str, cols: list[str]) -> None:
 def land(raw: DataFrame, bronze: str) -> DataFrame:
     """Land raw rows unchanged under year=/month= taken from each row's file name.
 
-    Rows landed per month are logged from the landed input (its file-name
-    column only), not from a scan of everything bronze already holds.
+    Once the rows are written, every month they belong to is recorded with its
+    row count and the id of this landing. A month without a record was never
+    landed in full, and a month with a new id has to be cleaned again.
     """
     fy, fm = clean.file_period(F.col("source_file"))
     landed = raw.withColumn("year", fy).withColumn("month", fm)
     write_months(landed, bronze, ["year", "month"])
-    for r in landed.groupBy("year", "month").count().orderBy("year", "month").collect():
-        log.info("bronze %04d-%02d: %d rows", r["year"], r["month"], r["count"])
+    record = landed.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")).select(
+        "year", "month", "rows", F.lit(uuid.uuid4().hex).alias("landing"),
+        F.format_string("%04d-%02d", "year", "month").alias("period"))
+    write_months(record.coalesce(1), f"{bronze}/_landings", ["period"])
+    for r in landings(raw.sparkSession, bronze).orderBy("year", "month").collect():
+        log.info("bronze %04d-%02d: %d rows", r["year"], r["month"], r["rows"])
     return read_bronze(raw.sparkSession, bronze)
 
 
+def landings(spark: SparkSession, bronze: str) -> DataFrame:
+    """The last complete landing of each month: year, month, rows and landing id."""
+    path = f"{bronze}/_landings"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LANDING_SCHEMA)
+    return spark.read.schema(LANDING_SCHEMA).parquet(path).select(*LANDING_SCHEMA.fieldNames())
+
+
+def land_missing(raw: DataFrame, bronze: str) -> None:
+    """Land those months of ``raw`` that have no complete landing yet."""
+    year, month = clean.file_period(F.col("source_file"))
+    names = raw.select("source_file", year.alias("year"), month.alias("month")).distinct()
+    missing = [r["source_file"] for r in names.join(
+        landings(raw.sparkSession, bronze), ["year", "month"], "left_anti").collect()]
+    if missing:
+        land(raw.filter(F.col("source_file").isin(missing)), bronze)
+
+
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     return spark.read.parquet(bronze)
 
@@ -61,6 +85,13 @@ def landed_months(spark: SparkSession, bronze: str) -> list[tuple[int, int]]:
     return sorted(months)
 
 
+LANDING_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType(), False),
+    T.StructField("month", T.IntegerType(), False),
+    T.StructField("rows", T.LongType(), False),
+    T.StructField("landing", T.StringType(), False),
+])
+
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType(), False),
     T.StructField("month", T.IntegerType(), False),
@@ -68,22 +99,23 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("kept", T.LongType(), False),
     T.StructField("removed", T.LongType(), False),
     T.StructField("written_at", T.TimestampNTZType(), False),
+    T.StructField("landing", T.StringType(), True),
 ])
 
-# Months cleaned at the same time; each writes only its own folders.
-PARALLEL_MONTHS = 4
+# Cores for each month cleaned at the same time; a month writes only its own folders.
+CORES_PER_MONTH = 2
 
 
 def progress(spark: SparkSession, silver: str) -> DataFrame:
-    """The progress log: one row per cleaned month (rows in, kept, removed, time)."""
+    """The progress log: one row per cleaned month (rows in, kept, removed, time, landing)."""
     path = f"{silver}/_progress"
     if not path_exists(spark, path):
         return spark.createDataFrame([], PROGRESS_SCHEMA)
-    return spark.read.option("basePath", path).parquet(path).select(*PROGRESS_SCHEMA.fieldNames())
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(path).select(*PROGRESS_SCHEMA.fieldNames())
 
 
 def clean_month(spark: SparkSession, bronze: str, silver: str, quarantine: str | None,
-                year: int, month: int) -> tuple:
+                year: int, month: int, landing: str | None = None) -> tuple:
     """Clean one landed month into its own silver (and quarantine) folder; log it."""
     month_rows = read_bronze(spark, bronze).filter(
         (F.col("year") == year) & (F.col("month") == month))
@@ -101,7 +133,7 @@ def clean_month(spark: SparkSession, bronze: str, silver: str, quarantine: str |
         rejects.write.mode("overwrite").parquet(f"{quarantine}/year={year}/month={month}")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = (year, month, int(stats["rows_in"]), int(stats["kept"]),
-           int(stats["rows_in"]) - int(stats["kept"]), now)
+           int(stats["rows_in"]) - int(stats["kept"]), now, landing)
     spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{silver}/_progress/period={year:04d}-{month:02d}")
     log.info("silver %04d-%02d: %d in, %d kept, %d removed", *row[:5])
@@ -110,22 +142,27 @@ def clean_month(spark: SparkSession, bronze: str, silver: str, quarantine: str |
 
 def clean_months(spark: SparkSession, bronze: str, silver: str, quarantine: str | None = None,
                  months: list[tuple[int, int]] | None = None, redo: bool = False,
-                 parallel: int = PARALLEL_MONTHS) -> DataFrame:
+                 parallel: int | None = None) -> DataFrame:
     """Clean bronze into silver one landed month at a time.
 
     Each month is read with a partition filter, cleaned against its own
     period, written over its own silver folder (and its rejects into the
     quarantine, by landed month), and then logged with rows in, kept and
-    removed. Months already logged are skipped unless ``redo``, so a restart
-    after a stop only does the months not yet written. Because a month
-    writes only its own folders, up to ``parallel`` months run at once.
+    removed. Months already logged for their latest landing are skipped unless
+    ``redo``: a restart after a stop does the months not yet written, and a month
+    that was landed anew is cleaned anew. Because a month writes only its own
+    folders, up to ``parallel`` months run at once, by default as many as the
+    session's cores allow.
     """
+    parallel = parallel or spark.sparkContext.defaultParallelism // CORES_PER_MONTH
     todo = months if months is not None else landed_months(spark, bronze)
-    done = {(r["year"], r["month"]) for r in progress(spark, silver).collect()}
-    pending = [(y, m) for y, m in todo if redo or (y, m) not in done]
+    landed = {(r["year"], r["month"]): r["landing"] for r in landings(spark, bronze).collect()}
+    done = {(r["year"], r["month"], r["landing"]) for r in progress(spark, silver).collect()}
+    pending = [(y, m) for y, m in todo if redo or (y, m, landed.get((y, m))) not in done]
     if pending:
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(pending)))) as pool:
-            for f in [pool.submit(clean_month, spark, bronze, silver, quarantine, y, m)
+            for f in [pool.submit(clean_month, spark, bronze, silver, quarantine, y, m,
+                                  landed.get((y, m)))
                       for y, m in pending]:
                 f.result()
     return read_silver(spark, silver)
@@ -139,7 +176,7 @@ def read_silver(spark: SparkSession, silver: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` in full and return it as read back."""
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

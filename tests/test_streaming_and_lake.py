@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import delivery as ops
+from strata.operators import delivery as ops, quality
 from strata.plans import lakehouse, taxi
 from strata.sources import lake
 from strata.sources.tables import read_table, trips
@@ -82,15 +83,59 @@ def test_silver_months_resume_after_a_stop(spark, sf001, tmp_path):
 
 def test_refresh_stops_at_failed_gate_and_resumes(spark, sf001, tmp_path):
     root = str(tmp_path / "lh")
-    first = {r["stage"]: r["status"] for r in lakehouse.refresh(spark, sf001, root).collect()}
+    first = {r["stage"]: r["status"] for r in lakehouse.refresh(spark, sf001, root, run_id="a").collect()}
     assert first == {"ingest_bronze": "done", "bronze_to_silver": "done", "silver_gate": "failed",
                      "silver_to_gold": "skipped", "gold_gate": "skipped"}
-    again = lakehouse.refresh(spark, sf001, root, silver_floor=10).collect()
+    report = spark.read.parquet(f"{root}/_gates/a/silver_gate")
+    assert report.filter("passed").count() > 0 and report.filter("not passed").count() > 0
+    again = lakehouse.refresh(spark, sf001, root, silver_floor=10, run_id="a").collect()
     # the gold gate then fails on vendor codes outside 1 and 2, which these tables hold
     assert [r["status"] for r in again] == ["done"] * 4 + ["failed"]
     assert again[3]["rows_out"] == taxi.silver(spark, sf001).count()
 
 
+def test_the_next_refresh_takes_in_new_data(spark, sf001, tmp_path):
+    root, raw = str(tmp_path / "lh"), trips(spark, sf001)
+    for name, rows in (("one", raw.filter("trip_id % 2 = 0")), ("two", raw)):
+        rows.write.parquet(str(tmp_path / name / "taxi_trips.parquet"))
+        spark.read.parquet(f"{sf001}/taxi_zones.parquet").write.parquet(str(tmp_path / name / "taxi_zones.parquet"))
+        stages = lakehouse.lakehouse_refresh(spark, str(tmp_path / name), root).collect()
+        assert stages[0]["rows_out"] == rows.count()
+
+
+def test_gate_reports_and_then_fails(spark, sf001, tmp_path):
+    path = str(tmp_path / "report")
+    with pytest.raises(quality.GateFailed):
+        quality.report_and_enforce(quality.silver_gate(taxi.silver(spark, sf001)), path)
+    assert spark.read.parquet(path).count() == quality.silver_gate(taxi.silver(spark, sf001)).count()
+
+
+def test_missing_months_are_landed_and_changed_ones_cleaned_again(spark, sf001, tmp_path):
+    root, raw = str(tmp_path / "lh"), trips(spark, sf001)
+    bronze, january = f"{root}/bronze/taxi_trips", raw.filter("source_file = 'trips_2024-01.parquet'")
+    lake.land(january.filter("trip_id % 2 = 0"), bronze)
+    lakehouse.bronze_to_silver(spark, sf001, root)
+    before = {r["month"]: r["written_at"] for r in lake.progress(spark, f"{root}/silver/taxi_trips").collect()}
+    assert len(before) == raw.select("source_file").distinct().count()
+    lake.land(january, bronze)
+    out = lakehouse.bronze_to_silver(spark, sf001, root)
+    after = {r["month"]: r["written_at"] for r in lake.progress(spark, f"{root}/silver/taxi_trips").collect()}
+    assert {m for m in after if after[m] != before[m]} == {1}
+    assert rows_of_spark(out) == rows_of_spark(taxi.silver(spark, sf001))
+
+
+def test_table_is_replaced_whole_under_any_session_setting(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 1), (2, 2)], "v int, month int")
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        lake.write_table(rows, str(tmp_path / "t"), ["month"])
+        assert lake.write_table(rows.filter("month = 1"), str(tmp_path / "t"), ["month"]).count() == 1
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_gold_tables_and_views(spark, sf001, tmp_path):
     inv = {r["table_name"]: (r["rows"], r["columns"]) for r in
            lakehouse.table_inventory(spark, sf001, root=str(tmp_path / "g")).collect()}
@@ -106,8 +151,8 @@ def test_gold_tables_and_views(spark, sf001, tmp_path):
 
 def test_save_as_table_round_trip(spark, sf001, tmp_path):
     out = lakehouse.save_as_table(spark, sf001, root=str(tmp_path / "c1"))
-    again = lakehouse.save_as_table(spark, sf001, root=str(tmp_path / "c2"))
     assert rows_of_spark(out) == rows_of_spark(taxi.silver(spark, sf001))
+    again = lakehouse.save_as_table(spark, sf001, root=str(tmp_path / "c1"))
     assert rows_of_spark(again) == rows_of_spark(out)
 
 
