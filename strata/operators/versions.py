@@ -1,8 +1,10 @@
 """Versioned tables on plain Parquet: one folder per version plus an audit table.
 
-A write never touches an existing version: version n lives in
-``root/version=n/`` with its own schema, and ``root/_audit`` is an ordinary
-Parquet table with one row per version (operation, rows, time). This gives
+A write never touches an existing version: each attempt writes a folder of its
+own under ``root/version=n/``, with its own schema, and ``root/_audit`` is an
+ordinary Parquet table with one row per version (operation, rows, time,
+folder). A version exists once its audit row does, so what a stopped write left
+behind is never read and does not stand in the way of the next attempt. This gives
 time travel, schema evolution per version and a queryable history; it does
 not give concurrent writers or atomic multi-table commits (one writer per
 table is assumed, which also lets a table object read its audit once and
@@ -25,30 +27,32 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("operation", T.StringType(), False),
     T.StructField("rows", T.LongType(), False),
     T.StructField("written_at", T.TimestampNTZType(), False),
+    T.StructField("folder", T.StringType(), True),
 ])
 
 
 class VersionError(LookupError):
-    """A version that was never written, or a write that would replace one."""
+    """A version that was never written."""
 
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: set[int] | None = None  # loaded from the audit once, then kept current
+        self._folders: dict[int, str] | None = None  # loaded from the audit once, then kept current
 
-    def _known(self) -> set[int]:
-        if self._versions is None:
-            self._versions = {int(r["version"]) for r in self.audit().select("version").collect()}
-        return self._versions
+    def _known(self) -> dict[int, str]:
+        if self._folders is None:
+            self._folders = {int(r["version"]): r["folder"] or f"version={r['version']}"
+                             for r in self.audit().select("version", "folder").collect()}
+        return self._folders
 
     @property
     def audit_path(self) -> str:
         return f"{self.root}/_audit"
 
     def version_path(self, n: int) -> str:
-        return f"{self.root}/version={n}"
+        return f"{self.root}/{self._known()[n]}"
 
     def audit(self) -> DataFrame:
         if not path_exists(self.spark, self.audit_path):
@@ -63,16 +67,16 @@ class VersionedTable:
         """Write ``df`` as the next version and record it; returns the version number."""
         last = self.latest()
         n = 0 if last is None else last + 1
-        path = self.version_path(n)
-        if path_exists(self.spark, path):
-            raise VersionError(f"version {n} already exists at {path}")
-        obs = Observation(f"version_{n}_{uuid.uuid4().hex}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        attempt = uuid.uuid4().hex
+        folder = f"version={n}/{attempt}"
+        obs = Observation(f"version_{n}_{attempt}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+            f"{self.root}/{folder}")
         rows = int(obs.get["rows"])
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(n, operation, rows, now)], AUDIT_SCHEMA)
+        entry = self.spark.createDataFrame([(n, operation, rows, now, folder)], AUDIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.audit_path)
-        self._known().add(n)
+        self._known()[n] = folder
         return n
 
     def read(self, n: int) -> DataFrame:

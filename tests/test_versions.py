@@ -21,8 +21,8 @@ SCHEMA = ("trip_id bigint, vendor_id int, fare_amount double, total_amount doubl
 def trips(spark):
     # made-up trips for the test
     return spark.createDataFrame([
-        (1, 1, 14.50, 17.00, None, 1), (2, 2, 8.00, 9.50, None, 2), (3, 1, 28.00, 32.00, None, 1),
-        (4, 1, 11.00, 13.00, None, 2), (5, 2, 20.00, 23.00, None, 1),
+        (21, 2, 6.40, 7.90, None, 2), (22, 1, 42.00, 51.50, None, 1),
+        (23, 1, 9.70, 12.20, None, 1), (24, 2, 17.30, 17.30, None, 2),
     ], SCHEMA)
 
 
@@ -31,20 +31,19 @@ def test_worked_example(spark, trips, tmp_path):
     table.write(trips, "WRITE")
     table.write(versioning.raise_vendor_fares(table.read(0)), "UPDATE")
     v1 = {r["trip_id"]: (r["fare_amount"], r["total_amount"]) for r in table.read(1).collect()}
-    assert v1 == {1: (15.95, 18.70), 2: (8.00, 9.50), 3: (30.80, 35.20), 4: (12.10, 14.30),
-                  5: (20.00, 23.00)}
+    assert v1 == {21: (6.40, 7.90), 22: (46.20, 56.65), 23: (10.67, 13.42), 24: (17.30, 17.30)}
     diff = {r["trip_id"]: r["fare_difference"] for r in
             versioning.snapshot_diff(table.read(0), table.read(1)).collect()}
-    assert diff == {1: decimal.Decimal("1.45"), 2: decimal.Decimal("0.00"),
-                    3: decimal.Decimal("2.80"), 4: decimal.Decimal("1.10"),
-                    5: decimal.Decimal("0.00")}
-    # two appends of the same two trips, then dedup: nine rows become seven
-    extra = spark.createDataFrame([(6, 2, 9.0, 10.0, None, 2), (7, 1, 5.0, 6.0, None, 1)], SCHEMA)
+    assert diff == {21: decimal.Decimal("0.00"), 22: decimal.Decimal("4.20"),
+                    23: decimal.Decimal("0.97"), 24: decimal.Decimal("0.00")}
+    # two appends of the same three trips, then dedup: ten rows become seven
+    extra = spark.createDataFrame([(31, 1, 3.2, 4.2, None, 1), (32, 2, 55.5, 60.0, None, 1),
+                                   (33, 2, 12.6, 12.6, None, 2)], SCHEMA)
     extra = versioning.with_payment_method(extra)
     table.write(table.read(1).unionByName(extra, allowMissingColumns=True), "APPEND")
     table.write(table.read(2).unionByName(extra), "APPEND")
-    assert table.read(3).count() == 9
-    assert table.read(3).filter(F.col("payment_method").isNull()).count() == 5
+    assert table.read(3).count() == 10
+    assert table.read(3).filter(F.col("payment_method").isNull()).count() == 4
     table.write(versioning.one_row_per_key(table.read(3)), "OVERWRITE")
     assert table.read(4).count() == 7
     assert table.read(0).columns == trips.columns  # earlier versions keep their schema
@@ -55,10 +54,10 @@ def test_worked_example(spark, trips, tmp_path):
 def test_history_counts(spark, trips, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     table.write(trips, "WRITE")
-    table.write(versioning.raise_vendor_fares(table.read(0)).filter("trip_id != 5"), "UPDATE")
+    table.write(versioning.raise_vendor_fares(table.read(0)).filter("trip_id != 24"), "UPDATE")
     h = {r["version"]: r for r in table.history("trip_id").collect()}
-    assert (h[0]["inserted"], h[0]["updated"], h[0]["deleted"]) == (5, 0, 0)
-    assert (h[1]["inserted"], h[1]["updated"], h[1]["deleted"]) == (0, 3, 1)
+    assert (h[0]["inserted"], h[0]["updated"], h[0]["deleted"]) == (4, 0, 0)
+    assert (h[1]["inserted"], h[1]["updated"], h[1]["deleted"]) == (0, 2, 1)
     assert h[1]["written_at"] >= h[0]["written_at"]
 
 
@@ -69,7 +68,7 @@ def test_change_counts_ignore_row_order_and_repeats(spark, trips):
 
 
 def test_snapshot_diff_refuses_two_rows_for_one_key(spark, trips):
-    twice = trips.unionByName(trips.filter("trip_id = 1").withColumn("fare_amount", F.lit(1.0)))
+    twice = trips.unionByName(trips.filter("trip_id = 22").withColumn("fare_amount", F.lit(1.0)))
     with pytest.raises(versioning.DuplicateKeyError):
         versioning.snapshot_diff(trips, twice).collect()
 
