@@ -54,9 +54,8 @@ def mean_half_up(cents: Column, n: Column, precision: int = 18) -> Column:
 
     Integer arithmetic only: q = (2|c| + n) div 2n, signed like c.
     """
-    c = cents.cast("decimal(38,0)")
-    nn = n.cast("decimal(38,0)")
-    q = F.floor((F.abs(c) * 2 + nn) / (nn * 2))
+    c, nn = cents.cast("bigint"), n.cast("bigint")
+    q = F.call_function("div", F.abs(c) * 2 + nn, nn * 2)
     signed = F.when(c < 0, -q).otherwise(q)
     return F.when(n > 0, (signed.cast("decimal(38,0)") / 100).cast(f"decimal({precision},2)"))
 

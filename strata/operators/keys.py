@@ -3,13 +3,13 @@
 ``ROW_NUMBER() OVER (ORDER BY id)`` with no PARTITION BY pulls every row into
 one task. Both operators here number rows in parallel instead:
 
-* ``consecutive_ids``: any order. Count rows per input partition, turn the
-  (few) counts into offsets, add the row's index within its partition.
-* ``ranked_keys``: ordered by columns. Cut the key range into buckets at
-  sampled boundaries, count rows per bucket, and number rows within each
-  bucket with a window partitioned by bucket, plus the bucket's offset.
+* ``consecutive_ids``: in the order of the input's partitions. Rows are counted
+  per partition, and each row gets the count of all partitions before its own
+  plus its place within it.
+* ``ranked_keys``: ordered by columns. Rows are first dealt out and sorted by
+  ranges of those columns, written once, and then numbered in that order.
 
-Only per-partition or per-bucket counts reach the driver, never rows.
+Only one count per partition is brought together, never rows.
 """
 
 from __future__ import annotations
@@ -17,22 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
-
-# Rows per bucket that ranked_keys aims for, and its bucket limits.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 256
-
+from strata.session import shared_dir
 
-def _offset_map(counts: list[tuple[int, int]]) -> tuple[Column, int]:
-    """Literal map bucket -> rows in earlier buckets, and the total."""
-    pairs, running = [], 0
-    for bucket, n in sorted(counts):
-        pairs += [F.lit(bucket), F.lit(running)]
-        running += n
-    if not pairs:
-        return F.create_map().cast("map<bigint,bigint>"), 0
-    return F.create_map(*pairs), running
+_PART_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
 def consecutive_ids(df: DataFrame, name: str, start: int = 1) -> DataFrame:
@@ -42,45 +29,24 @@ def consecutive_ids(df: DataFrame, name: str, start: int = 1) -> DataFrame:
     a deterministic scan; the count pass and the numbering pass see the same
     partitions, as with ``zipWithIndex``.
     """
-    mid = F.monotonically_increasing_id()
-    tagged = df.withColumn("_mid", mid)
-    part = F.shiftright(F.col("_mid"), _PART_BITS)
-    counts = tagged.groupBy(part.alias("p")).count().collect()
-    offsets, _ = _offset_map([(int(r["p"]), int(r["count"])) for r in counts])
-    idx = F.col("_mid").bitwiseAND((1 << _PART_BITS) - 1)
-    return tagged.withColumn(
-        name, (offsets[part] + idx + F.lit(start)).cast("bigint")
-    ).drop("_mid")
+    tagged = df.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright("_mid", _PART_BITS))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_mid").bitwiseAND((1 << _PART_BITS) - 1)
+    # one small row per partition, so this side is always fit to broadcast
+    return tagged.join(F.broadcast(offsets), "_part").withColumn(
+        name, (F.col("_before") + place + F.lit(start)).cast("bigint")).drop("_mid", "_part", "_before")
 
 
 def ranked_keys(df: DataFrame, order_cols: str | list[str], name: str,
                 base: Column | int = 0) -> DataFrame:
-    """Add ``name`` = base + rank by ``order_cols`` (1, 2, ...); ties numbered arbitrarily.
-
-    Bucket boundaries are rows of a small sample, sorted and fixed as
-    literals, so the counting pass and the numbering pass agree on every
-    row's bucket. Buckets compare whole sort keys as structs, so any number
-    of order columns of any orderable type works.
-    """
+    """Add ``name`` = base + rank by ``order_cols`` (1, 2, ...); ties numbered arbitrarily."""
     cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    key = F.struct(*[F.col(c) for c in cols])
-    n = df.count()
-    buckets = max(1, min(MAX_BUCKETS, n // ROWS_PER_BUCKET + 1))
-    bucket = F.lit(0)
-    if buckets > 1:
-        fraction = min(1.0, 100.0 * buckets / n)
-        sample = [tuple(r) for r in df.select(*cols).sample(fraction=fraction, seed=7)
-                  .dropna().orderBy(*cols).collect()]
-        step = max(1, len(sample) // buckets)
-        bounds = sorted(set(sample[i] for i in range(step, len(sample), step)))
-        for i, b in enumerate(bounds):
-            lit_key = F.struct(*[F.lit(v).alias(c) for v, c in zip(b, cols)])
-            bucket = F.when(key >= lit_key, F.lit(i + 1)).otherwise(bucket)
-    tagged = df.withColumn("_bucket", bucket.cast("bigint"))
-    counts = tagged.groupBy("_bucket").count().collect()
-    offsets, _ = _offset_map([(int(r["_bucket"]), int(r["count"])) for r in counts])
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols))
+    shared_dir(df.sparkSession)
+    # written once: ranges are sampled, so a second pass could cut them elsewhere
+    ordered = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint()
     base_col = base if isinstance(base, Column) else F.lit(base)
-    return tagged.withColumn(
-        name, (base_col + offsets[F.col("_bucket")] + rank).cast("bigint")
-    ).drop("_bucket")
+    return consecutive_ids(ordered, "_rank").withColumn(
+        name, (base_col + F.col("_rank")).cast("bigint")).drop("_rank")

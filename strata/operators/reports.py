@@ -128,11 +128,11 @@ def monthly_revenue_trend(fact: DataFrame) -> DataFrame:
         F.col("revenue").alias("prev_revenue"),
     )
     j = g.join(prev, g["vendor_name"].eqNullSafe(prev["_pv"]) & (g["_m"] == prev["_pm"]), "left")
-    cents_now = (F.col("revenue") * 100).cast("decimal(38,0)")
-    cents_prev = (F.col("prev_revenue") * 100).cast("decimal(38,0)")
+    cents_now = (F.col("revenue") * 100).cast("bigint")
+    cents_prev = (F.col("prev_revenue") * 100).cast("bigint")
     # 100 * (now - prev) / prev to one place, half away from zero, in integers of 0.1 %.
     num = (cents_now - cents_prev) * 1000
-    q = F.floor((F.abs(num) * 2 + F.abs(cents_prev)) / (F.abs(cents_prev) * 2))
+    q = F.call_function("div", F.abs(num) * 2 + F.abs(cents_prev), F.abs(cents_prev) * 2)
     signed = F.when((num < 0) != (cents_prev < 0), -q).otherwise(q)
     change = F.when(F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
                     signed.cast("double") / 10.0)

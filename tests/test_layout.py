@@ -15,22 +15,34 @@ from strata.plans import taxi
 from tests.compare import rows_of_spark
 
 
-def test_ranked_keys_are_consecutive_across_many_buckets(spark, monkeypatch):
-    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 500)
+def test_ranked_keys_are_consecutive_across_partitions(spark):
     df = spark.range(0, 20_000).select((F.col("id") * 7 % 20_011).alias("customer_id"))
     out = keys.ranked_keys(df, "customer_id", "k", 100).collect()
     by_id = sorted(out, key=lambda r: r["customer_id"])
     assert [r["k"] for r in by_id] == list(range(101, 101 + len(by_id)))
 
 
-def test_ranked_keys_on_two_columns(spark, monkeypatch):
-    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 300)
+def test_ranked_keys_on_two_columns(spark):
     df = spark.range(0, 3_000).select((F.col("id") % 7).alias("a"), (F.col("id") % 101).alias("b"))
     out = sorted(keys.ranked_keys(df, ["a", "b"], "k").collect(), key=lambda r: (r["a"], r["b"]))
     assert [r["k"] for r in out] == list(range(1, 3_001))
     assert all((x["a"], x["b"]) <= (y["a"], y["b"]) for x, y in zip(out, out[1:]))
 
 
+def test_consecutive_ids_over_thousands_of_partitions(spark):
+    numbered = keys.consecutive_ids(spark.range(0, 9000, 1, 3000), "n")
+    assert numbered.agg({"n": "max"}).first()[0] == numbered.select("n").distinct().count() == 9000
+
+
+def test_mean_just_below_half_a_cent_rounds_down(spark):
+    from pyspark.sql import functions as F
+
+    from strata.functions.money import mean_half_up
+    row = spark.range(1).select(mean_half_up(F.lit(2_000_000), F.lit(4_000_001)).alias("low"),
+                                mean_half_up(F.lit(-1), F.lit(2)).alias("tie")).first()
+    assert (str(row.low), str(row.tie)) == ("0.00", "-0.01")
+
+
 def test_consecutive_ids_have_no_gaps(spark):
     df = spark.range(0, 5_000, numPartitions=7)
     ids = sorted(r["n"] for r in keys.consecutive_ids(df, "n").collect())
