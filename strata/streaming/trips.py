@@ -27,15 +27,19 @@ ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
+# Input that one micro-batch takes, about.
+BATCH_BYTES = 64 << 30
+
+
 def read_file_stream(spark: SparkSession, folder: str, pattern: str, schema,
-                     files_per_batch: int = 1) -> DataFrame:
+                     bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Parquet files of ``folder`` whose names match ``pattern``, as a stream."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
             .option("pathGlobFilter", pattern).parquet(folder))
 
 
 def read_trip_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
-    """Landed trip files (declared schema) as a stream, one file per micro-batch."""
+    """Landed trip files (declared schema) as a stream."""
     return read_file_stream(spark, folder, pattern, TRIPS_SCHEMA)
 
 
