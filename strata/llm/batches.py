@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import shared_dir
 
 # Characters of text worked on at once in a task; bounds the arrays made from them.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 300_000
 # No more keys than this can be "hot", whatever the data (see join_by_hot_key).
 MOST_HOT_KEYS = 100_000
 LEAST_HOT_ROWS = 1_000
@@ -23,16 +24,21 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def chunks(texts: list[str], most: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
-    """Row ranges of ``texts`` of about ``most`` characters each; a longer text has its own."""
+def chunks(column: pa.Array, most: int = CHUNK_CHARS) -> Iterator[tuple[int, int, list[str]]]:
+    """Row ranges of a text column of about ``most`` bytes each, with their texts; null is empty.
+
+    A longer text has a range of its own. Only one range at a time is turned into Python strings.
+    """
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
+    texts = lambda a, b: [t or "" for t in column.slice(a, b - a).to_pylist()]
     begin, held = 0, 0
-    for i, text in enumerate(texts):
-        if held and held + len(text) > most:
-            yield begin, i
+    for i, size in enumerate(sizes):
+        if held and held + size > most:
+            yield begin, i, texts(begin, i)
             begin, held = i, 0
-        held += len(text)
-    if begin < len(texts):
-        yield begin, len(texts)
+        held += size
+    if begin < len(sizes):
+        yield begin, len(sizes), texts(begin, len(sizes))
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,9 +60,8 @@ def with_text_columns(docs: DataFrame, keep: list[str], text: str, fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
-            for a, b in chunks(texts):
-                made = compute(texts[a:b])
+            for a, b, texts in chunks(batch.column(len(keep))):
+                made = compute(texts)
                 columns = [batch.column(i).slice(a, b - a) for i in range(len(keep))]
                 yield pa.RecordBatch.from_arrays(
                     columns + [pa.array(v) if not isinstance(v, pa.Array) else v for v in made.values()],
@@ -71,9 +76,8 @@ def filter_by_text(docs: DataFrame, text: str, keep: Callable[[list[str]], np.nd
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(place).to_pylist()]
-            for a, b in chunks(texts):
-                yield batch.slice(a, b - a).filter(pa.array(np.asarray(keep(texts[a:b]), bool)))
+            for a, b, texts in chunks(batch.column(place)):
+                yield batch.slice(a, b - a).filter(pa.array(np.asarray(keep(texts), bool)))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -19,7 +19,7 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 MAX_ID = 65_535
 
 _SLOTS = 1024           # remembered contexts of each order and block

@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ from strata.llm.batches import chunks, read_documents
 from strata.session import run_dir
 
 END_ID = 0
-SEGMENT_IDS = 4_000_000
-CACHED_PIECES = 400_000
+SEGMENT_IDS = 1_000_000
+CACHED_PIECES = 200_000
+ENCODED_TOGETHER = 5_000
 
 SEGMENT_SCHEMA = ("part int, segment int, doc_ids array<long>, doc_lengths array<long>, data binary,"
                   " block_sizes array<int>, block_sums array<long>")
@@ -54,8 +56,11 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        coded = []
+        for at in range(0, len(texts), ENCODED_TOGETHER):
+            found = self.tokenizer.encode_batch_fast(texts[at:at + ENCODED_TOGETHER], add_special_tokens=False)
+            coded += [np.array(e.ids, "<u4").tobytes() for e in found]
+        return coded
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
@@ -68,6 +73,12 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
+@cache
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs, so that what one has learned serves the next."""
+    return PieceEncoder(tokenizer_file)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Writes the token ids of all ``docs`` to ``path``, in ascending order of ``doc_id``.
 
@@ -77,7 +88,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = PieceEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = piece_encoder(tokenizer_file), TaskContext.get().partitionId()
         ids: list[int] = []
         tokens: list[bytes] = []
         held = segment = 0
@@ -92,10 +103,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
             names = batch.column(0).to_pylist()
-            for a, b in chunks(texts):
-                for name, coded in zip(names[a:b], encoder.encode(texts[a:b])):
+            for a, b, texts in chunks(batch.column(1)):
+                for name, coded in zip(names[a:b], encoder.encode(texts)):
                     ids.append(name)
                     tokens.append(coded + end)
                     held += len(coded) // 4 + 1
