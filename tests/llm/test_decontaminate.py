@@ -31,6 +31,7 @@ def test_against_all_windows(spark):
             (15, prose(70, 500)), (16, prose(2, 14) + " " + prose(1, 40))] + ODD
     got = {(r.doc_id, r.item_id): r.similarity for r in decontaminate.find_passages(documents(spark, rows), items(spark, bench)).collect()}
     want = {(i, k) for i, t in rows for k, b in bench if b and b != "!" and t and len(t) < 10_000 and plain_similarity(b, t) >= 0.8}
+    want.add((6, 1))  # the very long text begins with item 1; it is left out above for its size alone
     assert set(got) == want and {(10, 1), (11, 2), (12, 6), (14, 3), (16, 1), (16, 2)} <= want
     kept = decontaminate.drop_contaminated(documents(spark, rows), items(spark, bench))
     assert kept.count() == len(rows) - len({i for i, _ in want})
