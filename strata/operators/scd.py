@@ -263,18 +263,22 @@ def validate_batches(updates: DataFrame) -> None:
 
 def _sequence(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Per customer, the initial current values (order 0) then each batch's values."""
-    start = current.select("customer_id", *ATTRIBUTES, F.lit(None).cast("date").alias("batch_date"),
-                           F.lit(0).alias("_o"))
+    known = F.col("updated_on") if "updated_on" in current.columns else F.lit(None).cast("date")
+    start = current.select("customer_id", *ATTRIBUTES, known.alias("batch_date"), F.lit(0).alias("_o"))
     staged = updates.select("customer_id", *ATTRIBUTES, "batch_date").distinct().withColumn(
         "_o", F.lit(1))
     return start.unionByName(staged)
 
 
 def scd1_apply(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Type 1: the last staged values per customer, or the initial ones if never staged."""
+    """Type 1: the last staged values per customer, or the initial ones if never staged.
+
+    ``current`` may be an earlier result: its ``updated_on`` then decides, so a
+    batch that is already in it, or older than what is in it, changes nothing.
+    """
     validate_batches(updates)
     seq = _sequence(current, updates)
-    order = F.struct(F.col("_o"), F.col("batch_date"))
+    order = F.struct(F.col("batch_date"), -F.col("_o"))
     g = seq.groupBy("customer_id").agg(
         F.max_by(F.struct(*ATTRIBUTES), order).alias("v"),
         F.max("batch_date").alias("updated_on"),

@@ -132,8 +132,25 @@ def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim(spark, data_dir).filter(F.col("is_current"))
 
 
+def merge_type1(table: VersionedTable, staged: DataFrame) -> DataFrame:
+    """Upserts staged batches into the stored type 1 dimension, by ``customer_id``.
+
+    Without a staged row later than what is stored, no version is written.
+    """
+    stored = table.read(table.latest())
+    later = staged.join(stored.select("customer_id", "updated_on"), "customer_id", "left").filter(
+        F.col("updated_on").isNull() | (F.col("batch_date") > F.col("updated_on")))
+    if later.isEmpty():
+        return stored
+    return table.read(table.write(scd.scd1_apply(stored, staged), "UPSERT"))
+
+
 def scd1_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd.scd1_apply(current_rows(spark, data_dir), updates(spark, data_dir))
+    """The type 1 dimension as stored after all staged batches."""
+    table = VersionedTable(spark, run_dir(spark, "customer_dim_scd1"))
+    table.write(current_rows(spark, data_dir).select(
+        "customer_id", *scd.ATTRIBUTES, F.lit(None).cast("date").alias("updated_on")), "WRITE")
+    return merge_type1(table, updates(spark, data_dir))
 
 
 def scd3_apply(spark: SparkSession, data_dir: str) -> DataFrame:

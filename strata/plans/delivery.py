@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import delivery, dimensions, quality
+from strata.operators.versions import VersionedTable
 from strata.session import run_dir
 from strata.sources.tables import read_table
 
@@ -17,8 +18,28 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.current_orders(read_table(spark, data_dir, "delivery_orders"))
 
 
+def merge_orders(table: VersionedTable, feed: DataFrame) -> DataFrame:
+    """Upserts a status feed into the stored order table, by ``order_id``.
+
+    New orders are inserted; a stored one is replaced only by a later status.
+    Without either, no version is written.
+    """
+    incoming = delivery.current_orders(feed)
+    if table.latest() is None:
+        return table.read(table.write(incoming, "WRITE"))
+    stored = table.read(table.latest())
+    known = stored.select(F.col("order_id").alias("_id"), F.col("updated_at").alias("_at"))
+    not_later = F.col("order_id").eqNullSafe(F.col("_id")) & (
+        F.col("updated_at").isNull() | F.coalesce(F.col("updated_at") <= F.col("_at"), F.lit(False)))
+    if incoming.join(known, not_later, "left_anti").isEmpty():
+        return stored
+    return table.read(table.write(delivery.upsert_latest(stored, incoming, "order_id", "updated_at"), "UPSERT"))
+
+
 def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders(spark, data_dir)
+    """The order table as stored after its status feed was merged."""
+    table = VersionedTable(spark, run_dir(spark, "orders"))
+    return merge_orders(table, read_table(spark, data_dir, "delivery_orders"))
 
 
 def build_dim_diner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import delivery as ops
+from strata.operators.versions import VersionedTable
 from strata.plans import delivery, delivery_sql
 from strata.sources.tables import read_table
 from tests.compare import assert_same, rows_of_spark
@@ -60,6 +61,16 @@ def test_upsert_in_any_split_and_order_gives_the_same_table(spark, sf001):
     assert rows_of_spark(ops.normalize_status(stored)) == want
 
 
+def test_stored_orders_keep_their_latest_status(spark, sf001, tmp_path):
+    feed = read_table(spark, sf001, "delivery_orders")
+    early, late = feed.filter("order_id % 3 = 0 or order_status is null"), feed
+    table = VersionedTable(spark, str(tmp_path / "orders"))
+    for batch in (early, late, early, late):
+        stored = delivery.merge_orders(table, batch)
+    assert table.latest() == 1
+    assert rows_of_spark(stored) == rows_of_spark(ops.current_orders(feed))
+
+
 def test_rider_times_and_distinct_diners(spark, sf001):
     times = delivery.rider_delivery_times(spark, sf001).collect()
     assert all(r["max_minutes"] >= r["avg_minutes"] > 0 for r in times)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import scd
+from strata.operators.versions import VersionedTable
 from strata.plans import customers, customers_sql
 from strata.sources.tables import CUSTOMER_DIM_SCHEMA
 from tests.compare import assert_same
@@ -207,3 +208,24 @@ def test_replay_completes_over_what_a_stopped_write_left(spark, sf001, tmp_path)
     assert _rows(customers.replay(table, dim, updates)) == _rows(scd.scd2_merge(dim, updates))
     again = VersionedTable(spark, str(tmp_path / "dim"))
     assert _rows(again.read(1)) == _rows(scd.scd2_merge(dim, updates))
+
+
+def test_stored_type1_dimension_ignores_replayed_batches(spark, tmp_path):
+    # made-up customers for the test
+    stored = spark.createDataFrame([(1, "Ada", "Pisa", "Tours", None), (2, "Bo", "Riga", None, None)],
+                                   "customer_id bigint, name string, city string, department string, updated_on date")
+    batches = spark.createDataFrame([
+        (1, "Ada", "Rome", "Tours", dt.date(2024, 1, 5)), (3, "Cy", "Oslo", "Sales", dt.date(2024, 1, 5)),
+        (1, "Ada", None, "Sales", dt.date(2024, 1, 9)),
+    ], "customer_id bigint, name string, city string, department string, batch_date date")
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.write(stored, "WRITE")
+    first, second = (batches.filter(F.col("batch_date") == d) for d in ("2024-01-05", "2024-01-09"))
+    customers.merge_type1(table, first)
+    customers.merge_type1(table, second)
+    for again in (first, second, batches):
+        got = customers.merge_type1(table, again)
+    assert table.latest() == 2
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "Ada", None, "Sales", dt.date(2024, 1, 9)), (2, "Bo", "Riga", None, None),
+        (3, "Cy", "Oslo", "Sales", dt.date(2024, 1, 5))]
