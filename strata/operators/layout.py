@@ -7,6 +7,7 @@ rewrite leaves the table as it was.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 
 from strata.sources.files import list_files
 
+log = logging.getLogger("strata.layout")
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -23,7 +26,8 @@ def compact(spark: SparkSession, source: str, target: str,
     """Rewrite the Parquet files under ``source`` into fewer files under ``target``.
 
     The file count is sized from the bytes on disk; rows are spread evenly
-    by a round-robin repartition. Returns (rows read back, files before, files after).
+    by a round-robin repartition. Files that are large enough already are left
+    where they are. Returns (rows read back, files before, files after).
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("compaction must write to a new location")
@@ -31,9 +35,11 @@ def compact(spark: SparkSession, source: str, target: str,
     total = sum(f.size for f in before)
     n = max(1, math.ceil(total / target_file_bytes))
     if n >= len(before):
-        n = max(1, len(before) // 2)
+        log.info("%s: %d files are large enough, nothing to compact", source, len(before))
+        return spark.read.parquet(source), len(before), len(before)
     spark.read.parquet(source).repartition(n).write.mode("errorifexists").parquet(target)
     after = list_files(spark, target)
+    log.info("%s: %d files compacted into %d", source, len(before), len(after))
     return spark.read.parquet(target), len(before), len(after)
 
 

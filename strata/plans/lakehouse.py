@@ -20,8 +20,9 @@ from strata.plans.versioning import build_versions
 from strata.plans.taxi import silver as silver_rows
 from strata.sources import lake, warehouse
 from strata.sources import files
+from strata.sources.files import list_files
 from strata.sources.files import table_detail as describe_tables
-from strata.sources.tables import TRIPS_SCHEMA, read_table, trips, zones
+from strata.sources.tables import TRIPS_SCHEMA, read_table, table_path, trips, zones
 from strata.session import path_exists, run_dir
 
 log = logging.getLogger("strata.lakehouse")
@@ -126,12 +127,15 @@ def load_dimensions(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def register_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Create or replace vw_* views over the gold tables; count rows through each view."""
-    _, _, gold = _silver_and_gold(spark, data_dir, root)
+    """Create or replace vw_* views over the gold tables; count rows through each view.
+
+    The views are kept in the catalog, so with a shared metastore other sessions see them too.
+    """
+    root, _, gold = _silver_and_gold(spark, data_dir, root)
     names = []
-    for name, df in gold.items():
+    for name in gold:
         view = "vw_fact_taxi_trips" if name.startswith("fact_") else f"vw_{name}"
-        df.createOrReplaceTempView(view)
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{root}/gold/{name}`")
         names.append(view)
     return quality.union_all([
         spark.sql(f"SELECT '{v}' AS view_name, count(*) AS rows FROM {v}") for v in names])
@@ -235,9 +239,14 @@ def lakehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def zorder_cluster(spark: SparkSession, data_dir: str, root: str | None = None,
-                   files: int = 8) -> DataFrame:
-    """Customer dimension rewritten into ``files`` files clustered on (is_current, city)."""
+                   least_files: int = 8) -> DataFrame:
+    """Customer dimension rewritten into files clustered on (is_current, city).
+
+    There are as many files as its size calls for, ``least_files`` or more.
+    """
     root = _root(spark, root, "zorder")
+    size = sum(f.size for f in list_files(spark, table_path(data_dir, "customer_dim")))
+    files = max(least_files, -(-size // layout.TARGET_FILE_BYTES))
     cols = ["is_current", "city"]
     layout.zorder_write(read_table(spark, data_dir, "customer_dim"), cols,
                         f"{root}/customer_dim", files)

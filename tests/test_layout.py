@@ -58,6 +58,9 @@ def test_compaction_keeps_every_row(spark, sf001, tmp_path):
     assert rows_of_spark(out) == rows_of_spark(silver)
     with pytest.raises(ValueError):
         layout.compact(spark, src, src)
+    again, before, after = layout.compact(spark, src, str(tmp_path / "same"), target_file_bytes=1)
+    assert before == after == 12 and not (tmp_path / "same").exists()
+    assert rows_of_spark(again) == rows_of_spark(silver)
 
 
 def test_zorder_narrows_files(spark, sf01, tmp_path):
