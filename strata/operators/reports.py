@@ -116,18 +116,15 @@ def trips_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def monthly_revenue_trend(fact: DataFrame) -> DataFrame:
     """Revenue per vendor and month against the vendor's previous calendar month.
 
-    The previous month is found by an equi-join on (vendor, month index - 1)
-    over the aggregated rows, so a vendor with a silent month gets NULL rather
-    than the last month it was seen.
+    The vendor's row before counts only if its month is the one before, so a
+    vendor with a silent month gets NULL rather than the last month it was seen.
     """
     g = fact.groupBy("pickup_year", "pickup_month", "vendor_name").agg(
         F.count(F.lit(1)).alias("trips"), exact_sum("fare_amount", 15).alias("revenue")
     ).withColumn("_m", F.col("pickup_year") * 12 + F.col("pickup_month") - 1)
-    prev = g.select(
-        F.col("vendor_name").alias("_pv"), (F.col("_m") + 1).alias("_pm"),
-        F.col("revenue").alias("prev_revenue"),
-    )
-    j = g.join(prev, g["vendor_name"].eqNullSafe(prev["_pv"]) & (g["_m"] == prev["_pm"]), "left")
+    by_month = Window.partitionBy("vendor_name").orderBy("_m")
+    j = g.withColumn("prev_revenue", F.when(F.lag("_m").over(by_month) == F.col("_m") - 1,
+                                            F.lag("revenue").over(by_month)))
     cents_now = (F.col("revenue") * 100).cast("bigint")
     cents_prev = (F.col("prev_revenue") * 100).cast("bigint")
     # 100 * (now - prev) / prev to one place, half away from zero, in integers of 0.1 %.

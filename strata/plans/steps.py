@@ -192,8 +192,19 @@ def offset_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows appended by position: the first batch's new versions after the closed dimension."""
-    return customers.scd2_apply(spark, data_dir)
+    """The first batch's new versions, inserted by position into a table of the closed dimension.
+
+    The selected columns go by other names; only their order decides where they land.
+    """
+    merged, before = customers.scd2_apply(spark, data_dir), customers.dim(spark, data_dir)
+    opened = merged.join(before, "surrogate_key", "left_anti").select(*merged.columns)
+    table = "customer_dim_inserted"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    merged.join(before, "surrogate_key", "left_semi").write.format("parquet").option(
+        "path", run_dir(spark, table)).saveAsTable(table)
+    spark.sql(f"INSERT INTO {table} SELECT * FROM {{opened}}",
+              opened=opened.toDF(*[f"new_{c}" for c in opened.columns]))
+    return spark.table(table)
 
 
 # --- scalar function families ---------------------------------------------
@@ -230,8 +241,10 @@ def scalar_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
 def scalar_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padding, concatenation, trimming and parsing on each clean trip and zone."""
     s = taxi.silver(spark, data_dir)
+    line = F.format_string('"%d","%d"', "pickup_location_id", "dropoff_location_id")
     return s.select(
         "trip_id",
+        F.btrim(F.split(line, ",")[1], F.lit('"')).try_cast("int").alias("parsed_dropoff"),
         F.format_string("%02d:%02d", F.hour("pickup_datetime"), F.minute("pickup_datetime")).alias(
             "hh_mm"),
         F.concat(F.lit("Q"), F.quarter("pickup_datetime").cast("string")).alias("quarter"),

@@ -56,3 +56,4 @@ def test_scalar_families(spark, sf001):
     str_rows = steps.scalar_string(spark, sf001).collect()
     assert all(len(r["zone_code"]) == 3 and r["quarter"] in ("Q1", "Q2", "Q3", "Q4")
                for r in str_rows)
+    assert all(r["route"].endswith(f" -> {r['parsed_dropoff']}") for r in str_rows)
