@@ -82,9 +82,13 @@ def _solver(group_cols: list[str], p: int, ridge: float):
 
 
 def fit_grouped_ols(df: DataFrame, group_cols: list[str], features: list[str], label: str,
-                    min_rows: int = 30, ridge: float = 1e-6,
+                    prior_rows: float = 5.0, ridge: float = 1e-6,
                     median_offset: bool = False) -> LinearModel:
-    """One linear model per group (fallback: the model over all rows).
+    """One linear model per group (for unseen groups: the model over all rows).
+
+    Each group is fitted as if it also had ``prior_rows`` average rows of the
+    whole table, so small groups lean on the model over all rows and large
+    ones follow their own rows.
 
     One pass over ``df`` computes every group's statistics, which are
     checkpointed (one row per group); the all-rows model is their sum, so it
@@ -106,18 +110,21 @@ def fit_grouped_ols(df: DataFrame, group_cols: list[str], features: list[str], l
         [df.schema[g] for g in group_cols]
         + [T.StructField(f"_b{i}", T.DoubleType(), False) for i in range(p)])
     if group_cols:
-        coefficients = stats.filter(F.col("_n") >= min_rows).mapInPandas(
-            _solver(group_cols, p, ridge), schema)
+        share = prior_rows / (overall["_n"] or 1)
+        leaning = stats.select(*group_cols, *[
+            (F.col(c) + F.lit(share * (overall[c] or 0.0))).alias(c) for c in sums])
+        coefficients = leaning.mapInPandas(_solver(group_cols, p, ridge), schema)
     else:
         coefficients = df.sparkSession.createDataFrame([], schema)
     model = LinearModel(list(group_cols), list(features), coefficients, fallback)
     if median_offset:
-        model = _shift_by_median_residual(model, df, label)
+        model = _shift_by_median_residual(model, df, label, prior_rows)
     return LinearModel(model.group_cols, model.features, model.coefficients.checkpoint(),
                        model.fallback)
 
 
-def _shift_by_median_residual(model: LinearModel, df: DataFrame, label: str) -> LinearModel:
+def _shift_by_median_residual(model: LinearModel, df: DataFrame, label: str,
+                              prior_rows: float) -> LinearModel:
     res = predict(model, df.dropna(subset=[*model.features, label]), "_pred").withColumn(
         "_res", F.col(label).cast("double") - F.col("_pred"))
     med = F.percentile_approx("_res", 0.5, 10_000).alias("_m")
@@ -126,10 +133,12 @@ def _shift_by_median_residual(model: LinearModel, df: DataFrame, label: str) ->
         return LinearModel([], model.features, model.coefficients,
                            [model.fallback[0] + overall] + model.fallback[1:])
     # per group and overall in one aggregation (grouping id 0 = a group, all bits set = total)
-    both = res.rollup(*model.group_cols).agg(med, F.grouping_id().alias("_gid")).checkpoint()
+    both = res.rollup(*model.group_cols).agg(
+        med, F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")).checkpoint()
     full = (1 << len(model.group_cols)) - 1
     overall = both.filter(F.col("_gid") == full).collect()[0]["_m"] or 0.0
-    per_group = both.filter(F.col("_gid") == 0).drop("_gid")
+    leaning = (F.col("_m") * F.col("_n") + overall * prior_rows) / (F.col("_n") + prior_rows)
+    per_group = both.filter(F.col("_gid") == 0).select(*model.group_cols, leaning.alias("_m"))
     coef = model.coefficients.join(per_group, model.group_cols, "left").withColumn(
         "_b0", F.col("_b0") + F.coalesce(F.col("_m"), F.lit(0.0))).drop("_m")
     return LinearModel(model.group_cols, model.features, coef,

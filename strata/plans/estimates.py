@@ -29,11 +29,11 @@ def _split(df: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
 
 
 @contextmanager
-def _clean_trips_kept(spark: SparkSession, data_dir: str):
-    """Clean trips persisted while a model makes its passes over them (statistics,
+def _clean_trips_kept(spark: SparkSession, data_dir: str, *columns: str):
+    """The named columns of clean trips, with id and pickup time, persisted while a model makes its passes over them (statistics,
     residuals, scoring); the predictions are checkpointed before the cache is released."""
     shared_dir(spark)
-    trips_df = silver(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    trips_df = silver(spark, data_dir).select("trip_id", "pickup_datetime", *columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield trips_df
     finally:
@@ -71,23 +71,27 @@ def _trip_features(df: DataFrame) -> DataFrame:
 
 def fare_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare from distance and duration, one fit per rate code."""
-    with _clean_trips_kept(spark, data_dir) as trips_df:
-        train, scored = _split(_trip_features(trips_df), "pickup_datetime")
+    with _clean_trips_kept(spark, data_dir, "rate_code_id", "trip_distance", "trip_duration_mins",
+                           "fare_amount") as trips_df:
+        train, scored = _split(trips_df, "pickup_datetime")
         m = models.fit_grouped_ols(train, ["rate_code_id"], ["trip_distance", "trip_duration_mins"],
                                    "fare_amount", median_offset=True)
         return models.predict(m, scored, "predicted_fare").select(
             "trip_id", "predicted_fare").checkpoint()
 
 
-def zone_pace(train: DataFrame, zone_col: str, min_trips: int = 20) -> tuple[DataFrame, float]:
-    """Learned minutes per mile of each zone (zones with enough training trips) and overall."""
+def zone_pace(train: DataFrame, zone_col: str, prior_miles: float = 20.0) -> tuple[DataFrame, float]:
+    """Learned minutes per mile of each zone and overall.
+
+    Each zone counts ``prior_miles`` at the overall pace beside its own trips.
+    """
     shared_dir(train.sparkSession)
     # one row per zone, computed once: the overall pace and the broadcast check both read it
     per_zone = train.groupBy(zone_col).agg(
-        (F.sum("trip_duration_mins") / F.sum("trip_distance")).alias("_pace"),
-        F.count(F.lit(1)).alias("_n")).checkpoint()
-    overall = per_zone.agg((F.sum(F.col("_pace") * F.col("_n")) / F.sum("_n"))).collect()[0][0]
-    return per_zone.filter(F.col("_n") >= min_trips).select(zone_col, "_pace"), float(overall or 0)
+        F.sum("trip_duration_mins").alias("_minutes"), F.sum("trip_distance").alias("_miles")).checkpoint()
+    overall = float(per_zone.agg(F.sum("_minutes") / F.sum("_miles")).collect()[0][0] or 0)
+    pace = (F.col("_minutes") + overall * prior_miles) / (F.col("_miles") + prior_miles)
+    return per_zone.select(zone_col, pace.alias("_pace")), overall
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +101,8 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes per mile (a feature learned from training trips, one row per
     zone) carries where the trip starts.
     """
-    with _clean_trips_kept(spark, data_dir) as trips_df:
+    with _clean_trips_kept(spark, data_dir, "pickup_location_id", "trip_distance",
+                           "trip_duration_mins") as trips_df:
         train, scored = _split(_trip_features(trips_df), "pickup_datetime")
         pace, overall = zone_pace(train, "pickup_location_id")
         pace = checked_broadcast(pace)
@@ -115,7 +120,8 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip on card-paid trips from the fare and tolls, one fit per vendor."""
-    with _clean_trips_kept(spark, data_dir) as trips_df:
+    with _clean_trips_kept(spark, data_dir, "payment_type", "vendor_id", "fare_amount", "tolls_amount",
+                           "tip_amount") as trips_df:
         train, scored = _split(trips_df.filter(F.col("payment_type") == 1), "pickup_datetime")
         m = models.fit_grouped_ols(train, ["vendor_id"], ["fare_amount", "tolls_amount"],
                                    "tip_amount", median_offset=True)
