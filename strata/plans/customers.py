@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import scd
-from strata.operators.quality import union_all
+from strata.operators.quality import report_and_enforce, union_all
 from strata.operators.versions import VersionedTable
 from strata.session import path_exists, run_dir
 from strata.sources.tables import read_table
@@ -119,15 +119,26 @@ def scd2_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd.as_of(replayed(spark, data_dir), AS_OF_DAY)
 
 
-def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    checks = scd.integrity_checks(replayed(spark, data_dir))
+def integrity_report(dimension: DataFrame) -> DataFrame:
     return union_all([
         v.select(F.lit(name).alias("check"), F.col("v").alias("observed"),
                  (F.col("v") == 0).alias("passed"))
-        for name, v in checks
+        for name, v in scd.integrity_checks(dimension)
     ])
 
 
+def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity_report(replayed(spark, data_dir))
+
+
+def replay_and_check(table: VersionedTable, initial: DataFrame, staged_updates: DataFrame,
+                     report: str) -> DataFrame:
+    """``replay``, then the integrity report written to ``report``; GateFailed if a check fails."""
+    dimension = replay(table, initial, staged_updates)
+    report_and_enforce(integrity_report(dimension), report, "type 2 dimension")
+    return dimension
+
+
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dim(spark, data_dir).filter(F.col("is_current"))
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import scd
+from strata.operators.quality import GateFailed
 from strata.operators.versions import VersionedTable
 from strata.plans import customers, customers_sql
 from strata.sources.tables import CUSTOMER_DIM_SCHEMA
@@ -110,7 +111,6 @@ def test_after_batch_reads_intermediate_state(spark, sf001):
 
 
 def test_replay_is_resumable_and_idempotent(spark, sf001, tmp_path):
-    from strata.operators.versions import VersionedTable
     dim = customers.dim(spark, sf001)
     updates = customers.updates(spark, sf001)
     table = VersionedTable(spark, str(tmp_path / "dim"))
@@ -200,7 +200,6 @@ def test_as_of_lookup(spark, sf001):
 
 
 def test_replay_completes_over_what_a_stopped_write_left(spark, sf001, tmp_path):
-    from strata.operators.versions import VersionedTable
     dim, updates = customers.dim(spark, sf001), customers.updates(spark, sf001)
     table = VersionedTable(spark, str(tmp_path / "dim"))
     table.write(dim, "WRITE")
@@ -229,3 +228,15 @@ def test_stored_type1_dimension_ignores_replayed_batches(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == [
         (1, "Ada", None, "Sales", dt.date(2024, 1, 9)), (2, "Bo", "Riga", None, None),
         (3, "Cy", "Oslo", "Sales", dt.date(2024, 1, 5))]
+
+
+def test_unsound_dimension_fails_the_job_after_its_report(spark, example, tmp_path):
+    dim, staged = example
+    staged = staged.withColumn("batch_date", F.lit(T).cast("date"))
+    sound = customers.replay_and_check(VersionedTable(spark, str(tmp_path / "a")), dim, staged, str(tmp_path / "ra"))
+    assert sound.count() == 7
+    twice = dim.unionByName(dim.filter("surrogate_key = 13"))
+    with pytest.raises(GateFailed):
+        customers.replay_and_check(VersionedTable(spark, str(tmp_path / "b")), twice, staged, str(tmp_path / "rb"))
+    report = {r["check"]: r["passed"] for r in spark.read.parquet(str(tmp_path / "rb")).collect()}
+    assert len(report) == 5 and not report["duplicate_keys"] and report["open_end"]
