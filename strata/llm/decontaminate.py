@@ -6,7 +6,11 @@ word shingle with the item, so that both line up; a window that shares none
 can't be similar. Each window's SimHash is looked up in a multi-index: the
 fingerprint is split into bytes, and within ``RADIUS`` bits some byte differs in
 at most ``RADIUS // 8`` bits, so looking up all such bytes misses nothing. What
-is found is then compared by its weighted shingles.
+is found is then compared by its shingles.
+
+Items are looked up and compared twice: with all shingles alike, which finds near
+copies whatever else the benchmark holds, and with shingles of many items counting
+less, which finds an item by its own words where common phrases around them differ.
 """
 
 from __future__ import annotations
@@ -85,6 +89,26 @@ def simhash(hashes: np.ndarray, weights: np.ndarray) -> np.uint64:
     return np.packbits(weights @ bits * 2 > weights.sum(), bitorder="little").view(np.uint64)[0]
 
 
+class PrintIndex:
+    """Fingerprints by each of their bytes."""
+
+    def __init__(self, prints: np.ndarray):
+        self.prints = prints
+        values = np.arange(256, dtype=np.uint8)
+        close = np.bitwise_count(values[:, None] ^ values[None, :]) <= RADIUS // 8
+        own = prints.view(np.uint8).reshape(-1, 8)
+        order = [np.argsort(own[:, b], kind="stable") for b in range(8)]
+        bounds = [np.searchsorted(own[order[b], b], np.arange(257)) for b in range(8)]
+        self.near = [[[order[b][bounds[b][v]:bounds[b][v + 1]] for v in np.flatnonzero(close[value])]
+                      for value in range(256)] for b in range(8)] if len(prints) else []
+
+    def candidates(self, fingerprint: np.uint64) -> np.ndarray:
+        """Places of all fingerprints within ``RADIUS`` bits."""
+        parts = np.array([fingerprint]).view(np.uint8)
+        found = np.unique(np.concatenate([x for b in range(8) for x in self.near[b][parts[b]]]))
+        return found[np.bitwise_count(self.prints[found] ^ fingerprint) <= RADIUS]
+
+
 class Benchmark:
     """Benchmark items with the indexes that documents are held against."""
 
@@ -104,22 +128,15 @@ class Benchmark:
         self.flat, self.item, self.place = flat[order], item[order], place[order]
         # a shingle of many items tells little about one
         self.distinct, inverse = np.unique(flat, return_inverse=True)
-        pairs = np.unique(np.stack([inverse, item]), axis=1) if known else np.zeros((2, 0), np.int64)
+        # and items alike count once
+        texts: dict[bytes, int] = {}
+        alike = np.array([texts.setdefault(s.tobytes(), len(texts)) for s in self.shingles], np.int64)
+        pairs = np.unique(np.stack([inverse, alike[item]]), axis=1) if known else np.zeros((2, 0), np.int64)
         self.weight = 1 / np.maximum(1, np.bincount(pairs[0], minlength=len(self.distinct)))
         self.seen = np.zeros(1 << 20, bool)
         self.seen[flat >> np.uint64(44)] = True
-        self.prints = np.array([simhash(s, self.weigh(s)) for s in self.shingles], np.uint64)
-        self._index()
-
-    def _index(self) -> None:
-        """For each byte of a fingerprint and each value, the items whose byte is close to it."""
-        values = np.arange(256, dtype=np.uint8)
-        close = np.bitwise_count(values[:, None] ^ values[None, :]) <= RADIUS // 8
-        own = self.prints.view(np.uint8).reshape(-1, 8)
-        order = [np.argsort(own[:, b], kind="stable") for b in range(8)]
-        bounds = [np.searchsorted(own[order[b], b], np.arange(257)) for b in range(8)]
-        self.near = [[[order[b][bounds[b][v]:bounds[b][v + 1]] for v in np.flatnonzero(close[value])]
-                      for value in range(256)] for b in range(8)] if len(self.prints) else []
+        self.plain = PrintIndex(np.array([simhash(s, np.ones(len(s))) for s in self.shingles], np.uint64))
+        self.weighted = PrintIndex(np.array([simhash(s, self.weigh(s)) for s in self.shingles], np.uint64))
 
     def weigh(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.distinct):
@@ -127,20 +144,22 @@ class Benchmark:
         at = np.minimum(np.searchsorted(self.distinct, hashes), len(self.distinct) - 1)
         return np.where(self.distinct[at] == hashes, self.weight[at], 1.0)
 
-    def candidates(self, fingerprint: np.uint64) -> np.ndarray:
-        """All items whose fingerprints are within ``RADIUS`` bits."""
-        parts = np.array([fingerprint]).view(np.uint8)
-        found = np.unique(np.concatenate([x for b in range(8) for x in self.near[b][parts[b]]]))
-        return found[np.bitwise_count(self.prints[found] ^ fingerprint) <= RADIUS]
+    def candidates(self, window: np.ndarray) -> np.ndarray:
+        """Items whose fingerprint, plain or weighted, is close to that of a window's shingles."""
+        return np.union1d(self.plain.candidates(simhash(window, np.ones(len(window)))),
+                          self.weighted.candidates(simhash(window, self.weigh(window))))
 
     def similarity(self, item: int, hashes: np.ndarray) -> float:
-        """Weighted Jaccard similarity of an item's shingles and a window's, repeats included."""
+        """Jaccard similarity of an item's shingles and a window's, repeats included: plain or weighted, the greater."""
         both, inverse = np.unique(np.concatenate([self.shingles[item], hashes]), return_inverse=True)
         n = len(self.shingles[item])
         a = np.bincount(inverse[:n], minlength=len(both))
         b = np.bincount(inverse[n:], minlength=len(both))
+        shared, all_of_them = np.minimum(a, b), np.maximum(a, b)
+        if not shared.any():
+            return 0.0
         weight = self.weigh(both)
-        return float(weight @ np.minimum(a, b) / (weight @ np.maximum(a, b)))
+        return float(max(shared.sum() / all_of_them.sum(), weight @ shared / (weight @ all_of_them)))
 
     def passages(self, texts: list[str]) -> list[dict[int, float]]:
         """For each text, the benchmark items that it holds with their greatest similarity."""
@@ -163,7 +182,7 @@ class Benchmark:
                     np.stack([owner, start, self.sizes[item]], axis=1)[fits], axis=0).tolist():
                 end = min(begin + size, int(begins[text + 1])) - width + 1
                 window = hashes[begin:end]
-                for k in self.candidates(simhash(window, self.weigh(window))).tolist():
+                for k in self.candidates(window).tolist():
                     if self.widths[k] == width and (alike := self.similarity(k, window)) >= SIMILARITY:
                         name = self.ids[k]
                         found[text][name] = max(alike, found[text].get(name, 0.0))
@@ -186,9 +205,9 @@ def _by_text(row: Row) -> tuple[str, int]:
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``similarity`` of every benchmark item that a document holds.
 
-    A document holds an item if a window of the item's length has a weighted
-    similarity of ``SIMILARITY`` or more over shingles of five words (of all
-    words, for shorter items). Documents without one give no row; null or empty
+    A document holds an item if a window of the item's length has a similarity of
+    ``SIMILARITY`` or more over shingles of five words (of all words, for shorter
+    items), counted plainly or with shingles of many items weighing less. Documents without one give no row; null or empty
     texts and items hold nothing. Other columns are not read.
     """
     found = None

@@ -38,10 +38,23 @@ def test_against_all_windows(spark):
     assert decontaminate.find_passages(documents(spark, rows), items(spark, bench[:0])).count() == 0
 
 
+def test_near_copies_of_repeated_and_templated_items(spark):
+    template = prose(90, 40)
+    bench = [(1, prose(6, 60)), (2, prose(6, 60))] + [(10 + i, template + " " + prose(100 + i, 20)) for i in range(12)]
+    changed = lambda text, at: " ".join("other" if i == at else w for i, w in enumerate(text.split()))
+    rows = [(1, changed(prose(6, 60), 30)), (2, changed(bench[5][1], 20)), (3, prose(95, 20) + " " + changed(bench[6][1], 50))]
+    found = decontaminate.find_passages(documents(spark, rows), items(spark, bench)).collect()
+    got = {(r.doc_id, r.item_id) for r in found}
+    assert got == {(i, k) for i, t in rows for k, b in bench if plain_similarity(b, t) >= 0.8}
+    assert {(1, 1), (1, 2), (2, 13), (3, 14)} <= got
+    assert decontaminate.drop_contaminated(documents(spark, rows), items(spark, bench)).count() == 0
+
+
 def test_index_finds_all_prints_within_the_radius():
     held = decontaminate.Benchmark([(i, prose(i, 30)) for i in range(400)])
-    for flips in range(0, 400, 7):
-        target = held.prints[flips]
-        for value in (target, target ^ 0xFFFFF, target ^ (0x1111111111111111 << 1)):
-            near = [k for k, p in enumerate(held.prints) if int(p ^ value).bit_count() <= decontaminate.RADIUS]
-            assert held.candidates(value).tolist() == near
+    for index in (held.plain, held.weighted):
+        for flips in range(0, 400, 7):
+            target = index.prints[flips]
+            for value in (target, target ^ 0xFFFFF, target ^ (0x1111111111111111 << 1)):
+                near = [k for k, p in enumerate(index.prints) if int(p ^ value).bit_count() <= decontaminate.RADIUS]
+                assert index.candidates(value).tolist() == near
