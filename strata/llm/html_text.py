@@ -27,7 +27,6 @@ TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
-NAME_PART = re.compile(r"[a-z]+")
 
 # Elements whose content is code, data or controls, read up to their end tag.
 RAW = {"script", "style", "template", "noscript", "textarea", "title", "iframe", "svg", "select",
@@ -40,13 +39,18 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog",
                    "alert", "menu", "menubar"}
-# Words of class and id values that mark page furniture.
-FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner",
+# Class names and ids that mark page furniture. Only whole names count: "has-sidebar" tells of the page, not the element.
+FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner",
                    "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
                    "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation",
                    "newsletter", "notice", "pagination", "popup", "promo", "related", "respond",
                    "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
-                   "widget"}
+                   "widget",
+                   "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "adsbygoogle", "comment-list",
+                   "comments-area", "cookie-banner", "cookie-consent", "cookie-notice", "footer-widgets",
+                   "main-menu", "main-nav", "main-navigation", "nav-links", "nav-menu", "newsletter-signup",
+                   "post-navigation", "related-articles", "related-posts", "share-buttons", "sidebar-widget",
+                   "site-footer", "site-navigation", "social-links", "social-share", "widget-area"}
 # An end tag that may be left out: the element ends where one of these begins.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -61,7 +65,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), next(filter(None, values), "").lower()
-        if name in {"class", "id"} and FURNITURE_WORDS.intersection(NAME_PART.findall(value)):
+        if name in {"class", "id"} and not FURNITURE_NAMES.isdisjoint(value.split()):
             return True
         if name == "role" and value in FURNITURE_ROLES or name == "hidden":
             return True
@@ -72,38 +76,48 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """(text, characters outside links, whether in an article) of each block outside page furniture.
+def page_lines(html: str) -> list[tuple[str, int, int]]:
+    """(text, characters outside links, number of the article or 0) of each block outside page furniture.
 
     Page furniture leaves an empty line, so that text on its two sides stays apart.
+    What holds a main element, or the article with the most text, is no furniture,
+    whatever its names say. Articles inside another one have that one's number.
     """
-    lines: list[tuple[str, int, bool]] = []
+    # with the articles and the furniture around each, outermost first
+    lines: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
     words: list[str] = []
     plain = 0  # characters outside links
     stack: list[tuple[str, bool]] = []
-    furniture = articles = links = 0
+    furniture: list[int] = []   # numbers of the open elements that look like furniture
+    articles: list[int] = []    # numbers of the open articles and main elements
+    around: list[tuple[int, ...]] = [()]   # furniture around each article, by its number
+    kept: set[int] = set()      # what looks like furniture but holds the text
+    seen = links = 0
 
     def end_line() -> None:
         nonlocal plain
         text = " ".join(unescape("".join(words)).split())
         if text:
-            lines.append((text, plain, articles > 0))
+            lines.append((text, plain, tuple(articles), tuple(furniture)))
         words.clear()
         plain = 0
 
     def pop_to(depth: int) -> None:
-        nonlocal furniture, articles, links
+        nonlocal links
         while len(stack) > depth:
             tag, bad = stack.pop()
-            furniture -= bad
-            articles -= tag in {"article", "main"}
+            if bad:
+                end_line()
+                furniture.pop()
+            if tag in {"article", "main"}:
+                articles.pop()
             links -= tag == "a"
 
     at = 0
     while at < len(html):
         match = TAG.search(html, at)
         text = html[at:match.start() if match else len(html)]
-        if text and not furniture:
+        if text:
             words.append(text)
             if not links:
                 plain += len(text.strip())
@@ -121,7 +135,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             continue
         if tag not in INLINE:
             end_line()
-        elif tag == "br" and not furniture:
+        elif tag == "br":
             words.append(" ")
         if closing:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
@@ -143,16 +157,37 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             open_furniture = {name for name, bad in stack if bad}
             if open_furniture <= {"nav", "header", "form", "head"}:
                 pop_to(0)
-        bad = _is_furniture(tag, attributes, articles > 0)
-        if bad and not furniture:
+        bad = _is_furniture(tag, attributes, bool(articles))
+        if bad:
             end_line()
-            lines.append(("", 0, articles > 0))
+            seen += 1
+            furniture.append(seen)
+            lines.append(("", 0, tuple(articles), tuple(furniture)))
         stack.append((tag, bad))
-        furniture += bad
-        articles += tag in {"article", "main"}
+        if tag in {"article", "main"}:
+            articles.append(len(around))
+            around.append(tuple(furniture))
+            if tag == "main":
+                kept.update(furniture)
         links += tag == "a"
     end_line()
-    return lines
+    sizes = [0] * len(around)
+    for _, size, inside, hidden in lines:
+        for article in inside:
+            if len(hidden) == len(around[article]):   # no furniture within the article
+                sizes[article] += size
+    kept.update(around[sizes.index(max(sizes))])
+    found: list[tuple[str, int, int]] = []
+    gap = 0
+    for text, size, inside, hidden in lines:
+        furniture_here = next((i for i in hidden if i not in kept), 0)
+        article = inside[0] if inside else 0
+        if furniture_here and furniture_here != gap:
+            found.append(("", 0, article))
+            gap = furniture_here
+        elif text and not furniture_here:
+            found.append((text, size, article))
+    return found
 
 
 def main_text(html: str) -> str:

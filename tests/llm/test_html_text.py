@@ -29,6 +29,15 @@ def test_unclosed_menu_before_the_article():
     assert main_text("<nav><a>m</a><article><p>Text.</p></article>") == "Text."
 
 
+@pytest.mark.parametrize("html", [
+    '<div class="content-sidebar-wrap"><main><p>Text.</p></main></div>',
+    '<body class="has-sidebar"><div class="has-sidebar"><article class="post category-social"><p>Text.</p></article></div>',
+    '<div class="widget"><main><div class="widget"><article class="social"><p>Text.</p></article></div></main></div>',
+    '<aside><p>Elsewhere</p></aside><div id="comments"><article><p>Text.</p><div class="share">Share</div></article></div>'])
+def test_names_around_the_article_do_not_hide_it(html):
+    assert main_text(html) == "Text."
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None, "t"), (2, None, PAGE, "t"), (2, None, PAGE, "t"), (3, "u", "", "t")],
                                   "page_id long, url string, html string, text string")
