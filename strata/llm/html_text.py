@@ -3,8 +3,9 @@
 Markup is stripped into lines, one per block element. Each line weighs as many
 characters as it has outside links; lines of menus, footers, forms and other
 page furniture weigh nothing. The sum of weights over a sliding window of lines
-surges where the article begins and dives where it ends, and the text between
-those points is kept.
+surges where the text begins and dives where it ends, and what lies between
+those points is kept. Text in article and main elements is kept in any case;
+beside it, other text has to surge and to be long enough against the articles.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm.batches import with_text_columns
 
-# Lines in a window, and the weight that a window has to reach for text to begin
-# on a page that does not mark its article.
+# Lines in a window, and the weight that a window has to reach for text outside articles to begin.
 WINDOW = 3
 SURGE = 80
+# How many times the weight of other text that of an article counts.
+ARTICLE_WEIGHT = 2
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
@@ -190,27 +192,41 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def main_text(html: str) -> str:
-    """The article of a page: its blocks joined by newlines, or an empty string."""
-    lines = page_lines(html)
-    marked = any(inside and text for text, _, inside in lines)
-    if marked:
-        lines = [(text, size if inside else 0, inside) for text, size, inside in lines if inside]
-    weights = np.array([size for _, size, _ in lines], np.int64)
-    if not weights.any():
-        return ""
+def _stretch(weights: np.ndarray, surge: int) -> slice:
+    """The lines from the first surge of the window sums to where the last has died down."""
     sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW - 1:]
-    surges = np.flatnonzero(sums >= (1 if marked else min(SURGE, int(sums.max()))))
+    surges = np.flatnonzero(sums >= surge)
+    if not len(surges):
+        return slice(0, 0)
     # text begins with the first line that has weight in a surging window, also when windows
-    # before it were rising towards the surge, and ends where the last surge has died down
+    # before it were rising towards the surge
     begin, end = int(surges[0]), int(surges[-1]) + WINDOW
     while begin > 0 and weights[begin - 1] > 0:
         begin -= 1
-    while begin < len(lines) and weights[begin] == 0:
+    while begin < len(weights) and weights[begin] == 0:
         begin += 1
-    while end < len(lines) and weights[end] > 0:
+    while end < len(weights) and weights[end] > 0:
         end += 1
-    return "\n".join(text for text, _, _ in lines[begin:end] if text)
+    return slice(begin, end)
+
+
+def main_text(html: str) -> str:
+    """The main text of a page: its blocks joined by newlines, or an empty string."""
+    lines = page_lines(html)
+    weights = np.array([size for _, size, _ in lines], np.int64)
+    if not weights.any():
+        return ""
+    article = np.array([number for _, _, number in lines], np.int64)
+    inside, outside = np.flatnonzero(article), np.flatnonzero(article == 0)
+    longest = int(np.bincount(article[inside], weights[inside]).max(initial=0))
+    kept = inside[_stretch(weights[inside], 1)] if longest else inside[:0]
+    if weights[outside].any():
+        # a page without articles may have less text than a surge takes
+        peak = int(np.convolve(weights[outside], np.ones(WINDOW, np.int64)).max())
+        other = outside[_stretch(weights[outside], SURGE if longest else min(SURGE, peak))]
+        if weights[other].sum() * ARTICLE_WEIGHT >= longest:
+            kept = np.union1d(kept, other)
+    return "\n".join(lines[i][0] for i in kept.tolist() if lines[i][0])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -38,6 +38,19 @@ def test_names_around_the_article_do_not_hide_it(html):
     assert main_text(html) == "Text."
 
 
+def test_text_beside_teasers_is_found():
+    body = [f"Sentence number {i} of the text is here to be read." for i in range(6)]
+    teasers = "".join(f"<article><h2><a href=x>Other {i}</a></h2><p>Teaser {i}.</p></article>" for i in range(3))
+    found = main_text(f"<div>{''.join(f'<p>{b}</p>' for b in body[:4])}{teasers}<p>{body[4]}</p><p>{body[5]}</p></div>")
+    assert [line for line in found.split("\n") if line in body] == body
+
+
+def test_little_text_beside_a_long_article_is_left_out():
+    article = "Sentence of the text that is here to be read. " * 20
+    note = "<div><p>This site keeps a few things in your browser, and here it tells you so at some length.</p></div>"
+    assert main_text(f"{note}<article><p>{article}</p></article>{note}") == article.strip()
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None, "t"), (2, None, PAGE, "t"), (2, None, PAGE, "t"), (3, "u", "", "t")],
                                   "page_id long, url string, html string, text string")
