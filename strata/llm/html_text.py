@@ -219,7 +219,9 @@ def main_text(html: str) -> str:
     article = np.array([number for _, _, number in lines], np.int64)
     inside, outside = np.flatnonzero(article), np.flatnonzero(article == 0)
     longest = int(np.bincount(article[inside], weights[inside]).max(initial=0))
-    kept = inside[_stretch(weights[inside], 1)] if longest else inside[:0]
+    # text outside links tells which articles count; those are kept whole, with their linked titles
+    numbers = article[inside[weights[inside] > 0]]
+    kept = inside[(article[inside] >= numbers[0]) & (article[inside] <= numbers[-1])] if longest else inside[:0]
     if weights[outside].any():
         # a page without articles may have less text than a surge takes
         peak = int(np.convolve(weights[outside], np.ones(WINDOW, np.int64)).max())

@@ -51,6 +51,13 @@ def test_little_text_beside_a_long_article_is_left_out():
     assert main_text(f"{note}<article><p>{article}</p></article>{note}") == article.strip()
 
 
+def test_linked_blocks_of_the_article_are_kept():
+    links = "".join(f"<p><a href=x>Link {i}</a></p>" for i in range(5))
+    html = f"<div><a href=x>Home</a></div><article><h1><a href=x>Title</a></h1>{links}<p>Text.</p>{links}</article>"
+    listed = [f"Link {i}" for i in range(5)]
+    assert main_text(html).split("\n") == ["Title", *listed, "Text.", *listed]
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None, "t"), (2, None, PAGE, "t"), (2, None, PAGE, "t"), (3, "u", "", "t")],
                                   "page_id long, url string, html string, text string")
