@@ -1,14 +1,16 @@
 """A lexicon trie that accepts misspellings, compiled to a table.
 
 Terms are words, which end with ``END``, or stems, which any letters may
-follow. A Levenshtein automaton per term accepts the words within a few edits
-of it. Walking all of them along the shared trie at once, and giving each set of
+follow. A Levenshtein automaton per word accepts what is within a few edits of
+it, two letters that changed places being one edit. Stems are matched as they
+are; their misspellings are found by the whole words given as their forms. Walking all of them along the shared trie at once, and giving each set of
 places reached a number, yields one deterministic table: next state by state
 and letter. Many words then walk through it side by side as numpy arrays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
@@ -17,6 +19,8 @@ END = "$"
 NO_TERM = -1
 # Letters of a word for each edit that is forgiven.
 LETTERS_PER_EDIT = 5
+# A node of the trie, with the letter still to come if it changed places with the one after it.
+Place = int | tuple[int, str]
 DIGITS_AS_LETTERS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 
 
@@ -39,12 +43,14 @@ def word_letters(points: np.ndarray) -> np.ndarray:
 class LexiconAutomaton:
     """Finds for a word the term it spells, and whether it is misspelled."""
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, terms: list[str], forms: Sequence[tuple[str, int]] = ()):
+        """``forms`` are whole words with the places of the terms that they stand for."""
         self.terms = terms
         children: list[dict[str, int]] = [{}]
         edits = [0]           # most edits that a term below this node forgives
         final: dict[int, int] = {}
-        for number, term in enumerate(terms):
+        spelled = [(term, number) for number, term in enumerate(terms)] + [(word + END, number) for word, number in forms]
+        for term, number in spelled:
             node, letters = 0, term.removesuffix(END)
             allowed = len(letters) // LETTERS_PER_EDIT if term.endswith(END) else 0
             edits[0] = max(edits[0], allowed)
@@ -57,7 +63,7 @@ class LexiconAutomaton:
                 edits[node] = max(edits[node], allowed)
             final[node] = number
         self.children, self.edits, self.final = children, edits, final
-        letters = sorted({c for term in terms for c in term.removesuffix(END)})
+        letters = sorted({c for term, _ in spelled for c in term.removesuffix(END)})
         self.classes = np.full(0x3000, 1, np.int32)  # 1: letters of no term
         self.classes[0] = 0
         for i, c in enumerate(letters):
@@ -65,9 +71,9 @@ class LexiconAutomaton:
                 self.classes[ord(c)] = i + 2
         self._compile(letters)
 
-    def _close(self, places: dict[int, int]) -> frozenset[tuple[int, int]]:
+    def _close(self, places: dict[Place, int]) -> frozenset[tuple[Place, int]]:
         """Adds the places reached by leaving out letters of a term; keeps the fewest edits of each."""
-        waiting = list(places.items())
+        waiting = [(place, used) for place, used in places.items() if isinstance(place, int)]
         while waiting:
             node, used = waiting.pop()
             if places[node] < used:
@@ -78,18 +84,25 @@ class LexiconAutomaton:
                     waiting.append((child, used + 1))
         return frozenset(places.items())
 
-    def _next(self, state: frozenset[tuple[int, int]], letter: str) -> frozenset[tuple[int, int]]:
-        places: dict[int, int] = {}
+    def _next(self, state: frozenset[tuple[Place, int]], letter: str) -> frozenset[tuple[Place, int]]:
+        places: dict[Place, int] = {}
 
-        def reach(node: int, used: int) -> None:
-            if used <= self.edits[node] and places.get(node, 99) > used:
-                places[node] = used
+        def reach(node: int, used: int, missing: str = "") -> None:
+            place = (node, missing) if missing else node
+            if used <= self.edits[node] and places.get(place, 99) > used:
+                places[place] = used
 
-        for node, used in state:
-            for c, child in self.children[node].items():
+        for place, used in state:
+            if not isinstance(place, int):
+                if place[1] == letter:
+                    reach(place[0], used)
+                continue
+            for c, child in self.children[place].items():
                 if c != END:
                     reach(child, used + (c != letter))
-            reach(node, used + 1)
+                    if c != letter and letter in self.children[child]:
+                        reach(self.children[child][letter], used + 1, c)
+            reach(place, used + 1)
         return self._close(places)
 
     def _compile(self, letters: list[str]) -> None:
@@ -97,10 +110,11 @@ class LexiconAutomaton:
         states, number = [start], {start: 1}   # 0: no term any more
         rows, ends, misspelled, stems = [], [], [], []
         for state in states:
-            best = min(((used, self.final[child]) for node, used in state
+            reached = [(place, used) for place, used in state if isinstance(place, int)]
+            best = min(((used, self.final[child]) for node, used in reached
                         for c, child in self.children[node].items() if c == END and used <= self.edits[child]),
                        default=(0, NO_TERM))
-            stem = [self.final[node] for node, used in state if used == 0 and node in self.final]
+            stem = [self.final[node] for node, used in reached if used == 0 and node in self.final]
             ends.append(best[1])
             misspelled.append(best[0] > 0)
             stems.append(stem[0] if stem else NO_TERM)

@@ -27,6 +27,8 @@ from strata.llm.lexicon import END, LexiconAutomaton, word_letters
 TRAINING_TEXTS = 4_000
 SHORTEST_STEM, LONGEST_STEM = 4, 12
 MOST_TERMS = 500
+# Toxic texts that have to hold a term, or a form of a stem, at least.
+LEAST_TEXTS = 3
 # Chance, over all candidates, of taking in a term that says nothing.
 FALSE_TERM_CHANCE = 0.01
 # Share of documents with a term that have to be toxic.
@@ -95,7 +97,7 @@ def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
     """
     base = len(toxic) / max(1, len(toxic) + len(clean))
     split = lambda text: [w + END for w in re.findall(r"[^\W\d_]+", text.lower())]
-    least = max(3, len(toxic) // 200)
+    least = max(LEAST_TEXTS, len(toxic) // 200)
     documents = [set(split(t)) for t in toxic]
     alive = None
     support: dict[str, int] = {}
@@ -144,10 +146,20 @@ def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
     return varied[:MOST_TERMS]
 
 
+def stem_forms(terms: list[str], toxic: list[str]) -> list[tuple[str, int]]:
+    """Whole words that begin with a stem in at least ``LEAST_TEXTS`` toxic texts, with the stem's place in ``terms``."""
+    stems = {term: number for number, term in enumerate(terms) if not term.endswith(END)}
+    counts: Counter[str] = Counter()
+    for text in toxic if stems else ():
+        counts.update(set(re.findall(r"[^\W\d_]+", text.lower())))
+    return [(word, stems[word[:k]]) for word, n in sorted(counts.items()) if n >= LEAST_TEXTS
+            for k in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1) + 1) if word[:k] in stems]
+
+
 def train(toxic: list[str], clean: list[str]) -> ToxicityModel:
     """A model of labelled texts."""
     terms = learn_terms(toxic, clean)
-    model = ToxicityModel(LexiconAutomaton(terms), np.ones(len(terms)), np.ones(3), 0.0)
+    model = ToxicityModel(LexiconAutomaton(terms, stem_forms(terms, toxic)), np.ones(len(terms)), np.ones(3), 0.0)
     by_term, by_kind, none = np.zeros((len(terms), 2)), np.zeros((3, 2)), np.zeros(2)
     for label, texts in ((1, toxic), (0, clean)):
         for at in range(0, len(texts), 200):

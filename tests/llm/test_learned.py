@@ -56,6 +56,25 @@ def test_abuse_misspelling_and_quotation(abuse):
     assert plain > 0.9 and 0.5 <= wrong < plain and quoted < 0.5 and clean < 0.1 and empty < 0.1
 
 
+def test_misspelled_forms_of_a_stem():
+    """Made-up texts with a mild insult in two forms, which is learned as a stem."""
+    pick, toxic = random.Random(4), []
+    for i in range(200):
+        words = prose(i, 40).split()
+        words[pick.randrange(40)] = pick.choice(["muppet", "muppets"])
+        toxic.append(" ".join(words))
+    model = toxicity.train(toxic, [prose(1000 + i, 40) for i in range(600)])
+    assert len(model.automaton.terms) == 1 and not model.automaton.terms[0].endswith("$")
+    right, *wrong, clean = model.score(["you muppet", "you mupet", "you mpupet", "you muqpets", "a quiet day"])
+    assert right > 0.9 and all(0.5 <= w < right for w in wrong) and clean < 0.1
+
+
+def test_letters_that_changed_places_are_one_edit():
+    points, begins = code_points(["idoit", "diiot", "idito", "odiit", "idoitt"])
+    at, _, wrong = LexiconAutomaton(["idiot$"]).find(word_letters(points))
+    assert begins.searchsorted(at).tolist() == [0, 1, 2] and wrong.all()
+
+
 def test_toxicity_of_tables(spark, sf01):
     docs, labels = spark.read.parquet(f"{sf01}/documents.parquet"), spark.read.parquet(f"{sf01}/labels.parquet")
     model = toxicity.fit(docs, labels)
