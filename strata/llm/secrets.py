@@ -55,13 +55,17 @@ def plain_secrets(text: str) -> list[Span]:
 
 
 def _any_within(begins: np.ndarray, ends: np.ndarray, others: list[Span]) -> np.ndarray:
-    """Which intervals have one of ``others`` at most SCOPE characters away; an interval join on sorted bounds."""
+    """Which intervals have one of ``others`` beside them, at most SCOPE characters away.
+
+    An interval join on sorted bounds. What overlaps an interval is the same text, not a second part.
+    """
     if not others:
         return np.zeros(len(begins), bool)
     starts = np.sort([s for s, _, _ in others])
     stops = np.sort([e for _, _, e in others])
-    # others that begin before the scope ends, less those that stopped before it began
-    return starts.searchsorted(ends + SCOPE, "right") > stops.searchsorted(begins - SCOPE, "left")
+    before = stops.searchsorted(begins, "right") > stops.searchsorted(begins - SCOPE, "left")
+    after = starts.searchsorted(ends + SCOPE, "right") > starts.searchsorted(ends, "left")
+    return before | after
 
 
 def linked_parts(text: str, plain: list[Span]) -> list[Span]:

@@ -39,6 +39,12 @@ def test_weak_parts_are_reported_together_only(spark):
     assert kinds(spark, f"client_id: reader01 {'. ' * 300} {RANDOM}") == []
 
 
+def test_one_string_is_not_two_parts(spark):
+    assert kinds(spark, f"see https://docs.example.com/d/{RANDOM} for more") == []
+    assert kinds(spark, f"client_id: {RANDOM}") == []
+    assert kinds(spark, f"client_id: reader01, see https://docs.example.com/d/{RANDOM}") == ["identifier", "random"]
+
+
 def test_odd_rows(spark):
     got = find_secrets(documents(spark, ODD)).collect()
     assert len(got) == len(ODD) and all(r.spans == "" for r in got)
