@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import read_documents, with_text_columns
+from strata.llm.batches import cut, read_documents, with_text_columns
 
 FILTERS = "ABCDE"
 LEAST_WORDS = 200
@@ -131,7 +131,7 @@ def failure_patterns(docs: DataFrame, labels: DataFrame) -> DataFrame:
     checked = with_text_columns(docs, ["doc_id", "part", "digest"], "text", "failed int", text_failures)
     marks = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 1).cast("int")).alias("good"),
                                          F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
-    copies = (checked.join(marks, "doc_id", "left")
+    copies = cut(checked.join(marks, "doc_id", "left")
               .groupBy("digest", F.coalesce("doc_id", F.lit(last)).alias("id"), "part", "failed",
                        F.coalesce("good", F.lit(0)).alias("good"), F.coalesce("toxic", F.lit(0)).alias("toxic"))
               .agg(F.count("*").alias("n"))
