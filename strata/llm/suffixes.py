@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.batches import cut, read_documents
-from strata.operators.keys import ranked_keys
+from strata.session import run_dir
 
 LENGTH = 200
 ANCHOR_AMONG = 128  # places at the start of a string that its anchor is chosen from
@@ -97,6 +97,13 @@ def cuts(data: np.ndarray) -> np.ndarray:
     return found[(found >= SETTLED) & (found < len(data))]
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written as a compressed table to the shared folder, where checkpoints are not compressed."""
+    folder = run_dir(rows.sparkSession, "suffixes")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _passages(docs: DataFrame, regions: DataFrame) -> DataFrame:
     """The text around ``regions``: ``id``, ``text_hash``, ``begin``, ``places`` that strings start at, ``body``, ``symbols``."""
     grouped = regions.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("r"))
@@ -134,11 +141,13 @@ def suffix_names(symbols: DataFrame, triplings: int = TRIPLINGS) -> DataFrame:
     order = Window.partitionBy("passage").orderBy("i")
     for step in (3 ** n for n in range(triplings)):
         # beyond the end of a passage stands null, which sorts before all names
-        triples = cut(symbols.select("passage", "i", F.struct(
+        triples = _stored(symbols.select("passage", "i", F.struct(
             "name", F.lead("name", step).over(order).alias("second"),
             F.lead("name", 2 * step).over(order).alias("third")).alias("triple")))
-        named = ranked_keys(triples.select("triple").distinct(), "triple", "name")
-        symbols = cut(triples.join(named, "triple").select("passage", "i", "name"))
+        # numbers within ranges of the sorted triples keep their order, with gaps between the ranges
+        named = triples.select("triple").distinct().repartitionByRange("triple").sortWithinPartitions(
+            "triple").withColumn("name", F.monotonically_increasing_id())
+        symbols = triples.join(named, "triple").select("passage", "i", "name")
     return symbols
 
 
@@ -200,7 +209,7 @@ def _equal_neighbours(suffixes: DataFrame) -> DataFrame:
 
 def _partly_repeated(docs: DataFrame, regions: DataFrame) -> DataFrame:
     """``id``, ``text_hash``, ``first`` and ``last`` of repeated strings in ``regions``, by the sorted suffixes."""
-    passages = cut(_passages(docs, regions)).withColumn("passage", F.monotonically_increasing_id())
+    passages = _stored(_passages(docs, regions).withColumn("passage", F.monotonically_increasing_id()))
     symbols = passages.select("passage", F.posexplode("symbols").alias("i", "name"))
     names = suffix_names(symbols).groupBy("passage").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("i", "name"))), lambda s: s["name"]).alias("names"))
@@ -218,7 +227,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     ``docs`` has ``id``, ``text_hash`` and ``text`` as bytes.
     """
     grams = cut(_anchors(docs, whole=False).groupBy("gram").count().filter("count > 1"))
-    anchors = cut(_anchors(docs, whole=True).join(grams, "gram", "left_semi"))
+    anchors = _stored(_anchors(docs, whole=True).join(grams, "gram", "left_semi"))
     regions = cut(anchors.groupBy("gram", "region").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "first", "last")).alias("place")))
     whole = anchors.join(regions.filter("n > 1").select("gram", "region"), ["gram", "region"], "left_semi")
