@@ -161,3 +161,18 @@ def distinct_diners(feed: DataFrame, lg_k: int = 14) -> DataFrame:
     return g.select("restaurant_id", "orders",
                     F.coalesce(F.hll_sketch_estimate("_s"), F.lit(0)).cast("double").alias(
                         "diners"))
+
+
+def retention_cohorts(orders: DataFrame) -> DataFrame:
+    """Diners by the month of their first delivered order, and how many of them order again in each later month."""
+    month = (F.year("order_ts") * 12 + F.month("order_ts") - 1).alias("month")
+    active = delivered(orders).filter(F.col("customer_id").isNotNull()).groupBy("customer_id", month).agg(
+        F.count(F.lit(1)).alias("orders"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cohorts = active.withColumn("first", first).groupBy("first", "month").agg(
+        F.count(F.lit(1)).alias("diners"), F.sum("orders").alias("orders"))
+    size = F.max(F.when(F.col("month") == F.col("first"), F.col("diners"))).over(Window.partitionBy("first"))
+    return cohorts.select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort_month"),
+        (F.col("month") - F.col("first")).cast("int").alias("months_since"), "diners", "orders",
+        (F.col("diners") / size).alias("share"))

@@ -209,3 +209,25 @@ def zone_pair_routes_by_month(fact: DataFrame, k: int = 20) -> DataFrame:
         F.desc("trips"), F.desc("revenue"), F.asc("pickup_location_id"),
         F.asc("dropoff_location_id"))
     return g.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+
+
+def revenue_cube(fact: DataFrame) -> DataFrame:
+    """Trips, revenue and zones served for every combination of month, vendor and pickup borough.
+
+    One pass over the fact leaves one row per combination and zone. All subtotals
+    follow from these few rows, the exact number of distinct zones included.
+    ``split_by`` names the columns that a row is split by; the grand total is there
+    even without trips.
+    """
+    dims = {"pickup_month": F.format_string("%04d-%02d", "pickup_year", "pickup_month"),
+            "vendor_name": F.col("vendor_name"), "pickup_borough": F.col("pickup_borough")}
+    cells = fact.groupBy(*[c.alias(name) for name, c in dims.items()], "pickup_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.coalesce(cents_sum("fare_amount"), F.lit(0)).alias("cents"))
+    sums = [F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"), F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"),
+            F.count_distinct("pickup_location_id").alias("zones")]
+    names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in dims])
+    split = cells.cube(*dims).agg(*sums, names.alias("split_by")).filter("split_by <> ''")
+    total = cells.agg(*sums).withColumn("split_by", F.lit("total"))
+    return split.unionByName(total, allowMissingColumns=True).select(
+        "split_by", *dims, "trips", (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(18,2)").alias("revenue"),
+        mean_half_up(F.col("cents"), F.col("trips"), 10).alias("avg_fare"), "zones")

@@ -144,22 +144,27 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, validate: bool = True) -> Data
     holds the current version's tracked values). Each opened version ends
     where the customer's next one starts. Keys continue above the maximum,
     batch by batch, in customer_id order. One shuffle by customer_id.
+
+    Staged rows may have ``is_deleted``: a deleted customer's current row is closed
+    and none is opened until the customer is staged again.
     """
-    staged = staged.select("customer_id", *ATTRIBUTES, "batch_date").distinct()
+    gone = F.coalesce("is_deleted", F.lit(False)) if "is_deleted" in staged.columns else F.lit(False)
+    staged = staged.select("customer_id", *ATTRIBUTES, "batch_date", gone.alias("_gone")).distinct()
     if validate:
         validate_batches_against(dim, staged)
     cur = _touched_current(dim, staged).select(
         "customer_id", *ATTRIBUTES, F.lit(None).cast("date").alias("batch_date"),
-        F.col("surrogate_key").alias("_cur_key"), F.lit(0).alias("_o"))
+        F.lit(False).alias("_gone"), F.col("surrogate_key").alias("_cur_key"), F.lit(0).alias("_o"))
     seq = cur.unionByName(staged.select(
         "*", F.lit(None).cast("bigint").alias("_cur_key"), F.lit(1).alias("_o")))
     by_time = Window.partitionBy("customer_id").orderBy("_o", "batch_date")
     prev_o = F.lag("_o").over(by_time)
     differs = ~(F.col("city").eqNullSafe(F.lag("city").over(by_time))
                 & F.col("department").eqNullSafe(F.lag("department").over(by_time)))
-    marked = seq.withColumn("_opens", (F.col("_o") == 1) & (prev_o.isNull() | differs)).withColumn(
+    new = prev_o.isNull() | F.lag("_gone").over(by_time) | differs
+    marked = seq.withColumn("_opens", (F.col("_o") == 1) & ~F.col("_gone") & new).withColumn(
         "_cur_key_seen", F.max("_cur_key").over(Window.partitionBy("customer_id")))
-    opens = marked.filter("_opens").withColumn(
+    opens = marked.filter(F.col("_opens") | F.col("_gone")).withColumn(
         "start_date", F.date_format("batch_date", "yyyy-MM-dd"))
     by_start = Window.partitionBy("customer_id").orderBy("batch_date")
     nxt = F.lead("start_date").over(by_start)
@@ -171,7 +176,7 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, validate: bool = True) -> Data
     closes = opens.filter((F.col("_rank_in_customer") == 1) & F.col("_cur_key_seen").isNotNull()) \
         .select(F.col("_cur_key_seen").alias("_close_key"), F.col("start_date").alias("_close_at"))
     base = int(max_key(dim).collect()[0]["max_key"])
-    keyed = ranked_keys(opens.select("customer_id", *ATTRIBUTES, "batch_date", "start_date",
+    keyed = ranked_keys(opens.filter("_opens").select("customer_id", *ATTRIBUTES, "batch_date", "start_date",
                                      "end_date", "is_current"),
                         ["batch_date", "customer_id"], "surrogate_key", base)
     new_rows = keyed.select(*DIM_COLUMNS)

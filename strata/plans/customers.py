@@ -115,6 +115,12 @@ def scd2_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed(spark, data_dir)
 
 
+def scd2_delete_handling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 2 dimension after all batches of the feed that also marks deleted customers."""
+    table = VersionedTable(spark, run_dir(spark, "customer_dim_deletes"))
+    return replay(table, dim(spark, data_dir), read_table(spark, data_dir, "customer_changes"))
+
+
 def scd2_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd.as_of(replayed(spark, data_dir), AS_OF_DAY)
 

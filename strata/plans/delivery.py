@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import delivery, dimensions, quality
+from strata.operators import delivery, dimensions, history, quality
 from strata.operators.versions import VersionedTable
 from strata.session import run_dir
 from strata.sources.tables import read_table
@@ -120,3 +120,33 @@ def delivered_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders with the minutes from order to hand-over."""
     done = delivery.delivered(orders(spark, data_dir)).filter(F.col("delivered_ts").isNotNull())
     return done.withColumn("minutes", delivery.minutes_between("order_ts", "delivered_ts"))
+
+
+def delivery_star_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Orders with the customer, restaurant and rider details that were valid when they were placed.
+
+    Writes the three type 2 dimensions and the fact; returns the fact as read back.
+    """
+    root = root or run_dir(spark, "delivery_star_history")
+    dims = {}
+    for name, table, key in [("dim_customer", "diners", "diner_id"), ("dim_restaurant", "restaurants", "restaurant_id"),
+                             ("dim_rider", "riders", "rider_id")]:
+        history.versions(read_table(spark, data_dir, table), key, "updated_at").write.parquet(f"{root}/{name}")
+        dims[name] = spark.read.parquet(f"{root}/{name}")
+    fact = orders(spark, data_dir).select("order_id", "order_ts", "customer_id", "restaurant_id", "rider_id",
+                                          F.col("total_amount").try_cast("decimal(10,2)").alias("total_amount"))
+    fact = history.with_valid_version(fact, "order_ts", "customer_id", dims["dim_customer"], "diner_id", {
+        "customer_valid_from": "valid_from", "customer_city": "customer_city"})
+    fact = history.with_valid_version(fact, "order_ts", "restaurant_id", dims["dim_restaurant"], "restaurant_id", {
+        "restaurant_valid_from": "valid_from", "restaurant_name": "restaurant_name", "cuisine_type": "cuisine_type",
+        "restaurant_city": "restaurant_city"})
+    fact = history.with_valid_version(fact, "order_ts", "rider_id", dims["dim_rider"], "rider_id", {
+        "rider_valid_from": "valid_from"})
+    fact.select("order_id", "order_ts", "customer_id", "customer_valid_from", "customer_city", "restaurant_id",
+                "restaurant_valid_from", "restaurant_name", "cuisine_type", "restaurant_city", "rider_id",
+                "rider_valid_from", "total_amount").write.parquet(f"{root}/fact_deliveries")
+    return spark.read.parquet(f"{root}/fact_deliveries")
+
+
+def diner_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.retention_cohorts(orders(spark, data_dir))

@@ -63,3 +63,32 @@ CONFORM_SCHEMA = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, id, '{c}' AS column_name, CAST(length({c}) AS INTEGER) AS length "
     f"FROM ({_DIM_SQL[t]}) WHERE length({c}) > {n}"
     for t, cols in DECLARED_LENGTHS.items() for c, n in cols.items())
+
+
+def _valid(table: str, key: str, order_key: str, alias: str) -> str:
+    return (f"LEFT JOIN (SELECT DISTINCT * FROM {table}) {alias} ON {alias}.{key} = o.{order_key} AND "
+            f"{alias}.updated_at = (SELECT max(v.updated_at) FROM {table} v WHERE v.{key} = o.{order_key} "
+            f"AND v.updated_at <= o.order_ts)")
+
+
+DELIVERY_STAR_HISTORY = f"""
+SELECT o.order_id, o.order_ts, o.customer_id, c.updated_at AS customer_valid_from, c.customer_city,
+       o.restaurant_id, r.updated_at AS restaurant_valid_from, r.restaurant_name, r.cuisine_type,
+       r.restaurant_city, o.rider_id, d.updated_at AS rider_valid_from,
+       {_money('o.total_amount')} AS total_amount
+FROM ({CURRENT_ORDERS}) o
+{_valid('diners', 'diner_id', 'customer_id', 'c')}
+{_valid('restaurants', 'restaurant_id', 'restaurant_id', 'r')}
+{_valid('riders', 'rider_id', 'rider_id', 'd')}
+"""
+
+RETENTION_COHORTS = f"""
+WITH o AS (
+    SELECT customer_id, year(order_ts) * 12 + month(order_ts) - 1 AS m FROM ({CURRENT_ORDERS})
+    WHERE order_status = 'delivered' AND customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS first FROM o GROUP BY ALL)
+SELECT printf('%04d-%02d', first // 12, first % 12 + 1) AS cohort_month,
+       CAST(m - first AS INTEGER) AS months_since, count(DISTINCT customer_id) AS diners, count(*) AS orders,
+       count(DISTINCT customer_id) / (SELECT count(*) FROM f g WHERE g.first = f.first) AS share
+FROM o JOIN f USING (customer_id) GROUP BY first, m
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import clean, dimensions, profile, quality, reports, star
+from strata.operators import clean, dimensions, occupancy, profile, quality, reports, star
 from strata.session import run_dir
 from strata.sources.tables import trips, zones
 
@@ -202,3 +202,11 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_pair_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zone_pair_routes_by_month(gold_fact(spark, data_dir))
+
+
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.peak_in_progress(silver(spark, data_dir))
+
+
+def dashboard_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_cube(gold_fact(spark, data_dir))

@@ -451,3 +451,50 @@ SELECT * FROM (
          AS rank
   FROM g) WHERE rank <= 20
 """
+
+REVENUE_CUBE = f"""
+WITH fact AS (SELECT * REPLACE (printf('%04d-%02d', pickup_year, pickup_month) AS pickup_month)
+              FROM ({ENRICHED_FACT}) f)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(pickup_month) = 0 THEN 'pickup_month' END,
+                                 CASE WHEN grouping(vendor_name) = 0 THEN 'vendor_name' END,
+                                 CASE WHEN grouping(pickup_borough) = 0 THEN 'pickup_borough' END), ''),
+                'total') AS split_by,
+       pickup_month, vendor_name, pickup_borough, count(*) AS trips,
+       {_sum_money('fare_amount')} AS revenue, {_mean_cents('fare_amount', 10)} AS avg_fare,
+       count(DISTINCT pickup_location_id) AS zones
+FROM fact GROUP BY CUBE (pickup_month, vendor_name, pickup_borough)
+"""
+
+# The running number of trips at every start of a trip or of a day
+PEAK_TRIPS = f"""
+WITH trips AS (SELECT DISTINCT * FROM ({CLEAN_TRIPS}) c),
+days AS (
+    SELECT vendor_id, pickup_datetime, dropoff_datetime,
+           unnest(generate_series(CAST(pickup_date AS TIMESTAMP),
+                                  dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS midnight
+    FROM trips),
+events AS (
+    SELECT vendor_id, midnight, greatest(pickup_datetime, midnight) AS moment, 1 AS change FROM days
+    UNION ALL
+    SELECT vendor_id, midnight, dropoff_datetime, -1 FROM days WHERE dropoff_datetime < midnight + INTERVAL 1 DAY),
+running AS (
+    SELECT vendor_id, midnight, moment,
+           sum(change) OVER (PARTITION BY vendor_id, midnight ORDER BY moment RANGE UNBOUNDED PRECEDING) AS trips
+    FROM events)
+SELECT vendor_id, CAST(midnight AS DATE) AS day, CAST(trips AS BIGINT) AS peak_trips, moment AS peak_at
+FROM running
+QUALIFY row_number() OVER (PARTITION BY vendor_id, midnight ORDER BY trips DESC, moment) = 1
+"""
+
+CORRECTED_ZONE_REVENUE = f"""
+WITH corrections AS (
+    SELECT * EXCLUDE corrected_at FROM trip_corrections
+    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY corrected_at DESC) = 1),
+records AS (
+    SELECT * FROM corrections UNION ALL
+    SELECT * FROM taxi_trips WHERE trip_id NOT IN (SELECT trip_id FROM corrections))
+SELECT pickup_location_id, date_trunc('hour', pickup_datetime) AS window_start, count(*) AS trips,
+       {_sum_money('fare_amount')} AS revenue
+FROM ({CLEAN_TRIPS.replace('FROM taxi_trips', 'FROM records')}) c
+GROUP BY ALL
+"""

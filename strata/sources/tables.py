@@ -58,6 +58,10 @@ CUSTOMER_UPDATES_SCHEMA = _schema(
     ("customer_id", _L), ("name", _S), ("city", _S), ("department", _S), ("batch_date", _DT)
 )
 
+CUSTOMER_CHANGES_SCHEMA = _schema(
+    ("customer_id", _L), ("name", _S), ("city", _S), ("department", _S), ("is_deleted", _B), ("batch_date", _DT)
+)
+
 DINERS_SCHEMA = _schema(
     ("diner_id", _L),
     ("customer_name", _S),
@@ -96,6 +100,7 @@ SCHEMAS = {
     "taxi_zones": ZONES_SCHEMA,
     "customer_dim": CUSTOMER_DIM_SCHEMA,
     "customer_updates": CUSTOMER_UPDATES_SCHEMA,
+    "customer_changes": CUSTOMER_CHANGES_SCHEMA,
     "diners": DINERS_SCHEMA,
     "restaurants": RESTAURANTS_SCHEMA,
     "riders": RIDERS_SCHEMA,

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["taxi_trips", "taxi_zones", "customer_dim", "customer_updates", "diners",
+TABLES = ["taxi_trips", "trip_corrections", "taxi_zones", "customer_dim", "customer_updates", "diners",
           "restaurants", "riders", "delivery_orders"]
 
 

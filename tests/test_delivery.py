@@ -24,6 +24,8 @@ from tests.conftest import duck
     (delivery.order_status_breakdown, delivery_sql.ORDER_STATUS_BREAKDOWN),
     (delivery.cuisine_city_revenue, delivery_sql.CUISINE_CITY_REVENUE),
     (delivery.conform_schema, delivery_sql.CONFORM_SCHEMA),
+    (delivery.delivery_star_history, delivery_sql.DELIVERY_STAR_HISTORY),
+    (delivery.diner_retention_cohorts, delivery_sql.RETENTION_COHORTS),
 ])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, which, job, sql):

@@ -35,6 +35,8 @@ CASES = [
      False),
     ("zone_pair_routes_by_month", taxi.zone_pair_routes_by_month,
      taxi_sql.ZONE_PAIR_ROUTES_BY_MONTH, False),
+    ("peak_trips_in_progress", taxi.peak_trips_in_progress, taxi_sql.PEAK_TRIPS, False),
+    ("dashboard_revenue_cube", taxi.dashboard_revenue_cube, taxi_sql.REVENUE_CUBE, False),
 ]
 
 
