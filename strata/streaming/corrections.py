@@ -1,22 +1,18 @@
 """Hourly zone revenue that takes in corrected trip records, however late they arrive.
 
-Landed trips and their corrections come as two streams. State per trip holds
-what the trip counts for now: its own clean rows, or its latest correction. A
-later correction takes that back and counts itself, so each record becomes a few
-signed changes to hourly windows. Every micro-batch writes its changes and then
-issues the new totals of the windows they touch, both in folders of the batch,
-which are overwritten if the batch is run again.
+Landed trips and their corrections come as two streams. The state holds each
+trip's few records and when they arrived, so a trip with new records shows both
+what it counts for now and what it counted for before. The difference goes into
+its hourly windows. Every micro-batch writes these changes and then issues the new
+totals of the windows they touch, both in folders of the batch, which are
+overwritten if the batch is run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.functions.money import cents
 from strata.operators import clean
@@ -26,10 +22,6 @@ from strata.streaming.trips import latest_by_batch, prefer_rocksdb, read_file_st
 
 CORRECTIONS_SCHEMA = T.StructType([*TRIPS_SCHEMA.fields, T.StructField("corrected_at", T.TimestampNTZType())])
 
-CHANGE = "pickup_location_id int, hour long, trips long, cents long"
-# Time of the correction that counts (null: none yet) and the windows that the trip counts in.
-COUNTED = "corrected_at long, counts array<struct<zone: int, hour: long, trips: long, cents: long>>"
-
 
 def _windowed(records: DataFrame) -> DataFrame:
     """Trip id, time of correction (null for landed rows), validity, and the window and fare of each record."""
@@ -40,34 +32,25 @@ def _windowed(records: DataFrame) -> DataFrame:
         micros(F.date_trunc("hour", "pickup_datetime")).alias("hour"), cents("fare_amount").alias("cents"))
 
 
-def _count_trip(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes that new records of one trip make to the windows."""
-    corrected_at, counts = state.get if state.exists else (None, [])
-    before = {(c["zone"], c["hour"]): (c["trips"], c["cents"]) for c in (
-        c if isinstance(c, dict) else c.asDict() for c in counts)}
-    now = dict(before)
-    for batch in batches:
-        at = batch["corrected_at"].tolist()
-        for i, (valid, zone, hour, fare) in enumerate(zip(
-                batch["valid"].tolist(), batch["pickup_location_id"].tolist(), batch["hour"].tolist(),
-                batch["cents"].tolist())):
-            if pd.isna(at[i]):
-                if corrected_at is not None:
-                    continue  # the correction stands for all landed rows of the trip
-            elif corrected_at is None or at[i] > corrected_at:
-                corrected_at, now = int(at[i]), {}
-            else:
-                continue  # an older correction, or a copy
-            if valid:
-                trips, total = now.get((zone, hour), (0, 0))
-                now[zone, hour] = trips + 1, total + int(fare)
-    state.update((corrected_at, [(*window, *held) for window, held in now.items()]))
-    changes = []
-    for window in before.keys() | now.keys():
-        (trips, total), (trips_before, total_before) = now.get(window, (0, 0)), before.get(window, (0, 0))
-        if (trips, total) != (trips_before, total_before):
-            changes.append((*window, trips - trips_before, total - total_before))
-    yield pd.DataFrame(changes, columns=["pickup_location_id", "hour", "trips", "cents"])
+def _counted(records: Column) -> Column:
+    """The records of a trip that count: its latest correction, or without one all landed rows; if they are valid."""
+    latest = F.array_max(F.filter(records, lambda r: r["corrected_at"].isNotNull()))
+    return F.filter(F.when(latest.isNull(), records).otherwise(F.array(latest)), lambda r: r["valid"])
+
+
+def _changes(records: DataFrame) -> DataFrame:
+    """Signed changes (``trips`` and ``cents``) that the records of each micro-batch make to the windows."""
+    # current_timestamp is the time of the micro-batch, and stays so if the batch is run again
+    arrived = records.withColumn("arrived", F.current_timestamp())
+    record = F.struct("corrected_at", "arrived", "valid", "pickup_location_id", "hour", "cents")
+    trips = arrived.groupBy("trip_id").agg(F.collect_list(record).alias("records"))
+    batch = F.array_max(F.transform("records", lambda r: r["arrived"]))
+    now, before = _counted(F.col("records")), _counted(F.filter("records", lambda r: r["arrived"] < F.col("batch")))
+    signed = lambda counted, sign: F.transform(counted, lambda r: F.struct(
+        r["pickup_location_id"].alias("pickup_location_id"), r["hour"].alias("hour"),
+        F.lit(sign).alias("trips"), (r["cents"] * sign).alias("cents")))
+    return trips.withColumn("batch", batch).select(
+        F.explode(F.concat(signed(now, 1), signed(before, -1))).alias("c")).select("c.*")
 
 
 def _issue_totals(sink: str):
@@ -75,7 +58,8 @@ def _issue_totals(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.groupBy("pickup_location_id", "hour").agg(
-            F.sum("trips").alias("trips"), F.sum("cents").alias("cents")).write.mode("overwrite").parquet(
+            F.sum("trips").alias("trips"), F.sum("cents").alias("cents")).filter(
+            "trips <> 0 OR cents <> 0").write.mode("overwrite").parquet(
             f"{sink}/changes/batch_id={batch_id}")
         changed = spark.read.parquet(f"{sink}/changes/batch_id={batch_id}")
         totals = changed
@@ -101,9 +85,7 @@ def corrected_revenue_stream(spark: SparkSession, source: str, trips: str, corre
     prefer_rocksdb(spark)
     records = _windowed(read_file_stream(spark, source, trips, TRIPS_SCHEMA, **reading)).unionByName(
         _windowed(read_file_stream(spark, source, corrections, CORRECTIONS_SCHEMA, **reading)))
-    changes = records.groupBy("trip_id").applyInPandasWithState(
-        _count_trip, CHANGE, COUNTED, "update", GroupStateTimeout.NoTimeout)
-    run_to_end(changes.writeStream.outputMode("update").foreachBatch(_issue_totals(sink))
+    run_to_end(_changes(records).writeStream.outputMode("update").foreachBatch(_issue_totals(sink))
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     totals = latest_by_batch(spark, f"{sink}/totals", ["pickup_location_id", "hour"]).filter("trips > 0")
     return totals.select(
