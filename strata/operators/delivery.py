@@ -39,9 +39,10 @@ def latest_per_key(df: DataFrame, key: str, ts: str, prefer: Column | None = Non
 
 
 def normalize_status(df: DataFrame) -> DataFrame:
-    """order_status and payment_method trimmed and lower-cased; NULL stays NULL."""
-    return df.withColumn("order_status", F.lower(F.trim("order_status"))).withColumn(
-        "payment_method", F.lower(F.trim("payment_method")))
+    """order_status and payment_method trimmed of white space and lower-cased; NULL stays NULL."""
+    space = F.lit(" \t\n\v\f\r")
+    return df.withColumn("order_status", F.lower(F.btrim("order_status", space))).withColumn(
+        "payment_method", F.lower(F.btrim("payment_method", space)))
 
 
 def current_orders(feed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from strata.operators import models
 from strata.plans.delivery import delivered_minutes
 from strata.plans.taxi import silver
 from strata.session import checked_broadcast, shared_dir
+from strata.sources.tables import zones
 
 SPLIT = "2024-06-01"
 SCORED_END = "2024-07-01"
@@ -145,3 +146,8 @@ def delivery_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict(m, scored, "predicted_minutes").select("order_id", "predicted_minutes")
 
 
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected trips per pickup zone for each day of June, from the trips of January to May."""
+    return models.forecast_zone_demand(silver(spark, data_dir), zones(spark, data_dir), "2024-01-01", SPLIT, 30)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.money import exact_sum
 from strata.operators import delivery, dimensions, layout, quality, star
 from strata.plans.versioning import build_versions
 from strata.plans.taxi import silver as silver_rows
@@ -22,7 +23,7 @@ from strata.sources import lake, warehouse
 from strata.sources import files
 from strata.sources.files import list_files
 from strata.sources.files import table_detail as describe_tables
-from strata.sources.tables import TRIPS_SCHEMA, read_table, table_path, trips, zones
+from strata.sources.tables import TRIPS_SCHEMA, ZONES_SCHEMA, read_table, table_path, trips, zones
 from strata.session import path_exists, run_dir
 
 log = logging.getLogger("strata.lakehouse")
@@ -177,9 +178,10 @@ def refresh(spark: SparkSession, data_dir: str, root: str,
     the id of an earlier run, its stages logged as done are skipped and it
     resumes at the first one that is not (a failed gate is evaluated again); a
     new id, the default, takes in the data as it is now. Gates write their
-    reports to ``root/_gates``. Returns one row per stage: done, failed or skipped.
+    reports to ``root/_gates``; clean trips reach silver only after they passed. Returns one row per stage: done, failed or skipped.
     """
     run_id = run_id or uuid.uuid4().hex
+    log.info("refresh %s", run_id)
     stage_log = f"{root}/_stages"
     done = {}
     if path_exists(spark, stage_log):
@@ -188,6 +190,7 @@ def refresh(spark: SparkSession, data_dir: str, root: str,
                 done[r["stage"]] = r["rows_out"]
     bronze, silver_path, gold_path = (f"{root}/bronze/taxi_trips", f"{root}/silver/taxi_trips",
                                       f"{root}/gold")
+    cleaned = f"{root}/cleaned/taxi_trips"  # readers see silver, which gets these rows once they pass the gate
 
     def gate(stage: str, report: DataFrame) -> bool:
         try:
@@ -201,10 +204,13 @@ def refresh(spark: SparkSession, data_dir: str, root: str,
         if stage == "ingest_bronze":
             return lake.land(trips(spark, data_dir), bronze).count(), True
         if stage == "bronze_to_silver":
-            return lake.clean_months(spark, bronze, silver_path,
+            return lake.clean_months(spark, bronze, cleaned,
                                      quarantine=f"{root}/silver/quarantine").count(), True
         if stage == "silver_gate":
-            return None, gate(stage, quality.silver_gate(lake.read_silver(spark, silver_path), silver_floor))
+            passed = gate(stage, quality.silver_gate(lake.read_silver(spark, cleaned), silver_floor))
+            if passed:
+                lake.carry_months(spark, cleaned, silver_path)
+            return None, passed
         if stage == "silver_to_gold":
             gold = publish_gold(spark, lake.read_silver(spark, silver_path),
                                 zones(spark, data_dir), gold_path)
@@ -238,6 +244,70 @@ def lakehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
     return refresh(spark, data_dir, _root(spark, root, "lakehouse_refresh"), run_id=run_id)
 
 
+def refresh_deliveries(spark: SparkSession, folder: str, zone_lookup: DataFrame, root: str) -> DataFrame:
+    """Take in the monthly files of ``folder`` that are new or changed, through all layers.
+
+    Bronze, silver and the gold fact replace the months of these files and leave all
+    others as they are. Run again after a stop, it completes the same months; without
+    new files it writes nothing. Returns the rows and revenue of every month, and
+    whether this run wrote it.
+    """
+    bronze, silver, fact = (f"{root}/bronze/taxi_trips", f"{root}/silver/taxi_trips",
+                            f"{root}/gold/fact_taxi_trips_enriched")
+    lake.land_deliveries(spark, folder, bronze)
+    lake.clean_months(spark, bronze, silver, quarantine=f"{root}/silver/quarantine")
+
+    def enrich(month: DataFrame) -> DataFrame:
+        # keys are unique within one write, so the month goes above their usual range
+        number = F.shiftleft((F.col("pickup_year") - 2000) * 12 + F.col("pickup_month").cast("long"), 51)
+        return star.enrich_trips(month, zone_lookup).withColumn(
+            "trip_surrogate_key", number + F.col("trip_surrogate_key"))
+
+    written = lake.carry_months(spark, silver, fact, enrich)
+    if written:
+        for name, df in dimensions.gold_dimensions(spark, zone_lookup).items():
+            lake.write_table(df, f"{root}/gold/{name}")
+    month = lambda year, number: F.format_string("%04d-%02d", year, number).alias("month")
+    landed = lake.landings(spark, bronze).select(month("year", "month"), F.col("rows").alias("bronze_rows"))
+    kept = lake.progress(spark, silver).select(month("year", "month"), F.col("kept").alias("silver_rows"))
+    sold = spark.read.parquet(fact).groupBy(month("pickup_year", "pickup_month")).agg(
+        F.count(F.lit(1)).alias("fact_rows"), exact_sum("fare_amount").alias("revenue"))
+    return landed.join(kept, "month", "left").join(sold, "month", "left").select(
+        "month", "bronze_rows", F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
+        F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
+        F.coalesce("revenue", F.lit(0).cast("decimal(18,2)")).alias("revenue"),
+        F.col("month").isin([f"{y:04d}-{m:02d}" for y, m in written]).alias("refreshed"))
+
+
+def publish_build(silver: DataFrame, zone_lookup: DataFrame, root: str) -> int:
+    """Write gold as a new build under ``root`` and make it the current one for all tables at once.
+
+    A build counts from the moment it is listed in ``{root}/builds``, after all its
+    tables are written. Returns its number.
+    """
+    spark, listed = silver.sparkSession, f"{root}/builds"
+    last = spark.read.parquet(listed).agg(F.max("build")).first()[0] if path_exists(spark, listed) else 0
+    tables = {"fact_taxi_trips": star.enrich_trips(silver, zone_lookup), **dimensions.gold_dimensions(spark, zone_lookup)}
+    for name, df in tables.items():
+        lake.write_table(df, f"{root}/{name}/build={last + 1}")
+    spark.createDataFrame([(last + 1,)], "build int").coalesce(1).write.mode("append").parquet(listed)
+    return last + 1
+
+
+def create_gold_views(spark: SparkSession, root: str, database: str) -> list[str]:
+    """Create the views ``vw_*`` of ``database`` that show the current build of each gold table under ``root``.
+
+    They are kept in the catalog and read the number of the current build with each
+    query, so they need not be created again after a rebuild, though it does no harm.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = ["fact_taxi_trips", *dimensions.gold_dimensions(spark, spark.createDataFrame([], ZONES_SCHEMA))]
+    for name in names:
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.vw_{name} AS SELECT * EXCEPT (build) FROM parquet.`{root}/{name}` "
+                  f"WHERE build = (SELECT max(build) FROM parquet.`{root}/builds`)")
+    return [f"vw_{name}" for name in names]
+
+
 def zorder_cluster(spark: SparkSession, data_dir: str, root: str | None = None,
                    least_files: int = 8) -> DataFrame:
     """Customer dimension rewritten into files clustered on (is_current, city).

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +22,8 @@ from pyspark.sql import types as T
 
 from strata.operators import clean
 from strata.session import path_exists
+from strata.sources.files import list_files
+from strata.sources.tables import TRIPS_SCHEMA
 
 log = logging.getLogger("strata.lake")
 
@@ -30,33 +34,73 @@ def write_months(df: DataFrame, path: str, cols: list[str]) -> None:
         *cols).parquet(path)
 
 
-def land(raw: DataFrame, bronze: str) -> DataFrame:
+def _record_landings(spark: SparkSession, bronze: str, rows: list[tuple]) -> None:
+    periods = [(*r, f"{r[0]:04d}-{r[1]:02d}") for r in rows]
+    schema = T.StructType([*LANDING_SCHEMA.fields, T.StructField("period", T.StringType(), False)])
+    write_months(spark.createDataFrame(periods, schema).coalesce(1), f"{bronze}/_landings", ["period"])
+
+
+def land(raw: DataFrame, bronze: str, deliveries: dict[tuple[int, int], str] | None = None) -> DataFrame:
     """Land raw rows unchanged under year=/month= taken from each row's file name.
 
-    Once the rows are written, every month they belong to is recorded with its
-    row count and the id of this landing. A month without a record was never
-    landed in full, and a month with a new id has to be cleaned again.
+    Before rows are written, their months are recorded as pending, and afterwards
+    with their row count and the id of this landing. So a landing that stops midway
+    leaves its months pending, to be landed again, and a month with a new id has
+    to be cleaned again. ``deliveries`` names the delivered file of each month; a
+    month among them without rows is emptied.
     """
+    spark, deliveries = raw.sparkSession, deliveries or {}
     fy, fm = clean.file_period(F.col("source_file"))
     landed = raw.withColumn("year", fy).withColumn("month", fm)
+    months = sorted({(r["year"], r["month"]) for r in landed.select("year", "month").distinct().collect()
+                     if None not in r} | deliveries.keys())
+    if months:
+        _record_landings(spark, bronze, [(y, m, None, uuid.uuid4().hex, None) for y, m in months])
     write_months(landed, bronze, ["year", "month"])
-    record = landed.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")).select(
-        "year", "month", "rows", F.lit(uuid.uuid4().hex).alias("landing"),
-        F.format_string("%04d-%02d", "year", "month").alias("period"))
-    write_months(record.coalesce(1), f"{bronze}/_landings", ["period"])
-    for r in landings(raw.sparkSession, bronze).orderBy("year", "month").collect():
-        log.info("bronze %04d-%02d: %d rows", r["year"], r["month"], r["rows"])
-    return read_bronze(raw.sparkSession, bronze)
-
-
-def landings(spark: SparkSession, bronze: str) -> DataFrame:
-    """The last complete landing of each month: year, month, rows and landing id."""
+    written = F.format_string("%04d-%02d", "year", "month").isin([f"{y:04d}-{m:02d}" for y, m in months])
+    counts = {(r["year"], r["month"]): r["count"] for r in read_bronze(spark, bronze).filter(written).groupBy(
+        "year", "month").count().collect()} if months else {}
+    done = [(y, m, counts.get((y, m), 0), uuid.uuid4().hex, deliveries.get((y, m))) for y, m in months]
+    if done:
+        _record_landings(spark, bronze, done)
+    for year, month, rows, *_ in done:
+        log.info("bronze %04d-%02d: %d rows", year, month, rows)
+    return read_bronze(spark, bronze)
+
+
+def _all_landings(spark: SparkSession, bronze: str) -> DataFrame:
     path = f"{bronze}/_landings"
     if not path_exists(spark, path):
         return spark.createDataFrame([], LANDING_SCHEMA)
     return spark.read.schema(LANDING_SCHEMA).parquet(path).select(*LANDING_SCHEMA.fieldNames())
 
 
+def landings(spark: SparkSession, bronze: str) -> DataFrame:
+    """The last landing of each month, if it is complete: year, month, rows, landing id and delivered file."""
+    return _all_landings(spark, bronze).filter(F.col("rows").isNotNull())
+
+
+def land_deliveries(spark: SparkSession, folder: str, bronze: str) -> list[tuple[int, int]]:
+    """Land the monthly files of ``folder`` that are new or were delivered again; returns their months.
+
+    A file is known by its name, size and time of writing, as recorded with its month.
+    """
+    known = {r["delivery"] for r in landings(spark, bronze).collect()}
+    changed = {}
+    for entry in list_files(spark, folder):
+        period = re.search(r"(\d{4})-(\d{2})", entry.name)
+        delivery = f"{entry.name} {entry.size} {entry.modified_ms}"
+        if period and delivery not in known:
+            changed[int(period[1]), int(period[2])] = (delivery, entry.path)
+    if changed:
+        rows = spark.read.schema(TRIPS_SCHEMA).parquet(*[path for _, path in changed.values()])
+        for year, month in changed.keys() - {(r[0], r[1]) for r in rows.select(
+                *clean.file_period(F.col("source_file"))).distinct().collect()}:
+            rows.limit(0).write.mode("overwrite").parquet(f"{bronze}/year={year}/month={month}")
+        land(rows, bronze, {month: delivery for month, (delivery, _) in changed.items()})
+    return sorted(changed)
+
+
 def land_missing(raw: DataFrame, bronze: str) -> None:
     """Land those months of ``raw`` that have no complete landing yet."""
     year, month = clean.file_period(F.col("source_file"))
@@ -88,8 +132,9 @@ def landed_months(spark: SparkSession, bronze: str) -> list[tuple[int, int]]:
 LANDING_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType(), False),
     T.StructField("month", T.IntegerType(), False),
-    T.StructField("rows", T.LongType(), False),
+    T.StructField("rows", T.LongType(), True),  # null while the landing is not complete
     T.StructField("landing", T.StringType(), False),
+    T.StructField("delivery", T.StringType(), True),
 ])
 
 PROGRESS_SCHEMA = T.StructType([
@@ -156,7 +201,9 @@ def clean_months(spark: SparkSession, bronze: str, silver: str, quarantine: str
     """
     parallel = parallel or spark.sparkContext.defaultParallelism // CORES_PER_MONTH
     todo = months if months is not None else landed_months(spark, bronze)
-    landed = {(r["year"], r["month"]): r["landing"] for r in landings(spark, bronze).collect()}
+    recorded = _all_landings(spark, bronze).collect()
+    landed = {(r["year"], r["month"]): r["landing"] for r in recorded}
+    todo = [m for m in todo if m not in {(r["year"], r["month"]) for r in recorded if r["rows"] is None}]
     done = {(r["year"], r["month"], r["landing"]) for r in progress(spark, silver).collect()}
     pending = [(y, m) for y, m in todo if redo or (y, m, landed.get((y, m))) not in done]
     if pending:
@@ -168,6 +215,28 @@ def clean_months(spark: SparkSession, bronze: str, silver: str, quarantine: str
     return read_silver(spark, silver)
 
 
+def carry_months(spark: SparkSession, source: str, target: str,
+                 change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[tuple[int, int]]:
+    """Bring ``target`` up to date with ``source``, month by month; returns the months written.
+
+    Both hold pickup_year=/pickup_month= folders with a progress log. Only months whose
+    landing is not yet that of the source are read, changed and replaced, and each is
+    logged after its rows, so that a stopped run is completed by the next.
+    """
+    done = {(r["year"], r["month"], r["landing"]) for r in progress(spark, target).collect()}
+    written = []
+    for r in sorted(progress(spark, source).collect()):
+        if (r["year"], r["month"], r["landing"]) in done:
+            continue
+        folder = f"pickup_year={r['year']}/pickup_month={r['month']}"
+        rows = spark.read.option("basePath", source).parquet(f"{source}/{folder}")
+        change(rows).drop("pickup_year", "pickup_month").write.mode("overwrite").parquet(f"{target}/{folder}")
+        spark.createDataFrame([r], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{target}/_progress/period={r['year']:04d}-{r['month']:02d}")
+        written.append((r["year"], r["month"]))
+    return written
+
+
 def read_silver(spark: SparkSession, silver: str) -> DataFrame:
     """Silver as read back (month folders), in silver column order."""
     return spark.read.option("basePath", silver).parquet(
