@@ -169,6 +169,8 @@ def mean_absolute_error(df: DataFrame, label: str, prediction: str) -> float:
     return float(df.agg(F.avg(F.abs(F.col(label) - F.col(prediction)))).collect()[0][0])
 
 
+# The latest days, whose trips tell the level that demand has reached.
+RECENT_DAYS = 56
 # Days of a weekday's history that the zone's overall level weighs as much as.
 PRIOR_DAYS = 30
 
@@ -180,17 +182,22 @@ def forecast_zone_demand(trips: DataFrame, zones: DataFrame, first: str, until:
     trips count as zero. Trips of a zone on a weekday are taken as Poisson counts
     whose rate has a gamma prior around the zone's mean times the weekday's share over
     all zones, so busy zones get weekdays of their own and quiet ones lean on the rest.
+    All rates then rise or fall with the growth of all trips up to the last days.
     """
     begin, end = F.lit(first).cast("date"), F.lit(until).cast("date")
     counted = trips.filter((F.col("pickup_date") >= begin) & (F.col("pickup_date") < end)).groupBy(
-        F.col("pickup_location_id"), F.weekday("pickup_date").alias("weekday")).agg(F.count(F.lit(1)).alias("n"))
+        F.col("pickup_location_id"), F.weekday("pickup_date").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("pickup_date") >= F.date_sub(end, RECENT_DAYS)).alias("late"))
     calendar = trips.sparkSession.range(1).select(F.explode(F.sequence(begin, F.date_sub(end, 1))).alias("d")).groupBy(
         F.weekday("d").alias("weekday")).agg(F.count(F.lit(1)).alias("seen"))
     length = F.datediff(end, begin)
     # few rows from here on: one per zone and weekday
-    overall = F.broadcast(calendar.join(counted.groupBy("weekday").agg(F.sum("n").alias("all")), "weekday", "left").select(
+    overall = F.broadcast(calendar.join(counted.groupBy("weekday").agg(
+        F.sum("n").alias("all"), F.sum("late").alias("late")), "weekday", "left").select(
         "weekday", "seen", F.coalesce(F.coalesce("all", F.lit(0)) / F.col("seen") / (F.sum("all").over(Window.partitionBy()) / length),
-                                      F.lit(1.0)).alias("share")))
+                                      F.lit(1.0)).alias("share"),
+        F.coalesce(F.sum("late").over(Window.partitionBy()) / RECENT_DAYS
+                   / (F.sum("all").over(Window.partitionBy()) / length), F.lit(1.0)).alias("growth")))
     level = counted.groupBy("pickup_location_id").agg((F.sum("n") / length).alias("level"))
     ahead = zones.select(F.col("LocationID").alias("pickup_location_id"), F.explode(F.sequence(
         end, F.date_add(end, days - 1))).alias("pickup_date")).withColumn("weekday", F.weekday("pickup_date"))
@@ -198,4 +205,5 @@ def forecast_zone_demand(trips: DataFrame, zones: DataFrame, first: str, until:
     return (ahead.join(overall, "weekday").join(level, "pickup_location_id", "left")
             .join(counted, ["pickup_location_id", "weekday"], "left")
             .select("pickup_location_id", "pickup_date",
-                    ((prior + F.coalesce("n", F.lit(0))) / (PRIOR_DAYS + F.col("seen"))).alias("predicted_trips")))
+                    (F.col("growth") * (prior + F.coalesce("n", F.lit(0))) / (PRIOR_DAYS + F.col("seen"))).alias(
+                        "predicted_trips")))

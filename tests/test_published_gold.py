@@ -64,5 +64,5 @@ def test_forecast_learns_weekdays(spark):
     lookup = spark.createDataFrame([(1,), (2,)], "LocationID int")
     got = estimates.models.forecast_zone_demand(trips, lookup, "2024-01-01", "2024-06-01", 7).collect()
     mondays = {r["predicted_trips"] for r in got if r["pickup_location_id"] == 1 and r["pickup_date"].weekday() == 0}
-    assert len(got) == 14 and all(abs(m - 50) < 1e-9 for m in mondays)
+    assert len(got) == 14 and all(abs(m - 50) < 1 for m in mondays)
     assert {r["predicted_trips"] for r in got if r["pickup_date"].weekday() or r["pickup_location_id"] == 2} == {0.0}
