@@ -3,7 +3,8 @@
 The index is a table bucketed and sorted by text digest. New documents are
 reduced to one candidate per digest, a sort-merge anti join finds the digests
 the index does not hold yet, and those are appended. The index side of the join
-is neither shuffled nor sorted again, however many batches it has taken in.
+is never shuffled, however many batches it has taken in; each bucket is at most sorted
+again where it has come to hold several files.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
 
 
-def create_index(spark: SparkSession, table: str, buckets: int) -> None:
-    """An empty index table, unless it exists."""
+def create_index(spark: SparkSession, table: str, buckets: int) -> int:
+    """An empty index table, unless it exists; returns the number of buckets it has."""
     if not spark.catalog.tableExists(table):
         (spark.createDataFrame([], INDEX_SCHEMA).write.format("parquet")
          .bucketBy(buckets, "digest").sortBy("digest").saveAsTable(table))
+        return buckets
+    return int(spark.sql(f"DESCRIBE EXTENDED {table}").filter("col_name = 'Num Buckets'").first()["data_type"])
 
 
 def deduplicate(docs: DataFrame, index: str, buckets: int | None = None) -> DataFrame:
@@ -39,11 +42,11 @@ def deduplicate(docs: DataFrame, index: str, buckets: int | None = None) -> Data
     the earlier batch; otherwise the smallest ``doc_id`` stays. Null text counts
     as empty. Of rows that repeat an id and its text one is kept; a null id
     stays only if the text has no other. Running a batch again adds nothing and
-    gives the same rows. Other columns of ``docs`` are not read.
+    gives the same rows. Other columns of ``docs`` are not read. ``buckets`` counts
+    for a new index only.
     """
     spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    create_index(spark, index, buckets)
+    buckets = create_index(spark, index, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = cut(docs.select("doc_id", text_digest(F.col("text")).alias("digest"))
                .groupBy("digest", "doc_id").agg(F.count("*").alias("copies")))
     groups = cut(rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"),

@@ -96,8 +96,8 @@ def balance(cells: DataFrame, targets: DataFrame, most: float = MOST_COPIES) ->
         state = cut(sums.select("source", "target", off.alias("off"), F.when(
             off > TOLERANCE, F.col("multiplier") + step).otherwise(F.col("multiplier")).alias("multiplier")))
         if (state.agg(F.max("off")).first()[0] or 0) <= TOLERANCE:
-            break
-    return state.select("source", "multiplier")
+            return state.select("source", "multiplier")
+    raise RuntimeError(f"the mix is not balanced after {NEWTON_STEPS} steps; are the starting rates too extreme?")
 
 
 def _round_copies(rows: pd.DataFrame, most: int) -> pd.DataFrame:

@@ -39,6 +39,8 @@ def test_index_keeps_what_earlier_batches_brought(spark):
     size = spark.table(table).count()
     again = {tuple(r)[:4] for r in deduplicate(second, table, 4).collect()}
     assert again == {(1, 5, 1, False), (2, 2, 2, True), (9, 2, 2, False)} and spark.table(table).count() == size == 3
+    # a later batch may come under other settings
+    assert deduplicate(documents(spark, [(3, "e")]).limit(1), table, 7).count() == 1
     assert deduplicate(second.limit(0), table, 4).count() == 0
     plan = spark.table(table).join(spark.table(table).withColumnRenamed("keep_id", "k").hint("merge"), "digest")
     assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
