@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import lakehouse, taxi
+from strata.session import local_path
 from strata.sources import lake
 from strata.sources.tables import trips, zones
 from tests.compare import rows_of_spark
@@ -60,3 +63,16 @@ def test_silver_keeps_its_last_good_rows_when_a_gate_fails(spark, sf001, tmp_pat
     trips(spark, sf001).filter("trip_id % 2 = 0").write.parquet(str(tmp_path / "half/taxi_trips.parquet"))
     stages = lakehouse.refresh(spark, str(tmp_path / "half"), root, silver_floor=good - 1).collect()
     assert stages[2]["status"] == "failed" and lake.read_silver(spark, silver).count() == good > 0
+
+
+def test_retention_lists_superseded_files_and_deletes_none(spark, sf001):
+    listed = lakehouse.retention_report(spark, sf001).collect()
+    assert {r["version"] for r in listed} == {0, 1, 2}  # the latest is always kept
+    assert not any(r["expired"] for r in listed)
+    assert all(Path(local_path(r["path"])).exists() for r in listed)
+
+
+def test_star_tables_hold_their_facts(spark, sf001, tmp_path):
+    tables = {r["table_name"]: r for r in lakehouse.create_star_tables(spark, sf001, str(tmp_path / "w")).collect()}
+    assert tables["fact_taxi_trips"]["rows"] == taxi.silver(spark, sf001).count()
+    assert tables["fact_taxi_trips"]["foreign_keys"] > 0 and tables["dim_location"]["rows"] == 0

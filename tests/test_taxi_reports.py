@@ -35,6 +35,7 @@ CASES = [
      False),
     ("zone_pair_routes_by_month", taxi.zone_pair_routes_by_month,
      taxi_sql.ZONE_PAIR_ROUTES_BY_MONTH, False),
+    ("dedup_by_key", taxi.dedup_by_key, taxi_sql.DEDUP_BY_KEY, False),
     ("peak_trips_in_progress", taxi.peak_trips_in_progress, taxi_sql.PEAK_TRIPS, False),
     ("dashboard_revenue_cube", taxi.dashboard_revenue_cube, taxi_sql.REVENUE_CUBE, False),
 ]
@@ -45,3 +46,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql, ordered):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql, ordered=ordered)
+
+
+def test_describe_against_duckdb(spark, sf001):
+    got = {tuple(r)[0]: tuple(r)[1:] for r in taxi.profile_describe(spark, sf001).collect()}
+    for column in ("trip_distance", "passenger_count"):
+        want = duck(sf001).execute(f"SELECT count({column}), avg({column}), stddev_samp({column}), min({column}), "
+                                   f"max({column}) FROM taxi_trips").fetchone()
+        assert got[column] == pytest.approx(want)
