@@ -11,6 +11,7 @@ beside it, other text has to surge and to be long enough against the articles.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -25,19 +26,23 @@ SURGE = 80
 # How many times the weight of other text that of an article counts.
 ARTICLE_WEIGHT = 2
 
-TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
+TAG = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*+))")
+REST_OF_TAG = re.compile(r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+# Tags with a quote that never ends, after which quotes no longer count on a page. Each is searched to the end of the page.
+OPEN_QUOTES = 16
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 # Elements whose content is code, data or controls, read up to their end tag.
 RAW = {"script", "style", "template", "noscript", "textarea", "title", "iframe", "svg", "select",
-       "button", "object", "canvas", "audio", "video", "math"}
+       "button", "object", "canvas", "audio", "video", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
           "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span",
-          "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo",
+          "mover", "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle",
+          "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "head"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog",
                    "alert", "menu", "menubar"}
@@ -58,6 +63,12 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
 CONTAINERS = {"div", "section", "article", "main", "ul", "ol", "table", "td", "body", "blockquote",
               "nav", "footer", "aside", "header", "form"}
+# Elements that decide whether the start of another one ends them.
+LANDMARKS = CONTAINERS | CLOSED_BY.keys() | {"p"}
+# Elements often left open, or put around the whole page.
+LOOSE = ("nav", "header", "form", "head")
+# Python refuses to read longer numbers; no character has one.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{4000,};?")
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -78,46 +89,88 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _tag_end(html: str, at: int, quotes: bool) -> tuple[str, int, bool]:
+    """Attributes of the tag whose name ends at ``at``, where the tag ends, and whether its quotes do."""
+    rest = REST_OF_TAG.match(html, at) if quotes else None
+    if rest:
+        return rest[1], rest.end(), True
+    end = html.index(">", at)
+    return html[at:end], end + 1, False
+
+
+class _Nesting:
+    """Numbered elements of one kind, with the one around each; 0 is none."""
+
+    def __init__(self) -> None:
+        self.parent = [0]
+        self.open = 0   # the innermost one that is open
+
+    def enter(self) -> int:
+        self.parent.append(self.open)
+        self.open = len(self.parent) - 1
+        return self.open
+
+    def leave(self) -> None:
+        self.open = self.parent[self.open]
+
+
 def page_lines(html: str) -> list[tuple[str, int, int]]:
     """(text, characters outside links, number of the article or 0) of each block outside page furniture.
 
     Page furniture leaves an empty line, so that text on its two sides stays apart.
     What holds a main element, or the article with the most text, is no furniture,
-    whatever its names say. Articles inside another one have that one's number.
+    whatever its names say; nor is, on a page without articles, a form that holds
+    more text than the page has outside it. Articles inside another one have that
+    one's number. Time grows with the length of the page, also on broken markup.
     """
-    # with the articles and the furniture around each, outermost first
-    lines: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
+    lines: list[tuple[str, int, int, int]] = []   # with the innermost article and furniture
     words: list[str] = []
     plain = 0  # characters outside links
     stack: list[tuple[str, bool]] = []
-    furniture: list[int] = []   # numbers of the open elements that look like furniture
-    articles: list[int] = []    # numbers of the open articles and main elements
-    around: list[tuple[int, ...]] = [()]   # furniture around each article, by its number
-    kept: set[int] = set()      # what looks like furniture but holds the text
-    seen = links = 0
+    landmarks: list[int] = []           # places of LANDMARKS in the stack
+    opened: Counter[str] = Counter()    # open elements by name
+    loose = 0                           # open furniture that is LOOSE
+    hidden = 0                          # open furniture
+    furniture, articles = _Nesting(), _Nesting()
+    forms: list[int] = []               # furniture that is a form
+    around = [0]                        # innermost furniture around each article
+    kept = {0}                          # what looks like furniture but holds the text
+    links = open_quotes = 0
 
     def end_line() -> None:
         nonlocal plain
-        text = " ".join(unescape("".join(words)).split())
+        text = " ".join(unescape(ENDLESS_REFERENCE.sub("\ufffd", "".join(words))).split())
         if text:
-            lines.append((text, plain, tuple(articles), tuple(furniture)))
+            lines.append((text, plain, articles.open, furniture.open))
         words.clear()
         plain = 0
 
     def pop_to(depth: int) -> None:
-        nonlocal links
+        nonlocal links, loose, hidden
         while len(stack) > depth:
             tag, bad = stack.pop()
+            opened[tag] -= 1
             if bad:
                 end_line()
-                furniture.pop()
+                furniture.leave()
+                hidden -= 1
+                loose -= tag in LOOSE
             if tag in {"article", "main"}:
-                articles.pop()
+                articles.leave()
             links -= tag == "a"
+        while landmarks and landmarks[-1] >= depth:
+            landmarks.pop()
+
+    def keep(number: int) -> None:
+        while number not in kept:
+            kept.add(number)
+            number = furniture.parent[number]
 
-    at = 0
+    at, last = 0, html.rfind(">")   # no tag ends after the last ">"
     while at < len(html):
         match = TAG.search(html, at)
+        while match and match.start() > last and match[0] != "<!--":
+            match = TAG.search(html, match.end())
         text = html[at:match.start() if match else len(html)]
         if text:
             words.append(text)
@@ -125,14 +178,19 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
                 plain += len(text.strip())
         if not match:
             break
-        at = match.end()
-        name = match[2] or match[5]
-        if not name:
+        if match[0] == "<!--":
+            end = html.find("-->", match.start() + 2)
+            at = end + 3 if end >= 0 else len(html)
+            continue
+        if not match[2]:
+            at = html.index(">", match.end()) + 1
             continue
-        tag, closing, attributes = name.lower(), match[1] or match[4], match[3] or match[6] or ""
+        tag, closing = match[2].lower(), match[1]
+        attributes, at, ended = _tag_end(html, match.end(), open_quotes < OPEN_QUOTES)
+        open_quotes += not ended
         if tag in RAW and not closing:
             if not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at, last + 1)
                 at = end.end() if end else len(html)
             continue
         if tag not in INLINE:
@@ -140,55 +198,74 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
         elif tag == "br":
             words.append(" ")
         if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                pop_to(depth)
+            if opened[tag]:
+                pop_to(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag))
             continue
         if tag in VOID:
             continue
         if tag not in INLINE:
-            for i in range(len(stack) - 1, -1, -1):
+            for i in reversed(landmarks):
                 above = stack[i][0]
                 if above == "p" or tag in CLOSED_BY.get(above, ()):
                     pop_to(i)
                     break
                 if above in CONTAINERS:
                     break
-        if tag in {"article", "main"} and furniture and not articles:
+        if tag in {"article", "main"} and hidden and hidden == loose and not articles.open:
             # a menu, header or form that was never closed, or a form around the whole page
-            open_furniture = {name for name, bad in stack if bad}
-            if open_furniture <= {"nav", "header", "form", "head"}:
-                pop_to(0)
-        bad = _is_furniture(tag, attributes, bool(articles))
+            pop_to(0)
+        bad = _is_furniture(tag, attributes, articles.open > 0)
         if bad:
             end_line()
-            seen += 1
-            furniture.append(seen)
-            lines.append(("", 0, tuple(articles), tuple(furniture)))
+            number = furniture.enter()
+            hidden += 1
+            loose += tag in LOOSE
+            if tag == "form":
+                forms.append(number)
+            lines.append(("", 0, articles.open, number))
+        if tag in LANDMARKS:
+            landmarks.append(len(stack))
         stack.append((tag, bad))
+        opened[tag] += 1
         if tag in {"article", "main"}:
-            articles.append(len(around))
-            around.append(tuple(furniture))
+            articles.enter()
+            around.append(furniture.open)
             if tag == "main":
-                kept.update(furniture)
+                keep(furniture.open)
         links += tag == "a"
     end_line()
-    sizes = [0] * len(around)
-    for _, size, inside, hidden in lines:
-        for article in inside:
-            if len(hidden) == len(around[article]):   # no furniture within the article
-                sizes[article] += size
-    kept.update(around[sizes.index(max(sizes))])
+
+    sizes = [0] * len(around)           # text of each article outside furniture within it
+    by_furniture = [0] * len(furniture.parent)
+    for _, size, article, within in lines:
+        by_furniture[within] += size
+        if article and within == around[article]:
+            sizes[article] += size
+    outermost = [0] * len(around)
+    for article in range(len(around) - 1, 0, -1):
+        above = articles.parent[article]
+        if above and around[above] == around[article]:
+            sizes[above] += sizes[article]
+    for article in range(1, len(around)):
+        outermost[article] = outermost[articles.parent[article]] or article
+    sizes[0] = 0
+    keep(around[sizes.index(max(sizes))])
+    if len(around) == 1 and forms:
+        largest = max(forms, key=by_furniture.__getitem__)
+        if by_furniture[largest] >= max(SURGE, by_furniture[0]):
+            keep(largest)
+
+    gaps = [0] * len(furniture.parent)  # the outermost true furniture around each
+    for number in range(1, len(gaps)):
+        gaps[number] = gaps[furniture.parent[number]] or (0 if number in kept else number)
     found: list[tuple[str, int, int]] = []
     gap = 0
-    for text, size, inside, hidden in lines:
-        furniture_here = next((i for i in hidden if i not in kept), 0)
-        article = inside[0] if inside else 0
-        if furniture_here and furniture_here != gap:
-            found.append(("", 0, article))
-            gap = furniture_here
-        elif text and not furniture_here:
-            found.append((text, size, article))
+    for text, size, article, within in lines:
+        if gaps[within] and gaps[within] != gap:
+            gap = gaps[within]
+            found.append(("", 0, outermost[article]))
+        elif text and not gaps[within]:
+            found.append((text, size, outermost[article]))
     return found
 
 

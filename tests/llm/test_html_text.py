@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from strata.llm.html_text import extract_main_text, main_text
@@ -58,6 +60,33 @@ def test_linked_blocks_of_the_article_are_kept():
     assert main_text(html).split("\n") == ["Title", *listed, "Text.", *listed]
 
 
+def test_form_around_the_whole_page():
+    body = [f"Sentence number {i} of the text is here to be read." for i in range(6)]
+    page = "<form id=page><nav><a href=x>Home</a></nav><div>{}</div><footer>f</footer></form>"
+    assert main_text(page.format("".join(f"<p>{b}</p>" for b in body))).split("\n") == body
+    sign_up = "<form><p>Leave your address and read all that is new here, every single week of the year.</p></form>"
+    assert main_text("".join(f"<p>{b}</p>" for b in body) + sign_up).split("\n") == body
+
+
+def test_formulas_are_text():
+    formula = '<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding="tex">x=2</annotation></math>'
+    assert main_text(f"<article><p>So {formula} holds.</p></article>") == "So x=2 holds."
+
+
+@pytest.mark.parametrize("part", [
+    "<a ", "<a '>", "<a \"<a >\" ", "<div>", "<div class=ad>", "<div></b>", "<h1>", "<article>x", "<div class=ad><main>",
+    "</script ", "<script></script ", "<!-- ", "a" * 9 + "<"])
+def test_broken_markup_takes_time_by_its_length(part):
+    begun = time.process_time()
+    main_text("<" + "b" * 100_000 + part * (500_000 // len(part)))
+    main_text(part * (500_000 // len(part)))
+    assert time.process_time() - begun < 10   # with the square of the length it takes minutes
+
+
+def test_number_of_a_character_without_end():
+    assert main_text(f"<article><p>A&#{'1' * 5000};B</p></article>") == "A\ufffdB"
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None, "t"), (2, None, PAGE, "t"), (2, None, PAGE, "t"), (3, "u", "", "t")],
                                   "page_id long, url string, html string, text string")
