@@ -68,6 +68,13 @@ def _any_within(begins: np.ndarray, ends: np.ndarray, others: list[Span]) -> np.
     return before | after
 
 
+def _overlaps(spans: list[Span], others: list[Span]) -> np.ndarray:
+    """Which of ``spans`` share a character with one of ``others``: more of these begin before its end than end by its start."""
+    starts, stops = np.sort([s for s, _, _ in others]), np.sort([e for _, _, e in others])
+    return (starts.searchsorted([e for _, _, e in spans], "left")
+            > stops.searchsorted([s for s, _, _ in spans], "right"))
+
+
 def linked_parts(text: str, plain: list[Span]) -> list[Span]:
     """Weak candidates that complete a credential.
 
@@ -76,9 +83,9 @@ def linked_parts(text: str, plain: list[Span]) -> list[Span]:
     and endpoints count if a secret is near that itself counts.
     """
     keys = [x for x in plain if x[1] == 1]
-    taken = [(s, e) for s, _, e in plain]
     random = [(m.start(), 4, m.end()) for m in RANDOM.finditer(text) if _looks_random(m[0])]
-    random = [x for x in random if not any(s < x[2] and x[0] < e for s, e in taken)] if random else []
+    if random and plain:
+        random = [x for x, yes in zip(random, _overlaps(random, plain)) if not yes]
     if not random and not plain:
         return []
     identifiers = [(m.start(), 3, m.end()) for m in IDENTIFIER.finditer(text)]

@@ -1,7 +1,8 @@
 import hashlib
 import re
+import time
 
-from strata.llm.secrets import find_secrets, plain_secrets
+from strata.llm.secrets import find_secrets, linked_parts, plain_secrets
 from tests.llm.rows import ODD, documents
 
 # Made up for the tests; none of these opens anything.
@@ -49,3 +50,16 @@ def test_odd_rows(spark):
     got = find_secrets(documents(spark, ODD)).collect()
     assert len(got) == len(ODD) and all(r.spans == "" for r in got)
     assert plain_secrets("") == []
+
+
+def test_random_strings_inside_plain_secrets_are_not_parts():
+    text = f"client_id: reader01 password={RANDOM} {RANDOM}x"
+    spans = linked_parts(text, plain_secrets(text))
+    assert [text[a:b] for a, kind, b in spans if kind == 4] == [RANDOM + "x"]
+
+
+def test_thousands_of_secrets_in_one_text():
+    text = "".join(f"password=hunter{i} q7Rt2Lx9Vb4Nm8Zc1Ks6Wd{i:06d} client_id: reader{i}\n" for i in range(20_000))
+    begun = time.process_time()
+    assert len(linked_parts(text, plain_secrets(text))) == 40_000
+    assert time.process_time() - begun < 20   # comparing each pair takes minutes
