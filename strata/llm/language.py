@@ -23,8 +23,10 @@ from strata.llm.batches import code_points, read_documents, with_text_columns
 NGRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 14
 DIMENSIONS = 16
-# Labelled texts to learn from, about; they are drawn by a hash of the id.
-TRAINING_TEXTS = 3_000
+# Labelled texts to learn from of each language, about; they are drawn by a hash of the id.
+TEXTS_PER_LANGUAGE = 750
+# Languages that can be learned; beyond these, the ones with the fewest texts are left out.
+MOST_LANGUAGES = 400
 EPOCHS = 12
 RATE = 20.0
 TRUSTED_ACCURACY = 0.99
@@ -38,8 +40,8 @@ def held_out(doc_id: Column) -> Column:
 
 @cache
 def _letters() -> np.ndarray:
-    """Lower-case form of each character if it is a letter, else 0; letters of rarer scripts share a range."""
-    table = np.zeros(0x30000, np.uint32)
+    """Lower-case form of each character if it is a letter, else 0; the last two planes with characters have no letters."""
+    table = np.zeros(0x40000, np.uint32)
     for i in range(len(table)):
         c = chr(i)
         if c.isalpha():
@@ -50,7 +52,7 @@ def _letters() -> np.ndarray:
 def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every n-gram of letters, and the index of its text; word bounds count as a letter."""
     points, begins = code_points(texts)
-    letters = _letters()[np.minimum(points, 0x2FFFF)]
+    letters = _letters()[np.minimum(points, 0x3FFFF)]
     owner = np.repeat(np.arange(len(texts)), np.diff(np.r_[begins, len(points)]))
     # white space and signs between words become one bound
     keep = (letters > 0) | np.r_[True, letters[:-1] > 0]
@@ -139,17 +141,18 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], seed: in
     return model
 
 
-def fit(docs: DataFrame, most: int = TRAINING_TEXTS) -> LanguageModel | None:
-    """A model from about ``most`` labelled texts of ``docs``; None if there are none.
+def fit(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
+    """A model from about ``most`` labelled texts of each language of ``docs``; None if there are none.
 
-    Only documents outside the held-out fifth are used. Executors reduce each
-    text to its n-gram shares, at most ``BUCKETS`` numbers, and the driver
-    trains on those.
+    A rare language is learned from all its texts. Only documents outside the
+    held-out fifth are used. Executors reduce each text to its n-gram shares, at
+    most ``BUCKETS`` numbers, and the driver trains on those.
     """
     labelled = docs.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    total = labelled.count()
-    limit = min(1.0, most / max(total, 1)) * (1 << 30)
-    drawn = labelled.filter(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) < limit)
+    learned = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    part = F.broadcast(learned.select("lang", (F.lit(most) / F.col("count") * (1 << 30)).alias("_part")))
+    drawn = (labelled.select("doc_id", "lang", "text").join(part, "lang")
+             .filter(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) < F.col("_part")))
 
     def compute(texts: list[str]) -> dict:
         buckets, owner = ngram_buckets(texts)

@@ -100,3 +100,12 @@ def test_language_of_tables(spark, sf01):
     assert all(r.lang_pred != "und" for r in odd if r.doc_id in {4, 5, 6, 7})
     assert language.fit(docs.limit(0)) is None
     assert {r.lang_pred for r in language.identify_languages(documents(spark, ODD), None).collect()} == {"und"}
+
+
+def test_a_rare_language_is_learned(spark):
+    """Made-up texts; one in a hundred is in a script of its own."""
+    rows = [(i, prose(i, 12), "xa") for i in range(3000)]
+    rows += [(5000 + i, "".join(random.Random(i).choices("\U00030000\U00030001\U00030002 ", k=40)), "xb") for i in range(30)]
+    model = language.fit(documents(spark, rows), 100)
+    assert model.languages == ["xa", "xb"]
+    assert model.predict(["\U00030000\U00030002", prose(9999, 12), "\U0001F600"])[0] == ["xb", "xa", "und"]
