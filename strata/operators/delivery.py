@@ -8,6 +8,8 @@ stored state because it is order-insensitive.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,15 +141,11 @@ def overflows(dims: dict[str, DataFrame], lengths: dict[str, dict[str, int]] = D
     """Values longer than their declared length, in Unicode characters."""
     parts = []
     for table, cols in lengths.items():
-        df = dims[table]
-        for col, limit in cols.items():
-            parts.append(df.filter(F.char_length(col) > limit).select(
-                F.lit(table).alias("table_name"), "id", F.lit(col).alias("column_name"),
-                F.char_length(col).cast("int").alias("length")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        values = F.array(*[F.struct(F.lit(col).alias("column_name"), F.char_length(col).cast("int").alias("length"),
+                                    F.lit(limit).alias("most")) for col, limit in cols.items()])
+        parts.append(dims[table].select(F.lit(table).alias("table_name"), "id", F.inline(values))
+                     .filter("length > most").drop("most"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def distinct_diners(feed: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -155,13 +153,15 @@ def distinct_diners(feed: DataFrame, lg_k: int = 14) -> DataFrame:
 
     Diners come from a DataSketches HLL sketch (exact coupons while small,
     about 0.8 % relative error at lg_k = 14 beyond); NULL customers are left out.
+    The two figures are aggregated apart, so that sketches are made from the feed
+    itself and not once per distinct order.
     """
-    g = feed.groupBy("restaurant_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.hll_sketch_agg("customer_id", lg_k).alias("_s"))
-    return g.select("restaurant_id", "orders",
-                    F.coalesce(F.hll_sketch_estimate("_s"), F.lit(0)).cast("double").alias(
-                        "diners"))
+    exact = feed.select("restaurant_id", "order_id").distinct().groupBy("restaurant_id").agg(
+        F.count("order_id").alias("orders"))
+    estimate = feed.groupBy("restaurant_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
+                                                 .cast("double").alias("diners"))
+    return exact.unionByName(estimate, allowMissingColumns=True).groupBy("restaurant_id").agg(
+        F.max("orders").alias("orders"), F.coalesce(F.max("diners"), F.lit(0.0)).alias("diners"))
 
 
 def retention_cohorts(orders: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.calendar import year_month
 from strata.operators.clean import file_period
+from strata.session import checked_broadcast, shared_dir
 
 NULL_PROFILE_COLUMNS = [
     "VendorID", "passenger_count", "trip_distance", "fare_amount", "total_amount",
@@ -104,8 +105,12 @@ def duplicate_report(raw: DataFrame, key: str = "trip_id", origin: str = "source
 
     Agreement is min(row) <=> max(row) over the non-origin columns: struct
     ordering treats NULL as equal to NULL and NaN as equal to NaN, and both
-    aggregates combine map-side, so no group is ever collected.
+    aggregates combine map-side, so no group is ever collected. Repeated keys are
+    found first, so that only their rows are compared.
     """
+    shared_dir(raw.sparkSession)
+    repeated = raw.groupBy(key).count().filter("count > 1").select(F.col(key).alias("_key")).checkpoint()
+    raw = raw.join(checked_broadcast(repeated), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
     payload = F.struct(*[F.col(c) for c in raw.columns if c not in (key, origin)])
     g = raw.groupBy(key).agg(
         F.count(F.lit(1)).alias("copies"),
@@ -114,7 +119,7 @@ def duplicate_report(raw: DataFrame, key: str = "trip_id", origin: str = "source
         F.min(payload).alias("_lo"),
         F.max(payload).alias("_hi"),
     )
-    return g.filter(F.col("copies") > 1).select(
+    return g.select(
         key, "copies", F.col("files").cast("bigint"), "first_file",
         F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
     )

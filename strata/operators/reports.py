@@ -141,9 +141,8 @@ def monthly_revenue_trend(fact: DataFrame) -> DataFrame:
 
 
 def zone_pair_routes(fact: DataFrame, k: int = 20) -> DataFrame:
-    g = fact.groupBy("pickup_location_id", "dropoff_location_id").agg(
-        F.first("pickup_zone", ignorenulls=True).alias("pickup_zone"),
-        F.first("dropoff_zone", ignorenulls=True).alias("dropoff_zone"),
+    # a zone has one name, so the names only keep the grouping on hashes
+    g = fact.groupBy("pickup_location_id", "dropoff_location_id", "pickup_zone", "dropoff_zone").agg(
         F.count(F.lit(1)).alias("trips"),
         exact_sum("fare_amount", 15).alias("revenue"),
     )

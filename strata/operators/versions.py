@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
+CHANGES_SCHEMA = "version int, key string, inserted long, updated long, deleted long"
+
+
 class VersionError(LookupError):
     """A version that was never written."""
 
@@ -86,20 +90,26 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(n))
 
     def history(self, key: str) -> DataFrame:
-        """Versions newest first, with rows and inserted/updated/deleted key counts."""
-        audit = self.audit().collect()
-        parts = []
-        prev = None
-        for row in sorted(audit, key=lambda r: r["version"]):
-            cur = self.read(row["version"])
-            parts.append(change_counts(prev, cur, key).select(
-                F.lit(row["version"]).cast("int").alias("version"), "inserted", "updated",
-                "deleted"))
-            prev = cur
-        counts = parts[0]
-        for p in parts[1:]:
-            counts = counts.unionByName(p)
-        return self.audit().join(counts, "version").select(
+        """Versions newest first, with rows and inserted/updated/deleted key counts.
+
+        Versions never change, so each one is compared with the one before it only
+        once; the counts are kept beside the audit.
+        """
+        path = f"{self.root}/_changes"
+        counted: dict[int, tuple] = {}
+        if path_exists(self.spark, path):
+            stored = self.spark.read.schema(CHANGES_SCHEMA).parquet(path).filter(F.col("key") == key)
+            counted = {r["version"]: tuple(r) for r in stored.collect()}
+        missing = [n for n in sorted(self._known()) if n not in counted]
+        if missing:
+            parts = [change_counts(self.read(n - 1) if n else None, self.read(n), key).select(
+                F.lit(n).alias("version"), F.lit(key).alias("key"), "inserted", "updated", "deleted")
+                for n in missing]
+            new = reduce(DataFrame.unionByName, parts).collect()
+            self.spark.createDataFrame(new, CHANGES_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+            counted |= {r["version"]: tuple(r) for r in new}
+        counts = self.spark.createDataFrame(list(counted.values()), CHANGES_SCHEMA)
+        return self.audit().join(F.broadcast(counts), "version").select(
             "version", "operation", "rows", "inserted", "updated", "deleted", "written_at"
         ).orderBy(F.desc("version"))
 
@@ -108,7 +118,8 @@ def _signature(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per key: number of distinct rows and an order-free hash of them."""
     cols = [F.col(c) for c in columns]
     row_hash = F.xxhash64(*cols, *[c.isNull() for c in cols])
-    return df.select(key, *columns).distinct().groupBy(key).agg(
+    # partitioned by key first, so that the comparison of rows, the grouping and the join share one shuffle
+    return df.select(key, *columns).repartition(F.col(key)).distinct().groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(row_hash.cast("decimal(38,0)")).alias("_h"))
 
 

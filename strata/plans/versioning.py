@@ -9,14 +9,14 @@ folder of the session's shared directory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.labels import PAYMENT_NAMES, label_of
 from strata.operators.versions import VersionedTable, rename_and_add, set_where
 from strata.plans.taxi import silver
-from strata.session import run_dir
+from strata.session import run_dir, shared_dir
 
 UPLIFT = "1.10"  # the fare and total rise applied to vendor 1 in version 1
 
@@ -49,16 +49,26 @@ def one_row_per_key(df: DataFrame, key: str = "trip_id") -> DataFrame:
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "trip_id") -> DataFrame:
-    """Old and new fare per key present in both versions, with the exact difference."""
-    a, b = old.distinct(), new.distinct()
-    for side, df in (("old", a), ("new", b)):
-        dupes = df.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
+    """Old and new fare per key present in both versions, with the exact difference.
+
+    Rows of one key have to be copies. Each side is partitioned by key once, for the
+    removal of copies, the grouping and the join.
+    """
+    def one_per_key(df: DataFrame, side: str, **values: Column) -> DataFrame:
+        return df.repartition(F.col(key)).distinct().groupBy(key).agg(
+            (F.count(F.lit(1)) > 1).alias(f"_{side}_differ"), *[F.max(c).alias(n) for n, c in values.items()])
+
+    fare = F.col("fare_amount").cast("decimal(18,2)")
+    old_f = one_per_key(old, "old", old_fare=fare)
+    new_f = one_per_key(new, "new", new_fare=fare, vendor_id=F.col("vendor_id"))
+    shared_dir(old.sparkSession)
+    j = new_f.join(old_f, key, "full").checkpoint()
+    for side in ("old", "new"):
+        dupes = j.filter(f"_{side}_differ").limit(1).collect()
         if dupes:
             raise DuplicateKeyError(f"{side} version has several rows for {key} {dupes[0][key]}")
-    old_f = a.select(key, F.col("fare_amount").cast("decimal(18,2)").alias("old_fare"))
-    new_f = b.select(key, "vendor_id", F.col("fare_amount").cast("decimal(18,2)").alias("new_fare"))
-    j = new_f.join(old_f, key, "inner")
-    return j.select(key, "vendor_id", "old_fare", "new_fare",
+    both = F.col("_old_differ").isNotNull() & F.col("_new_differ").isNotNull() & F.col(key).isNotNull()
+    return j.filter(both).select(key, "vendor_id", "old_fare", "new_fare",
                     (F.col("new_fare") - F.col("old_fare")).cast("decimal(18,2)").alias(
                         "fare_difference"))
 
