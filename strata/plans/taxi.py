@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import clean, dimensions, occupancy, profile, quality, reports, star
+from strata.operators import clean, dimensions, drift, occupancy, profile, quality, reports, restatements, star
 from strata.session import run_dir
-from strata.sources.tables import trips, zones
+from strata.sources.tables import read_table, trips, zones
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,3 +210,13 @@ def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_cube(gold_fact(spark, data_dir))
+
+
+def monthly_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how differently each monthly file is distributed from the one before it."""
+    return drift.file_drift(trips(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's trips and revenue changed after they were first reported."""
+    return restatements.restatements(trips(spark, data_dir), read_table(spark, data_dir, "trip_corrections"))

@@ -498,3 +498,54 @@ SELECT pickup_location_id, date_trunc('hour', pickup_datetime) AS window_start,
 FROM ({CLEAN_TRIPS.replace('FROM taxi_trips', 'FROM records')}) c
 GROUP BY ALL
 """
+
+_CODES = ["VendorID", "passenger_count", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
+          "payment_type"]
+_MEASURES = ["trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+             "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee"]
+_CELLS = " UNION ALL ".join(
+    [f"SELECT source_file, '{c}' AS name, CAST({c} AS VARCHAR) AS code, NULL::DOUBLE AS number FROM taxi_trips" for c in _CODES]
+    + [f"SELECT source_file, '{c}', NULL, {c} FROM taxi_trips" for c in _MEASURES])
+
+MONTHLY_FILE_DRIFT = f"""
+WITH files AS (SELECT source_file AS now, count(*) AS size FROM taxi_trips GROUP BY 1),
+pairs AS (SELECT *, lag(now) OVER (ORDER BY now) AS before, lag(size) OVER (ORDER BY now) AS size_before FROM files),
+apart AS (
+    SELECT now, name, code, number,
+           count(*) FILTER (WHERE source_file = now) / size - count(*) FILTER (WHERE source_file = before) / size_before AS d
+    FROM ({_CELLS}) JOIN pairs ON source_file IN (now, before) WHERE before IS NOT NULL
+    GROUP BY now, name, code, number, size, size_before),
+running AS (
+    SELECT *, sum(d) OVER (PARTITION BY now, name ORDER BY number NULLS FIRST) AS distance FROM apart)
+SELECT regexp_extract(now, '(\\d{{4}}-\\d{{2}})', 1) AS source_month, name AS "column",
+       round(CASE WHEN name IN ({", ".join(f"'{c}'" for c in _CODES)}) THEN sum(abs(d)) / 2
+                  ELSE max(abs(distance)) END, 6) AS difference
+FROM running GROUP BY now, name
+"""
+
+# The whole state at the end of every month, and where it differs from the month before
+REVENUE_RESTATEMENTS = f"""
+WITH months AS (
+    SELECT DISTINCT regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) AS known FROM taxi_trips
+    UNION SELECT DISTINCT strftime(corrected_at, '%Y-%m') FROM trip_corrections),
+corrections AS (
+    SELECT known, c.* EXCLUDE corrected_at FROM trip_corrections c JOIN months ON strftime(corrected_at, '%Y-%m') <= known
+    QUALIFY row_number() OVER (PARTITION BY known, trip_id ORDER BY corrected_at DESC) = 1),
+records AS (
+    SELECT * FROM corrections UNION ALL
+    SELECT known, t.* FROM taxi_trips t JOIN months ON regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) <= known
+    WHERE (known, trip_id) NOT IN (SELECT (known, trip_id) FROM corrections)),
+valid AS (
+    SELECT known, strftime(pickup_datetime, '%Y-%m') AS month, CAST(fare_amount AS DECIMAL(18,2)) AS fare
+    FROM ({STANDARDIZED_TRIPS.replace('SELECT trip_id', 'SELECT known, trip_id').replace('FROM taxi_trips', 'FROM records')})
+    WHERE {KEEP_PREDICATE}),
+states AS (
+    SELECT m.month, known, count(fare) AS trips, CAST(coalesce(sum(fare), 0) AS DECIMAL(18,2)) AS revenue
+    FROM (SELECT DISTINCT month FROM valid) m CROSS JOIN months LEFT JOIN valid v USING (month, known) GROUP BY ALL),
+changes AS (
+    SELECT *, trips - lag(trips, 1, 0) OVER w AS trips_change,
+           CAST(revenue - lag(revenue, 1, 0) OVER w AS DECIMAL(18,2)) AS revenue_change
+    FROM states WINDOW w AS (PARTITION BY month ORDER BY known))
+SELECT month AS pickup_month, known AS known_month, trips, revenue, trips_change, revenue_change
+FROM changes WHERE trips_change <> 0 OR revenue_change <> 0
+"""

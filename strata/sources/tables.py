@@ -41,6 +41,8 @@ TRIPS_SCHEMA = _schema(
     ("source_file", _S),
 )
 
+CORRECTIONS_SCHEMA = T.StructType([*TRIPS_SCHEMA.fields, T.StructField("corrected_at", _TS)])
+
 ZONES_SCHEMA = _schema(("LocationID", _I), ("Borough", _S), ("Zone", _S), ("service_zone", _S))
 
 CUSTOMER_DIM_SCHEMA = _schema(
@@ -97,6 +99,7 @@ ORDERS_SCHEMA = _schema(
 
 SCHEMAS = {
     "taxi_trips": TRIPS_SCHEMA,
+    "trip_corrections": CORRECTIONS_SCHEMA,
     "taxi_zones": ZONES_SCHEMA,
     "customer_dim": CUSTOMER_DIM_SCHEMA,
     "customer_updates": CUSTOMER_UPDATES_SCHEMA,

@@ -12,16 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.money import cents
 from strata.operators import clean
 from strata.session import path_exists
-from strata.sources.tables import TRIPS_SCHEMA
+from strata.sources.tables import CORRECTIONS_SCHEMA, TRIPS_SCHEMA
 from strata.streaming.trips import latest_by_batch, prefer_rocksdb, read_file_stream, run_to_end
 
-CORRECTIONS_SCHEMA = T.StructType([*TRIPS_SCHEMA.fields, T.StructField("corrected_at", T.TimestampNTZType())])
-
 
 def _windowed(records: DataFrame) -> DataFrame:
     """Trip id, time of correction (null for landed rows), validity, and the window and fare of each record."""
