@@ -160,14 +160,31 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("begin") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def store_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Writes ``docs`` to a new token table in the shared folder and reads it back.
+def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id`` and ``ids`` (the end id included) of every stored document, for training.
+
+    Blocks are decoded and checked one segment at a time.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                bounds = np.cumsum([0, *row["doc_lengths"]])
+                ids = id_coder.decode(row["data"], row["block_sizes"], row["block_sums"], int(bounds[-1]))
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), lists], names=["doc_id", "ids"])
+
+    return spark.read.schema(SEGMENT_SCHEMA).parquet(path).mapInArrow(run, "doc_id long, ids array<int>")
+
+
+def store_tokens(docs: DataFrame, tokenizer_file: str | None = None, path: str | None = None) -> DataFrame:
+    """Writes ``docs`` to a new token table at ``path``, by default in the shared folder, and reads it back.
 
     The tokenizer file defaults to ``byte_bpe_50k.json`` in the folder that the
     environment variable TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
-    path = run_dir(spark, "tokens")
+    path = path or run_dir(spark, "tokens")
     write_tokens(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return read_token_table(spark, path)
 
