@@ -53,6 +53,12 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return int(fs.getFileStatus(hpath).getLen())
 
 
+def matches_folder(spark: SparkSession, pattern: str) -> bool:
+    """True when a folder is among what the glob ``pattern`` matches."""
+    hpath, fs = _fs(spark, pattern)
+    return any(status.isDirectory() for status in fs.globStatus(hpath) or [])
+
+
 SOURCE_CHECK_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType(), False),
     T.StructField("bytes", T.LongType(), True),

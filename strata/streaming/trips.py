@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions.money import exact_sum
 from strata.operators import clean
 from strata.operators.delivery import latest_per_key
+from strata.sources.files import matches_folder
 from strata.sources.tables import TRIPS_SCHEMA
 
 ROCKSDB_PROVIDER = (
@@ -33,9 +34,14 @@ BATCH_BYTES = 64 << 30
 
 def read_file_stream(spark: SparkSession, folder: str, pattern: str, schema,
                      bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``pattern``, as a stream."""
-    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-            .option("pathGlobFilter", pattern).parquet(folder))
+    """Parquet tables of ``folder`` whose names match ``pattern``, as a stream.
+
+    A table is one file or a folder of files, as Spark writes it.
+    """
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    if matches_folder(spark, f"{folder}/{pattern}"):
+        return stream.parquet(f"{folder}/{pattern}")
+    return stream.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def read_trip_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
