@@ -21,3 +21,10 @@ def folders(spark, sf001, tmp_path_factory) -> str:
 def test_cleaning(spark, sf001, folders):
     assert rows_of_spark(streams.stream_bronze_to_silver(spark, folders)) == rows_of_spark(
         streams.stream_bronze_to_silver(spark, sf001))
+
+
+def test_deduplication(spark, folders):
+    got = rows_of_spark(streams.stream_dedup_trips(spark, folders))
+    fed = read_table(spark, folders, "taxi_trips")
+    assert len(got) == len({r[0] for r in got}) == fed.select("trip_id").distinct().count()
+    assert set(got) <= set(rows_of_spark(fed))
