@@ -28,3 +28,8 @@ def test_deduplication(spark, folders):
     fed = read_table(spark, folders, "taxi_trips")
     assert len(got) == len({r[0] for r in got}) == fed.select("trip_id").distinct().count()
     assert set(got) <= set(rows_of_spark(fed))
+
+
+def test_late_corrections(spark, sf001, folders):
+    assert rows_of_spark(streams.stream_late_trip_corrections(spark, folders)) == rows_of_spark(
+        streams.stream_late_trip_corrections(spark, sf001))
