@@ -33,3 +33,8 @@ def test_deduplication(spark, folders):
 def test_late_corrections(spark, sf001, folders):
     assert rows_of_spark(streams.stream_late_trip_corrections(spark, folders)) == rows_of_spark(
         streams.stream_late_trip_corrections(spark, sf001))
+
+
+def test_order_state(spark, sf001, folders):
+    assert rows_of_spark(streams.stream_order_state(spark, folders)) == rows_of_spark(
+        streams.stream_order_state(spark, sf001))
