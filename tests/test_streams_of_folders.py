@@ -38,3 +38,8 @@ def test_late_corrections(spark, sf001, folders):
 def test_order_state(spark, sf001, folders):
     assert rows_of_spark(streams.stream_order_state(spark, folders)) == rows_of_spark(
         streams.stream_order_state(spark, sf001))
+
+
+def test_zone_revenue(spark, sf001, folders):
+    assert rows_of_spark(streams.stream_zone_hourly_revenue(spark, folders)) == rows_of_spark(
+        streams.stream_zone_hourly_revenue(spark, sf001))
