@@ -39,17 +39,18 @@ TAXI_TABLES = {
     ),
 }
 
+# The ids of customers, restaurants and riders are as wide as in their feeds.
 FOOD_TABLES = {
-    "dim_customer": ("id INT NOT NULL, customer_name VARCHAR(100), customer_city VARCHAR(30), "
+    "dim_customer": ("id BIGINT NOT NULL, customer_name VARCHAR(100), customer_city VARCHAR(30), "
                      "customer_email VARCHAR(50)", "id", {}),
-    "dim_restaurant": ("id INT NOT NULL, restaurant_name VARCHAR(100), cuisine_type VARCHAR(30), "
+    "dim_restaurant": ("id BIGINT NOT NULL, restaurant_name VARCHAR(100), cuisine_type VARCHAR(30), "
                        "restaurant_city VARCHAR(30)", "id", {}),
-    "dim_rider": ("id INT NOT NULL, rider_name VARCHAR(100), rider_phone VARCHAR(15)", "id", {}),
+    "dim_rider": ("id BIGINT NOT NULL, rider_name VARCHAR(100), rider_phone VARCHAR(15)", "id", {}),
     "dim_date": ("date_key INT NOT NULL, full_date DATE, day INT, month INT, "
                  "month_name VARCHAR(10), quarter VARCHAR(10), year INT, is_weekend BOOLEAN, "
                  "is_holiday BOOLEAN", "date_key", {}),
     "fact_deliveries": (
-        "order_id BIGINT NOT NULL, customer_key INT, restaurant_key INT, rider_key INT, "
+        "order_id BIGINT NOT NULL, customer_key BIGINT, restaurant_key BIGINT, rider_key BIGINT, "
         "order_date_key INT, delivery_date_key INT, items_ordered INT, "
         "total_amount DECIMAL(10,2), delivery_fee DECIMAL(10,2), order_status VARCHAR(30), "
         "payment_method VARCHAR(50)",

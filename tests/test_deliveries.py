@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.plans import lakehouse, taxi
 from strata.session import local_path
 from strata.sources import lake
-from strata.sources.tables import trips, zones
+from strata.sources.tables import read_table, trips, zones
 from tests.compare import rows_of_spark
 
 
@@ -76,3 +76,15 @@ def test_star_tables_hold_their_facts(spark, sf001, tmp_path):
     tables = {r["table_name"]: r for r in lakehouse.create_star_tables(spark, sf001, str(tmp_path / "w")).collect()}
     assert tables["fact_taxi_trips"]["rows"] == taxi.silver(spark, sf001).count()
     assert tables["fact_taxi_trips"]["foreign_keys"] > 0 and tables["dim_location"]["rows"] == 0
+
+
+def test_star_tables_take_ids_beyond_32_bits(spark, sf001, tmp_path):
+    wide = [F.col(c) + 10_000_000_000 for c in ("customer_id", "restaurant_id", "rider_id")]
+    orders = read_table(spark, sf001, "delivery_orders")
+    orders.withColumns(dict(zip(("customer_id", "restaurant_id", "rider_id"), wide))).write.parquet(
+        str(tmp_path / "delivery_orders.parquet"))
+    trips(spark, sf001).write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    lakehouse.create_star_tables(spark, str(tmp_path), str(tmp_path / "w"))
+    kept = spark.table("food_dw.fact_deliveries").agg(F.min("customer_key"), F.min("restaurant_key"), F.min("rider_key"))
+    assert min(kept.first()) > 10_000_000_000
+    assert spark.table("food_dw.fact_deliveries").count() == orders.select("order_id").distinct().count()
