@@ -130,8 +130,8 @@ def first_delivery(raw: DataFrame, key: str = "trip_id", origin: str = "source_f
     dropoff, then greatest total, then greatest fare (NULL lowest, NaN highest),
     then the smallest remaining columns in table order.
 
-    ``row_number`` over a window partitioned by key; Spark limits each group
-    to its first row before the final sort (WindowGroupLimit).
+    ``row_number`` over a window partitioned by key. Rows are dealt out by key first,
+    so that no task sorts all rows it reads, only its share of the keys.
     """
     ranked = [origin, "tpep_dropoff_datetime", "total_amount", "fare_amount"]
     order = [F.asc(origin), F.desc_nulls_last("tpep_dropoff_datetime"),
@@ -139,4 +139,4 @@ def first_delivery(raw: DataFrame, key: str = "trip_id", origin: str = "source_f
     # remaining columns break any tie left, so the survivor never depends on row order
     order += [F.asc_nulls_last(c) for c in raw.columns if c not in ranked and c != key]
     w = Window.partitionBy(key).orderBy(*order)
-    return raw.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return raw.repartition(F.col(key)).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrameWriter
 
+from strata.operators.profile import first_delivery
 from strata.sources import lake
 
 
+def below_the_exchanges(df) -> str:
+    """The steps of the plan that run before rows are dealt out."""
+    return df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange hashpartitioning")[2]
+
+
 def test_months_are_written_without_sorting(spark, tmp_path, monkeypatch):
     setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (
@@ -17,3 +23,9 @@ def test_months_are_written_without_sorting(spark, tmp_path, monkeypatch):
     assert min(seen) >= 6 and spark.conf.get(setting) == before
     for name in ("months", "table"):
         assert spark.read.parquet(str(tmp_path / name)).selectExpr("id", "month").exceptAll(rows).count() == 0
+
+
+def test_one_landed_row_per_key_is_sorted_after_dealing_out(spark):
+    rows = spark.range(9).selectExpr("id AS trip_id", "'a' AS source_file", "id AS tpep_dropoff_datetime",
+                                     "id AS total_amount", "id AS fare_amount")
+    assert "Sort" not in below_the_exchanges(first_delivery(rows))
