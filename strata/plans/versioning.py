@@ -40,12 +40,14 @@ def with_payment_method(df: DataFrame) -> DataFrame:
 
 def one_row_per_key(df: DataFrame, key: str = "trip_id") -> DataFrame:
     """Identical rows once; of differing rows, the latest dropoff, then total, then fare,
-    then the smallest remaining columns in table order."""
+    then the smallest remaining columns in table order.
+
+    Rows are dealt out by key first, so that no task sorts all rows it reads."""
     ranked = ["dropoff_datetime", "total_amount", "fare_amount"]
     order = [F.desc_nulls_last(c) for c in ranked]
     order += [F.asc_nulls_last(c) for c in df.columns if c not in ranked and c != key]
     w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return df.repartition(F.col(key)).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "trip_id") -> DataFrame:

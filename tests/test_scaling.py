@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrameWriter
 
 from strata.operators.profile import first_delivery
+from strata.plans.versioning import one_row_per_key
 from strata.sources import lake
 
 
@@ -29,3 +30,8 @@ def test_one_landed_row_per_key_is_sorted_after_dealing_out(spark):
     rows = spark.range(9).selectExpr("id AS trip_id", "'a' AS source_file", "id AS tpep_dropoff_datetime",
                                      "id AS total_amount", "id AS fare_amount")
     assert "Sort" not in below_the_exchanges(first_delivery(rows))
+
+
+def test_one_version_row_per_key_is_sorted_after_dealing_out(spark):
+    rows = spark.range(9).selectExpr("id AS trip_id", "id AS dropoff_datetime", "id AS total_amount", "id AS fare_amount")
+    assert "Sort" not in below_the_exchanges(one_row_per_key(rows))
