@@ -115,12 +115,15 @@ class VersionedTable:
 
 
 def _signature(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per key: number of distinct rows and an order-free hash of them."""
+    """Per key: number of distinct rows and an order-free hash of them.
+
+    Rows are told apart by their hashes, so only these are shuffled.
+    """
     cols = [F.col(c) for c in columns]
     row_hash = F.xxhash64(*cols, *[c.isNull() for c in cols])
     # partitioned by key first, so that the comparison of rows, the grouping and the join share one shuffle
-    return df.select(key, *columns).repartition(F.col(key)).distinct().groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(row_hash.cast("decimal(38,0)")).alias("_h"))
+    return df.select(key, row_hash.alias("_row")).repartition(F.col(key)).distinct().groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("_row").cast("decimal(38,0)")).alias("_h"))
 
 
 def change_counts(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:

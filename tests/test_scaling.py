@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrameWriter
 
 from strata.operators.profile import first_delivery
+from strata.operators.versions import change_counts
 from strata.plans.versioning import one_row_per_key
 from strata.sources import lake
 
@@ -35,3 +36,10 @@ def test_one_landed_row_per_key_is_sorted_after_dealing_out(spark):
 def test_one_version_row_per_key_is_sorted_after_dealing_out(spark):
     rows = spark.range(9).selectExpr("id AS trip_id", "id AS dropoff_datetime", "id AS total_amount", "id AS fare_amount")
     assert "Sort" not in below_the_exchanges(one_row_per_key(rows))
+
+
+def test_versions_are_compared_by_hashes(spark):
+    old = spark.range(9).selectExpr("id AS trip_id", "repeat('x', 100) AS text")
+    counts = change_counts(old, old.selectExpr("trip_id + 1 AS trip_id", "if(trip_id = 3, 'y', text) AS text"), "trip_id")
+    assert "xxhash64" in below_the_exchanges(counts)
+    assert tuple(counts.first()) == (1, 1, 1)
