@@ -32,16 +32,16 @@ def list_files(spark: SparkSession, root: str, data_only: bool = True) -> list[F
     hpath, fs = _fs(spark, root)
     if not fs.exists(hpath):
         return []
-    out = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        rel_parts = str(p.toString())[len(str(fs.makeQualified(hpath).toString())):].split("/")
-        if data_only and any(part.startswith(("_", ".")) for part in rel_parts if part):
-            continue
-        out.append(FileEntry(p.toString(), p.getName(), int(st.getLen()),
-                             int(st.getModificationTime())))
+    out, above, folders = [], len(fs.makeQualified(hpath).toString()), [hpath]
+    while folders:
+        for st in fs.listStatus(folders.pop()):  # listFiles would also look up the permissions of every file
+            path = st.getPath().toString()
+            if data_only and any(part.startswith(("_", ".")) for part in path[above:].split("/") if part):
+                continue
+            if st.isDirectory():
+                folders.append(st.getPath())
+            else:
+                out.append(FileEntry(path, path.rsplit("/", 1)[1], int(st.getLen()), int(st.getModificationTime())))
     return out
 
 
