@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources.files import list_files
 
+# Cores for each file landed at the same time; a file writes only its own folder.
+CORES_PER_FILE = 2
+
 REPORT = "source_file string, column_name string, difference string, file_type string, table_type string, misfits long, landed boolean"
 
 
@@ -37,8 +42,10 @@ def land_drifted(spark: SparkSession, folder: str, target: str, table: T.StructT
     """
     paths = {e.name: e.path for e in list_files(spark, folder)}
     files = {name: spark.read.parquet(path) for name, path in paths.items()}
-    wanted, report = table_with_new_columns(table, {n: df.schema for n, df in files.items()}), []
-    for name, rows in sorted(files.items()):
+    wanted = table_with_new_columns(table, {n: df.schema for n, df in files.items()})
+
+    def land(name: str) -> list[tuple]:
+        rows = files[name]
         held = {f.name.lower(): f for f in rows.schema}
         columns, misfits, differences = [], {}, []
         for place, f in enumerate(wanted):
@@ -61,7 +68,10 @@ def land_drifted(spark: SparkSession, folder: str, target: str, table: T.StructT
         fits = not any(counts.values())
         if fits:
             rows.select(*columns).write.mode("overwrite").parquet(f"{target}/rows/file={name}")
-        report += [(name, column, what, own and own.dataType.simpleString(), f.dataType.simpleString(),
+        return [(name, column, what, own and own.dataType.simpleString(), f.dataType.simpleString(),
                     counts.get(column, 0) if what == "type" else 0, fits) for column, what, own, f in differences]
+
+    with ThreadPoolExecutor(max_workers=max(1, spark.sparkContext.defaultParallelism // CORES_PER_FILE)) as pool:
+        report = [difference for found in pool.map(land, sorted(files)) for difference in found]
     spark.createDataFrame(report, REPORT).coalesce(1).write.mode("overwrite").parquet(f"{target}/differences")
     return spark.read.schema(wanted).option("recursiveFileLookup", True).parquet(f"{target}/rows")
