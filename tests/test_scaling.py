@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrameWriter
 
 from strata.operators.profile import first_delivery
@@ -27,6 +28,15 @@ def test_months_are_written_without_sorting(spark, tmp_path, monkeypatch):
         assert spark.read.parquet(str(tmp_path / name)).selectExpr("id", "month").exceptAll(rows).count() == 0
 
 
+def test_several_tasks_can_read_a_written_file(spark, tmp_path):
+    rows = spark.range(0, 5_000_000, 1, 1).selectExpr("xxhash64(id) AS value", "1 AS month")
+    lake.write_months(rows, str(tmp_path / "months"), ["month"])
+    lake.write_table(rows, str(tmp_path / "table"))
+    for name in ("months", "table"):
+        file, = ds.dataset(str(tmp_path / name), format="parquet").get_fragments()
+        assert file.num_row_groups > 1 and file.count_rows() == 5_000_000
+
+
 def test_one_landed_row_per_key_is_sorted_after_dealing_out(spark):
     rows = spark.range(9).selectExpr("id AS trip_id", "'a' AS source_file", "id AS tpep_dropoff_datetime",
                                      "id AS total_amount", "id AS fare_amount")
