@@ -30,7 +30,7 @@ def chunks(column: pa.Array, most: int = CHUNK_CHARS) -> Iterator[tuple[int, int
     A longer text has a range of its own. Only one range at a time is turned into Python strings.
     """
     sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
-    texts = lambda a, b: [t or "" for t in column.slice(a, b - a).to_pylist()]
+    texts = lambda a, b: ["" if t is None else t for t in column.slice(a, b - a).to_pylist()]
     begin, held = 0, 0
     for i, size in enumerate(sizes):
         if held and held + size > most:

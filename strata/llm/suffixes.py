@@ -11,14 +11,17 @@ bytes go. Places are brought next to each other by sorting suffixes, on samples:
 * Suffixes that begin with the same ``LENGTH`` bytes now are neighbours.
 
 Only text that can matter is sorted. Each string holds an anchor, the least hash
-among its first places, followed by a gram. Where no gram occurs twice, nothing is
-repeated. Strings around one anchor that are equal as a whole are known to be
-repeated, and one copy of them stands for all in the sort.
+among its first places. Strings with the same anchor at about the same distance
+share a gram, and where no gram occurs twice, nothing is repeated. Strings around
+one anchor that are equal as a whole are known to be repeated, and one copy of them
+stands for all in the sort. What is left is looked at again with closer distances,
+so that the sort gets the places around the ends of repeated passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +29,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.batches import cut, read_documents
-from strata.session import run_dir
+from strata.llm.batches import chunks, read_documents
+from strata.session import freeing_shuffles, run_dir
 
 LENGTH = 200
 ANCHOR_AMONG = 128  # places at the start of a string that its anchor is chosen from
-GRAM = LENGTH - ANCHOR_AMONG + 1
+WIDTHS = (ANCHOR_AMONG, 16)  # distances to the anchor taken together, at the first look and the next
+ROWS_TOGETHER = 100_000  # handed over at once
 CUT_BYTES = 8       # bytes that decide on a cut after them; about every eighth place is one
 LONGEST_SYMBOL = 32  # without a cut for so long, every place is one
 SETTLED = CUT_BYTES + LONGEST_SYMBOL  # from here on, equal strings are cut alike
@@ -48,9 +52,11 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def anchored_ranges(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ranges of places (first, last) at which strings with the same anchor start, and the anchors."""
-    places = len(text) - LENGTH + 1
+def anchored_ranges(text: bytes, places: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of the first ``places`` places (first, last) whose strings share a gram, and where that begins.
+
+    They have the same anchor, and their distances to it, divided by ``width``, are the same whole number.
+    """
     if places <= 0:
         return (np.zeros(0, np.int64),) * 3
     hashes = _eights(np.frombuffer(text, np.uint8))
@@ -60,31 +66,51 @@ def anchored_ranges(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     anchor = (least[:places] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    new = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+    gram = anchor - (anchor - np.arange(places)) // width * width
+    new = np.flatnonzero((gram[1:] != gram[:-1]) | (anchor[1:] != anchor[:-1])) + 1
     first = np.concatenate([[0], new])
-    return first, np.concatenate([new - 1, [places - 1]]), anchor[first]
+    return first, np.concatenate([new - 1, [places - 1]]), gram[first]
 
 
-def _anchors(docs: DataFrame, whole: bool) -> DataFrame:
-    """The gram after each anchor; if ``whole``, also where its strings are and a digest of all their bytes."""
-    fields = ["id", "text_hash", "first", "last", "gram", "region"] if whole else ["gram"]
+def _together(parts: Iterator[list], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Columns made text by text, as few record batches; the first column's length counts."""
+    held, rows = [], 0
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def joined() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(
+            np.concatenate(c) if isinstance(c[0], np.ndarray) else list(chain.from_iterable(c))) for c in zip(*held)], names=names)
+
+    for columns in parts:
+        if len(columns[0]):
+            held.append(columns)
+            rows += len(columns[0])
+        if rows >= ROWS_TOGETHER:
+            yield joined()
+            held, rows = [], 0
+    if held:
+        yield joined()
+
+
+def _anchors(docs: DataFrame, width: int, whole: bool) -> DataFrame:
+    """The gram of each range; if ``whole``, also where its strings are and a digest of all their bytes."""
+    fields = ["gram", "id", "text_hash", "first", "last", "region"] if whole else ["gram"]
+    size = LENGTH - width + 1
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for i in range(batch.num_rows):
-                text = batch.column(2)[i].as_py()
-                first, last, anchor = anchored_ranges(text)
+                doc, text_hash, text, places = (c[i].as_py() for c in batch.columns)
+                first, last, begin = anchored_ranges(text, places, width)
                 view = memoryview(text)
-                gram = np.array([xxhash.xxh3_64_intdigest(view[a:a + GRAM]) for a in anchor.tolist()], np.uint64)
-                columns = [pa.array(gram.view(np.int64))]
+                gram = np.array([xxhash.xxh3_64_intdigest(view[a:a + size]) for a in begin.tolist()], np.uint64)
+                columns = [gram.view(np.int64)]
                 if whole:
-                    region = [xxhash.xxh3_128_digest(view[a:b + LENGTH]) for a, b in zip(first.tolist(), last.tolist())]
-                    key = [pa.array(np.full(len(gram), batch.column(c)[i].as_py())) for c in (0, 1)]
-                    columns = [*key, pa.array(first), pa.array(last), *columns, pa.array(region, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=fields)
+                    columns += [np.full(len(gram), doc), np.full(len(gram), text_hash), first, last, [
+                        xxhash.xxh3_128_digest(view[a:b + LENGTH]) for a, b in zip(first.tolist(), last.tolist())]]
+                yield columns
 
-    types = "id long, text_hash long, first long, last long, gram long, region binary" if whole else "gram long"
-    return docs.select("id", "text_hash", "text").mapInArrow(run, types)
+    types = "gram long, id long, text_hash long, first long, last long, region binary" if whole else "gram long"
+    return docs.select("id", "text_hash", "text", "places").mapInArrow(lambda batches: _together(ranges(batches), fields), types)
 
 
 def cuts(data: np.ndarray) -> np.ndarray:
@@ -99,15 +125,16 @@ def cuts(data: np.ndarray) -> np.ndarray:
 
 def _stored(rows: DataFrame) -> DataFrame:
     """``rows`` written as a compressed table to the shared folder, where checkpoints are not compressed."""
-    folder = run_dir(rows.sparkSession, "suffixes")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark, folder = rows.sparkSession, run_dir(rows.sparkSession, "suffixes")
+    with freeing_shuffles(spark):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _passages(docs: DataFrame, regions: DataFrame) -> DataFrame:
-    """The text around ``regions``: ``id``, ``text_hash``, ``begin``, ``places`` that strings start at, ``body``, ``symbols``."""
+    """The text around ``regions``: ``id``, ``text_hash``, ``begin``, ``places`` that strings start at, and ``body``."""
     grouped = regions.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("r"))
-    texts = docs.dropDuplicates(["id", "text_hash"]).join(grouped, ["id", "text_hash"]).select("id", "text_hash", "text", "r")
+    texts = docs.join(grouped, ["id", "text_hash"]).select("id", "text_hash", "text", "r")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,41 +146,60 @@ def _passages(docs: DataFrame, regions: DataFrame) -> DataFrame:
                         joined[-1][1] = r["last"]
                     else:
                         joined.append([r["first"], r["last"]])
-                for first, last in joined:
-                    body = text[first:last + TAIL]
-                    at = cuts(np.frombuffer(body, np.uint8)).tolist()
-                    rows.append((doc, text_hash, first, last - first + 1, body,
-                                 [body[a:b] for a, b in zip(at, at[1:] + [len(body)])]))
+                rows += [(doc, text_hash, first, last - first + 1, text[first:last + TAIL]) for first, last in joined]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, [pa.int64()] * 4 + [pa.binary()])],
+                names=["id", "text_hash", "begin", "places", "body"])
+
+    # repeated rows give the same passages
+    return texts.mapInArrow(run, "id long, text_hash long, begin long, places long, body binary").dropDuplicates(
+        ["id", "text_hash", "begin"])
+
+
+def _symbols(passages: DataFrame) -> DataFrame:
+    """``passage``, ``i`` and ``name``: the bytes from each cut to the next; ``used`` if a place's bytes end at that cut."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passage, i, name, used = [], [], [], []
+            for p, places, body in zip(*(c.to_pylist() for c in batch.columns)):
+                at = cuts(np.frombuffer(body, np.uint8)).tolist()
+                passage += [p] * len(at)
+                i += range(len(at))
+                used += [a < places + SETTLED + LONGEST_SYMBOL for a in at]
+                name += [body[a:b] for a, b in zip(at, at[1:] + [len(body)])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 6, [pa.int64()] * 4 + [
-                    pa.binary(), pa.list_(pa.binary())])],
-                names=["id", "text_hash", "begin", "places", "body", "symbols"])
+                [pa.array(passage, pa.int64()), pa.array(i, pa.int32()), pa.array(name, pa.binary()),
+                 pa.array(used, pa.bool_())], names=["passage", "i", "name", "used"])
 
-    return texts.mapInArrow(run, "id long, text_hash long, begin long, places long, body binary, symbols array<binary>")
+    return passages.select("passage", "places", "body").mapInArrow(run, "passage long, i int, name binary, used boolean")
 
 
 def suffix_names(symbols: DataFrame, triplings: int = TRIPLINGS) -> DataFrame:
-    """``passage``, ``i`` and ``name``: the order of the suffixes that begin at each symbol.
+    """``passage``, ``i`` and ``name``: the order of the suffixes that begin at each ``used`` symbol.
 
     ``symbols`` has the same columns, with the symbols as names. Suffixes are told
     apart by their first 3 to the power of ``triplings`` symbols.
     """
     order = Window.partitionBy("passage").orderBy("i")
-    for step in (3 ** n for n in range(triplings)):
+    for n in range(triplings):
+        step = 3 ** n
         # beyond the end of a passage stands null, which sorts before all names
-        triples = _stored(symbols.select("passage", "i", F.struct(
+        triples = symbols.select("passage", "i", "used", F.struct(
             "name", F.lead("name", step).over(order).alias("second"),
-            F.lead("name", 2 * step).over(order).alias("third")).alias("triple")))
+            F.lead("name", 2 * step).over(order).alias("third")).alias("triple"))
+        triples = _stored(triples if n < triplings - 1 else triples.filter("used"))
         # numbers within ranges of the sorted triples keep their order, with gaps between the ranges
         named = triples.select("triple").distinct().repartitionByRange("triple").sortWithinPartitions(
             "triple").withColumn("name", F.monotonically_increasing_id())
-        symbols = triples.join(named, "triple").select("passage", "i", "name")
+        digest = [F.xxhash64("triple").alias("d"), F.hash("triple").alias("e")]  # joined by these, texts stay where they are
+        symbols = triples.select("passage", "i", "used", *digest).join(
+            named.select("name", *digest), ["d", "e"]).select("passage", "i", "used", "name")
     return symbols
 
 
 def _suffixes(named: DataFrame) -> DataFrame:
     """One row for each place in ``named`` passages: its bytes up to a cut, the cut's name, and its whole string."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for passage, places, body, names in zip(*(c.to_pylist() for c in batch.columns)):
                 data = np.frombuffer(body, np.uint8)
@@ -164,12 +210,11 @@ def _suffixes(named: DataFrame) -> DataFrame:
                 following = np.searchsorted(at, start + SETTLED)
                 hashed = lambda end: (sums[end] - sums[start]) * back  # the same wherever the bytes stand
                 left = hashed(at[following]) ^ (at[following] - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(left.view(np.int64)), pa.array(np.array(names)[following]),
-                     pa.array(hashed(start + LENGTH).view(np.int64)), pa.array(np.full(places, passage)), pa.array(start)],
-                    names=["before", "name", "string", "passage", "place"])
+                yield [left.view(np.int64), np.array(names)[following], hashed(start + LENGTH).view(np.int64),
+                       np.full(places, passage), start]
 
-    return named.mapInArrow(run, "before long, name long, string long, passage long, place long")
+    return named.mapInArrow(lambda batches: _together(places_of(batches), ["before", "name", "string", "passage", "place"]),
+                            "before long, name long, string long, passage long, place long")
 
 
 def _equal_neighbours(suffixes: DataFrame) -> DataFrame:
@@ -198,7 +243,7 @@ def _equal_neighbours(suffixes: DataFrame) -> DataFrame:
             yield from compare(pa.Table.from_batches([before]), False, True)
 
     order = ["before", "name", "string"]
-    compared = cut(suffixes.repartitionByRange("before", "name").sortWithinPartitions(*order).mapInArrow(
+    compared = _stored(suffixes.repartitionByRange("before", "name").sortWithinPartitions(*order).mapInArrow(
         run, "before long, name long, string long, passage long, place long, found boolean, edge boolean"))
     all_edges = Window.orderBy(*order)  # two for each task
     same = lambda other: F.coalesce(F.col("string") == other, F.lit(False))
@@ -207,32 +252,39 @@ def _equal_neighbours(suffixes: DataFrame) -> DataFrame:
     return compared.unionByName(edges).filter("found").select("passage", "place").distinct()
 
 
-def _partly_repeated(docs: DataFrame, regions: DataFrame) -> DataFrame:
-    """``id``, ``text_hash``, ``first`` and ``last`` of repeated strings in ``regions``, by the sorted suffixes."""
-    passages = _stored(_passages(docs, regions).withColumn("passage", F.monotonically_increasing_id()))
-    symbols = passages.select("passage", F.posexplode("symbols").alias("i", "name"))
-    names = suffix_names(symbols).groupBy("passage").agg(
+def _by_sorted_suffixes(passages: DataFrame) -> DataFrame:
+    """``passage``, ``first`` and ``last`` of the runs of repeated strings in ``passages``."""
+    names = suffix_names(_symbols(passages)).groupBy("passage").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("i", "name"))), lambda s: s["name"]).alias("names"))
     named = passages.join(names, "passage").select("passage", "places", "body", "names")
-    found = _equal_neighbours(_suffixes(named))
+    found = _equal_neighbours(_stored(_suffixes(named)))
     run = F.col("place") - F.row_number().over(Window.partitionBy("passage").orderBy("place"))
-    runs = found.withColumn("run", run).groupBy("passage", "run").agg(F.min("place").alias("a"), F.max("place").alias("b"))
-    return passages.select("passage", "id", "text_hash", "begin").join(runs, "passage").select(
-        "id", "text_hash", (F.col("begin") + F.col("a")).alias("first"), (F.col("begin") + F.col("b")).alias("last"))
+    return found.withColumn("run", run).groupBy("passage", "run").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")).drop("run")
 
 
-def repeated_strings(docs: DataFrame) -> DataFrame:
+def repeated_strings(docs: DataFrame, widths: tuple[int, ...] = WIDTHS) -> DataFrame:
     """Where strings start that occur again anywhere: ``id``, ``text_hash``, ``first`` and ``last`` of each run.
 
-    ``docs`` has ``id``, ``text_hash`` and ``text`` as bytes.
+    ``docs`` has ``id``, ``text_hash``, ``text`` as bytes, and ``places``, the number of
+    strings that count, from the first on.
     """
-    grams = cut(_anchors(docs, whole=False).groupBy("gram").count().filter("count > 1"))
-    anchors = _stored(_anchors(docs, whole=True).join(grams, "gram", "left_semi"))
-    regions = cut(anchors.groupBy("gram", "region").agg(
+    grams = _stored(_anchors(docs, widths[0], whole=False).groupBy("gram").count().filter("count > 1"))
+    anchors = _stored(_anchors(docs, widths[0], whole=True).join(grams, "gram", "left_semi"))
+    regions = _stored(anchors.groupBy("gram", "region").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "first", "last")).alias("place")))
     whole = anchors.join(regions.filter("n > 1").select("gram", "region"), ["gram", "region"], "left_semi")
     several = regions.groupBy("gram").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    partly = _partly_repeated(docs, regions.join(several, "gram", "left_semi").select("place.*"))
+    passages = _stored(_passages(docs, regions.join(several, "gram", "left_semi").select("place.*")).withColumn(
+        "passage", F.monotonically_increasing_id()))
+    if widths[1:]:
+        again = passages.select(F.col("passage").alias("id"), F.lit(0).cast("long").alias("text_hash"),
+                                F.col("body").alias("text"), "places")
+        found = repeated_strings(again, widths[1:]).select(F.col("id").alias("passage"), "first", "last")
+    else:
+        found = _by_sorted_suffixes(passages)
+    partly = passages.select("passage", "id", "text_hash", "begin").join(found, "passage").select(
+        "id", "text_hash", (F.col("begin") + F.col("first")).alias("first"), (F.col("begin") + F.col("last")).alias("last"))
     return whole.select("id", "text_hash", "first", "last").unionByName(partly)
 
 
@@ -260,17 +312,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64(text).alias("text_hash"),
                        text.cast("binary").alias("text"))
-    runs = repeated_strings(docs).groupBy("id", "text_hash").agg(
-        F.array_sort(F.collect_set(F.struct("first", "last"))).alias("runs"))
+    places = (F.octet_length("text") - (LENGTH - 1)).cast("long").alias("places")
+    runs = _stored(repeated_strings(docs.select("id", "text_hash", "text", places)).groupBy("id", "text_hash").agg(
+        F.array_sort(F.collect_set(F.struct("first", "last"))).alias("runs")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                text = batch.column(1)[i].as_py()
-                removed, spans, kept = _without(text, batch.column(2)[i].as_py())
+            for a, b, texts in chunks(batch.column(1)):
+                removed, spans, kept = zip(*map(_without, texts, batch.column(2).slice(a, b - a).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, 1), *(pa.array([n], pa.int64()) for n in (len(text), removed, spans)),
-                     pa.array([kept], pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                    [batch.column(0).slice(a, b - a), *(pa.array(n, pa.int64()) for n in (list(map(len, texts)), removed, spans)),
+                     pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return docs.join(runs, ["id", "text_hash"], "left").select("doc_id", "text", "runs").mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -1,4 +1,6 @@
+import glob
 import random
+import time
 from collections import Counter
 
 from strata.llm import suffixes
@@ -54,3 +56,15 @@ def test_very_long_texts(spark):
         spark, [(1, long), (2, "#" + long[500:]), (3, "y" * 300_000)])).collect()}
     assert bytes(got[1]["kept"]).decode() == long[:500] and bytes(got[2]["kept"]) == b"#"
     assert got[3]["n_removed"] == 300_000 and got[3]["n_spans"] == 1
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = lambda: {f for d in folders for f in glob.glob(f"{d}/*/shuffle_*.data")}
+    before = files()
+    stored = suffixes._stored(spark.range(1000).repartition(7).selectExpr("id % 5 as k").distinct())
+    until = time.time() + 10  # executors delete them a moment later
+    while files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert stored.count() == 5
