@@ -25,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,24 +53,43 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def anchored_ranges(text: bytes, places: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ranges of the first ``places`` places (first, last) whose strings share a gram, and where that begins.
+def _joined(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
+    """``texts`` end to end, and where each of them begins; last comes where all end."""
+    return b"".join(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
+
+
+def _first_places(begins: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``places`` places of each of the joined texts, and the number of the text that each is in."""
+    places = np.maximum(places, 0)
+    text = np.repeat(np.arange(len(places)), places)
+    return np.arange(len(text)) + (begins[:-1] - np.cumsum(places) + places)[text], text
+
+
+def anchored_ranges(data: bytes, begins: np.ndarray, places: np.ndarray,
+                    width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of places (text, first, last) whose strings share a gram, and where that begins.
 
     They have the same anchor, and their distances to it, divided by ``width``, are the same whole number.
+    ``data`` holds texts that begin at ``begins``; of each, the first ``places`` places count.
     """
-    if places <= 0:
-        return (np.zeros(0, np.int64),) * 3
-    hashes = _eights(np.frombuffer(text, np.uint8))
+    place, text = _first_places(begins, places)
+    if not len(place):
+        return (np.zeros(0, np.int64),) * 4
+    hashes = _eights(np.frombuffer(data, np.uint8))
     least = hashes & ~np.uint64(0xFFFFFFFF) | np.arange(len(hashes), dtype=np.uint64)
     reach = 1
     while reach < ANCHOR_AMONG:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
-    anchor = (least[:places] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    gram = anchor - (anchor - np.arange(places)) // width * width
+    anchor = (least[place] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    gram = anchor - (anchor - place) // width * width
     new = np.flatnonzero((gram[1:] != gram[:-1]) | (anchor[1:] != anchor[:-1])) + 1
-    first = np.concatenate([[0], new])
-    return first, np.concatenate([new - 1, [places - 1]]), gram[first]
+    first, last = np.concatenate([[0], new]), np.concatenate([new - 1, [len(place) - 1]])
+    return text[first], place[first], place[last], gram[first]
+
+
+def _longs(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def _together(parts: Iterator[list], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -98,29 +118,33 @@ def _anchors(docs: DataFrame, width: int, whole: bool) -> DataFrame:
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                doc, text_hash, text, places = (c[i].as_py() for c in batch.columns)
-                first, last, begin = anchored_ranges(text, places, width)
-                view = memoryview(text)
-                gram = np.array([xxhash.xxh3_64_intdigest(view[a:a + size]) for a in begin.tolist()], np.uint64)
+            ids, hashes, places = (_longs(batch.column(i)) for i in (0, 1, 3))
+            for a, b, texts in chunks(batch.column(2)):
+                data, begins = _joined(texts)
+                text, first, last, begin = anchored_ranges(data, begins, places[a:b], width)
+                view = memoryview(data)
+                gram = np.array([xxhash.xxh3_64_intdigest(view[p:p + size]) for p in begin.tolist()], np.uint64)
                 columns = [gram.view(np.int64)]
                 if whole:
-                    columns += [np.full(len(gram), doc), np.full(len(gram), text_hash), first, last, [
-                        xxhash.xxh3_128_digest(view[a:b + LENGTH]) for a, b in zip(first.tolist(), last.tolist())]]
+                    columns += [ids[a:b][text], hashes[a:b][text], first - begins[text], last - begins[text], [
+                        xxhash.xxh3_128_digest(view[p:q + LENGTH]) for p, q in zip(first.tolist(), last.tolist())]]
                 yield columns
 
     types = "gram long, id long, text_hash long, first long, last long, region binary" if whole else "gram long"
     return docs.select("id", "text_hash", "text", "places").mapInArrow(lambda batches: _together(ranges(batches), fields), types)
 
 
-def cuts(data: np.ndarray) -> np.ndarray:
-    """Places from ``SETTLED`` on that begin a symbol."""
-    natural = np.zeros(len(data) + 1, bool)
-    natural[CUT_BYTES:] = _eights(data) >> np.uint64(61) == 0
-    place = np.arange(len(natural))
-    since = place - np.maximum.accumulate(np.where(natural, place, -LONGEST_SYMBOL))
-    found = np.flatnonzero(natural | (since >= LONGEST_SYMBOL))
-    return found[(found >= SETTLED) & (found < len(data))]
+def cuts(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places that begin a symbol, from ``SETTLED`` on in each of the joined texts, and the text that each is in."""
+    place, text = _first_places(begins, np.diff(begins))
+    inside = place - begins[text]
+    natural = np.zeros(len(data), bool)
+    natural[CUT_BYTES:] = _eights(data)[:-1] >> np.uint64(61) == 0
+    natural &= inside >= CUT_BYTES
+    apart = place + text * LONGEST_SYMBOL  # so that no text is near the last cut of the one before
+    since = apart - np.maximum.accumulate(np.where(natural, apart, -LONGEST_SYMBOL))
+    found = np.flatnonzero((natural | (since >= LONGEST_SYMBOL)) & (inside >= SETTLED))
+    return found, text[found]
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -157,36 +181,45 @@ def _passages(docs: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def _symbols(passages: DataFrame) -> DataFrame:
-    """``passage``, ``i`` and ``name``: the bytes from each cut to the next; ``used`` if a place's bytes end at that cut."""
+    """``passage``, ``i`` and ``triple``: the bytes from each cut to the next, with the two symbols after them.
+
+    ``used`` tells if a place's bytes end at that cut.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passage, i, name, used = [], [], [], []
-            for p, places, body in zip(*(c.to_pylist() for c in batch.columns)):
-                at = cuts(np.frombuffer(body, np.uint8)).tolist()
-                passage += [p] * len(at)
-                i += range(len(at))
-                used += [a < places + SETTLED + LONGEST_SYMBOL for a in at]
-                name += [body[a:b] for a, b in zip(at, at[1:] + [len(body)])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(passage, pa.int64()), pa.array(i, pa.int32()), pa.array(name, pa.binary()),
-                 pa.array(used, pa.bool_())], names=["passage", "i", "name", "used"])
+            passages, places = _longs(batch.column(0)), _longs(batch.column(1))
+            for a, b, bodies in chunks(batch.column(2)):
+                data, begins = _joined(bodies)
+                at, text = cuts(np.frombuffer(data, np.uint8), begins)
+                number, end = np.arange(len(at)), begins[text + 1]
+                end[:-1] = np.minimum(end[:-1], at[1:])
+                symbols = pa.array([data[p:q] for p, q in zip(at.tolist(), end.tolist())], pa.binary())
+                following = np.searchsorted(text, text, "right")  # the first symbol of the next passage
+                after = [symbols.take(pa.array(number + n, mask=number + n >= following)) for n in (1, 2)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(passages[a:b][text]), pa.array((number - np.searchsorted(text, text)).astype(np.int32)),
+                     pa.array(at - begins[text] < places[a:b][text] + SETTLED + LONGEST_SYMBOL),
+                     pa.StructArray.from_arrays([symbols, *after], names=["name", "second", "third"])],
+                    names=["passage", "i", "used", "triple"])
 
-    return passages.select("passage", "places", "body").mapInArrow(run, "passage long, i int, name binary, used boolean")
+    return passages.select("passage", "places", "body").mapInArrow(
+        run, "passage long, i int, used boolean, triple struct<name: binary, second: binary, third: binary>")
 
 
-def suffix_names(symbols: DataFrame, triplings: int = TRIPLINGS) -> DataFrame:
+def suffix_names(triples: DataFrame, triplings: int = TRIPLINGS) -> DataFrame:
     """``passage``, ``i`` and ``name``: the order of the suffixes that begin at each ``used`` symbol.
 
-    ``symbols`` has the same columns, with the symbols as names. Suffixes are told
-    apart by their first 3 to the power of ``triplings`` symbols.
+    ``triples`` has the same columns, but in place of names each symbol with the two after it.
+    Suffixes are told apart by their first 3 to the power of ``triplings`` symbols.
     """
     order = Window.partitionBy("passage").orderBy("i")
     for n in range(triplings):
         step = 3 ** n
         # beyond the end of a passage stands null, which sorts before all names
-        triples = symbols.select("passage", "i", "used", F.struct(
-            "name", F.lead("name", step).over(order).alias("second"),
-            F.lead("name", 2 * step).over(order).alias("third")).alias("triple"))
+        if n:
+            triples = symbols.select("passage", "i", "used", F.struct(
+                "name", F.lead("name", step).over(order).alias("second"),
+                F.lead("name", 2 * step).over(order).alias("third")).alias("triple"))
         triples = _stored(triples if n < triplings - 1 else triples.filter("used"))
         # numbers within ranges of the sorted triples keep their order, with gaps between the ranges
         named = triples.select("triple").distinct().repartitionByRange("triple").sortWithinPartitions(
@@ -201,17 +234,24 @@ def _suffixes(named: DataFrame) -> DataFrame:
     """One row for each place in ``named`` passages: its bytes up to a cut, the cut's name, and its whole string."""
     def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for passage, places, body, names in zip(*(c.to_pylist() for c in batch.columns)):
-                data = np.frombuffer(body, np.uint8)
+            passages, places = _longs(batch.column(0)), _longs(batch.column(1))
+            for a, b, bodies in chunks(batch.column(2)):
+                data, begins = _joined(bodies)
+                data = np.frombuffer(data, np.uint8)
+                start, text = _first_places(begins, places[a:b])
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
                     (data + np.uint64(1)) * np.cumprod(np.full(len(data), _ODD)))])
-                back = np.cumprod(np.full(places, _INVERSE))
-                start, at = np.arange(places), cuts(data)
-                following = np.searchsorted(at, start + SETTLED)
+                back = np.cumprod(np.full(len(data), _INVERSE))[start]
                 hashed = lambda end: (sums[end] - sums[start]) * back  # the same wherever the bytes stand
+                at, cut_in = cuts(data, begins)
+                following = np.searchsorted(at, start + SETTLED)
                 left = hashed(at[following]) ^ (at[following] - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-                yield [left.view(np.int64), np.array(names)[following], hashed(start + LENGTH).view(np.int64),
-                       np.full(places, passage), start]
+                lists = batch.column(3).slice(a, b - a)
+                sizes = _longs(pc.list_value_length(lists))
+                # names are those of each passage's first cuts
+                shift = np.cumsum(sizes) - sizes - np.searchsorted(cut_in, np.arange(b - a))
+                yield [left.view(np.int64), _longs(lists.flatten())[following + shift[text]], hashed(start + LENGTH).view(np.int64),
+                       passages[a:b][text], start - begins[text]]
 
     return named.mapInArrow(lambda batches: _together(places_of(batches), ["before", "name", "string", "passage", "place"]),
                             "before long, name long, string long, passage long, place long")
@@ -271,11 +311,11 @@ def repeated_strings(docs: DataFrame, widths: tuple[int, ...] = WIDTHS) -> DataF
     """
     grams = _stored(_anchors(docs, widths[0], whole=False).groupBy("gram").count().filter("count > 1"))
     anchors = _stored(_anchors(docs, widths[0], whole=True).join(grams, "gram", "left_semi"))
-    regions = _stored(anchors.groupBy("gram", "region").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "first", "last")).alias("place")))
+    place = ["id", "text_hash", "first", "last"]  # of any one of the copies: first() takes all four from the same row
+    regions = _stored(anchors.groupBy("gram", "region").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in place]))
     whole = anchors.join(regions.filter("n > 1").select("gram", "region"), ["gram", "region"], "left_semi")
     several = regions.groupBy("gram").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    passages = _stored(_passages(docs, regions.join(several, "gram", "left_semi").select("place.*")).withColumn(
+    passages = _stored(_passages(docs, regions.join(several, "gram", "left_semi").select(*place)).withColumn(
         "passage", F.monotonically_increasing_id()))
     if widths[1:]:
         again = passages.select(F.col("passage").alias("id"), F.lit(0).cast("long").alias("text_hash"),

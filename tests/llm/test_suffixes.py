@@ -3,6 +3,8 @@ import random
 import time
 from collections import Counter
 
+import numpy as np
+
 from strata.llm import suffixes
 from tests.llm.rows import ODD, documents, prose
 
@@ -68,3 +70,16 @@ def test_steps_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not files() - before
     assert stored.count() == 5
+
+
+def test_texts_looked_at_together_give_what_each_gives_alone():
+    texts = [t.encode() for t in (prose(1, 90), "", "ab" * 200, "a", prose(2, 300), "z" * 300)]
+    data, begins = suffixes._joined(texts)
+    places = np.array([len(t) - 199 for t in texts])
+    together = list(zip(*(c.tolist() for c in suffixes.anchored_ranges(data, begins, places, 16))))
+    cut = list(zip(*(c.tolist() for c in suffixes.cuts(np.frombuffer(data, np.uint8), begins))))
+    for n, (text, at) in enumerate(zip(texts, begins.tolist())):
+        alone = suffixes.anchored_ranges(text, np.array([0, len(text)]), places[n:n + 1], 16)
+        assert [(a - at, b - at, g - at) for t, a, b, g in together if t == n] == list(zip(*(c.tolist() for c in alone[1:])))
+        found, _ = suffixes.cuts(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        assert [place - at for place, t in cut if t == n] == found.tolist()
