@@ -19,6 +19,7 @@ from strata.plans.taxi import silver
 from strata.session import run_dir, shared_dir
 
 UPLIFT = "1.10"  # the fare and total rise applied to vendor 1 in version 1
+ROWS_SORTED_TOGETHER = 500_000  # by one task, to remove copies
 
 
 class DuplicateKeyError(ValueError):
@@ -42,12 +43,15 @@ def one_row_per_key(df: DataFrame, key: str = "trip_id") -> DataFrame:
     """Identical rows once; of differing rows, the latest dropoff, then total, then fare,
     then the smallest remaining columns in table order.
 
-    Rows are dealt out by key first, so that no task sorts all rows it reads."""
+    Rows are dealt out by key first, to as many tasks as their number calls for, since each
+    task sorts its rows. ``df`` is read twice: pass a stored table."""
+    tasks = max(2, -(-df.count() // ROWS_SORTED_TOGETHER))
     ranked = ["dropoff_datetime", "total_amount", "fare_amount"]
     order = [F.desc_nulls_last(c) for c in ranked]
     order += [F.asc_nulls_last(c) for c in df.columns if c not in ranked and c != key]
     w = Window.partitionBy(key).orderBy(*order)
-    return df.repartition(F.col(key)).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return df.repartition(tasks, F.col(key)).withColumn("_rn", F.row_number().over(w)).filter(
+        F.col("_rn") == 1).drop("_rn")
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "trip_id") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from strata.operators.profile import first_delivery
 from strata.operators.versions import change_counts
+from strata.plans import versioning
 from strata.plans.versioning import one_row_per_key
 from strata.sources import lake
 
@@ -48,6 +49,14 @@ def test_one_version_row_per_key_is_sorted_after_dealing_out(spark):
     assert "Sort" not in below_the_exchanges(one_row_per_key(rows))
 
 
+def test_more_version_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(versioning, "ROWS_SORTED_TOGETHER", 10)
+    for rows, tasks in ((9, 2), (95, 10), (950, 95)):
+        df = spark.range(rows).selectExpr("id AS trip_id", "id AS dropoff_datetime", "id AS total_amount", "id AS fare_amount")
+        once = one_row_per_key(df.union(df.limit(0)))
+        assert once.rdd.getNumPartitions() == tasks and once.count() == rows
+
+
 def test_versions_are_compared_by_hashes(spark):
     old = spark.range(9).selectExpr("id AS trip_id", "repeat('x', 100) AS text")
     counts = change_counts(old, old.selectExpr("trip_id + 1 AS trip_id", "if(trip_id = 3, 'y', text) AS text"), "trip_id")
